@@ -1,0 +1,312 @@
+"""Nearest neighbours by Euclidean distance, and classification by their vote.
+
+A corpus that is measured to be small is broadcast. A larger one is divided into cells around
+k-means centres. Each query first visits the cells nearest to it, which is all that the
+approximate search does. The exact search then also visits every other cell that the triangle
+inequality cannot rule out (Lu, Shen, Chen and Ooi, 2012). Crowded cells are split on both
+sides, and only the k best of a visit leave its task.
+
+Vectors must all have the same length and hold no missing value.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fitloom.execution import materialize
+from fitloom.functions.columns import column, long_array
+from fitloom.functions.matrices import as_matrix, in_chunks, lists_where, squared_distances
+from fitloom.operators.joins import BROADCAST_BYTES, measured_bytes
+from fitloom.operators.splits import random_sample
+
+MAX_CELLS = 4096
+SAMPLED_ROWS_PER_CELL = 12
+MIN_SAMPLE = 2000
+KMEANS_PASSES = 5
+TRIAL_QUERIES = 256
+ROWS_PER_BLOCK = 20_000
+DISTANCES_AT_ONCE = 2_000_000
+
+
+def _closest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the indexes and distances of its k nearest rows; ties go to the lower index."""
+    rough = squared_distances(queries, corpus)
+    # The matrix product may round, so all that is close to the k-th best is measured again.
+    kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
+    slack = 1e-12 * (kth + (queries**2).sum(axis=1))
+    query, candidate = np.nonzero(rough <= (kth + slack)[:, None])
+    exact = ((queries[query] - corpus[candidate]) ** 2).sum(axis=1)
+    order = np.lexsort((candidate, exact, query))
+    best = order[np.searchsorted(query, np.arange(len(queries)))[:, None] + np.arange(k)]
+    return candidate[best], np.sqrt(exact[best])
+
+
+def _match(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
+    """The k nearest of a corpus block, which is sorted by id, for every query of a query block."""
+    k = min(k, corpus.num_rows)
+    found, distances = [np.empty((0, k), dtype=int)], [np.empty((0, k))]
+    if k and queries.num_rows:
+        stored = as_matrix(corpus["_vector"])
+        for chunk in in_chunks(as_matrix(queries["_vector"]), DISTANCES_AT_ONCE // len(stored)):
+            indexes, lengths = _closest(chunk, stored, k)
+            found.append(indexes)
+            distances.append(lengths)
+    query, place = np.divmod(np.arange(queries.num_rows * k), max(k, 1))
+    return (
+        corpus.drop_columns("_vector")
+        .take(np.concatenate(found).ravel())
+        .append_column("_query", queries["_query"].take(query))
+        .append_column("place", pa.array(place + 1, pa.int32()))
+        .append_column("distance", pa.array(np.concatenate(distances).ravel()))
+    )
+
+
+def _match_schema(queries: DataFrame, corpus: DataFrame) -> T.StructType:
+    carried = [field for field in corpus.schema if field.name not in ("_vector", "_cell")]
+    fields = T.StructType([*carried, queries.schema["_query"]])
+    return fields.add("place", "integer").add("distance", "double")
+
+
+def _broadcast_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    shared = corpus.sparkSession.sparkContext.broadcast(corpus.toArrow().sort_by("neighbour_id"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _match(pa.Table.from_batches([batch]), shared.value, k).to_batches()
+
+    return queries.mapInArrow(search, _match_schema(queries, corpus))
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    chunks = in_chunks(vectors, DISTANCES_AT_ONCE // len(centres))
+    cells, distances = zip(*(_closest(chunk, centres, 1) for chunk in chunks))
+    return np.concatenate(cells).ravel(), np.concatenate(distances).ravel()
+
+
+def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    centres = np.unique(sample[:cells], axis=0)
+    for _ in range(KMEANS_PASSES):
+        members, _ = _nearest_centre(sample, centres)
+        centres = np.array([sample[members == cell].mean(axis=0) for cell in np.unique(members)])
+    return centres
+
+
+def _visits_for_recall(sample: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many of its nearest cells hold the wanted share of a sampled row's own neighbours."""
+    if len(sample) <= k:
+        return len(centres)
+    trials = sample[-TRIAL_QUERIES:]
+    neighbours = _closest(trials, sample, k + 1)[0][:, 1:]
+    cells = _nearest_centre(sample[neighbours.ravel()], centres)[0].reshape(neighbours.shape)
+    cell_ranks = squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
+    needed = np.take_along_axis(cell_ranks, cells, axis=1) + 1
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Per cell, its centre, its number of rows and the distance of its farthest row."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    first_visits: int
+    k: int
+
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The cells to visit first: the nearest ones, and enough of them to hold k rows."""
+        order = squared_distances(vectors, self.centres).argsort(axis=1, kind="stable")
+        sizes = self.sizes[order]
+        wanted = (np.arange(len(self.centres)) < self.first_visits) | (
+            sizes.cumsum(axis=1) - sizes < self.k
+        )
+        chosen = np.zeros_like(wanted)
+        np.put_along_axis(chosen, order, wanted, axis=1)
+        return chosen & (self.sizes > 0)
+
+    def within(self, vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The cells that may hold a row within each query's bound.
+
+        No row of a cell is nearer than the cell's enclosing ball, nor than the plane that
+        separates the cell from the query's own.
+        """
+        squares = squared_distances(vectors, self.centres)
+        apart = np.sqrt(squared_distances(self.centres[squares.argmin(axis=1)], self.centres))
+        noise = 1e-6 * np.sqrt((self.centres**2).sum(axis=1).max() + squares.max(axis=1))[:, None]
+        excess = squares - squares.min(axis=1, keepdims=True)
+        to_plane = excess / (2 * apart + noise + np.finfo(float).tiny)
+        least = np.maximum(np.sqrt(squares) - self.radii, to_plane)
+        return (least <= bounds + noise) & (self.sizes > 0)
+
+
+def _divide(corpus: DataFrame, k: int, recall: float) -> tuple[DataFrame, _Cells]:
+    """The corpus with each row's `_cell`, and the description of the cells."""
+    context = corpus.sparkSession.sparkContext
+    wanted = min(MAX_CELLS, math.isqrt(corpus.count()))
+    drawn = random_sample(corpus, "neighbour_id", max(MIN_SAMPLE, wanted * SAMPLED_ROWS_PER_CELL))
+    sample = as_matrix(drawn.select("_vector").toArrow()["_vector"])
+    centres = context.broadcast(_centres(sample, wanted))
+
+    @F.arrow_udf("cell int, distance double")
+    def locate(vectors: pa.Array) -> pa.Array:
+        cells, distances = _nearest_centre(as_matrix(vectors), centres.value)
+        return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "distance"])
+
+    located = materialize(corpus.withColumn("_at", locate("_vector")))
+    sizes, radii = np.zeros(len(centres.value), dtype=int), np.zeros(len(centres.value))
+    extents = located.groupBy("_at.cell").agg(F.count("*"), F.max("_at.distance"))
+    for cell, size, radius in extents.collect():
+        sizes[cell], radii[cell] = size, radius
+    first_visits = _visits_for_recall(sample, centres.value, k, recall)
+    cells = _Cells(centres.value, sizes, radii, first_visits, k)
+    return located.withColumn("_cell", F.col("_at.cell")).drop("_at"), cells
+
+
+def _cell_lists(choose: Callable[[np.ndarray], np.ndarray], inputs: Column) -> Column:
+    """Per row, the cells that `choose` marks for that row of the input matrix."""
+
+    @F.arrow_udf("array<int>")
+    def chosen(rows: pa.Array) -> pa.Array:
+        chunks = in_chunks(as_matrix(rows), DISTANCES_AT_ONCE // MAX_CELLS)
+        return pa.concat_arrays([lists_where(choose(chunk)) for chunk in chunks])
+
+    return chosen(inputs)
+
+
+def _visit(routed: DataFrame, corpus: DataFrame, cells: _Cells, rows_per_block: int) -> DataFrame:
+    """The k best per query and corpus block, over the cells that each query's `_cells` lists."""
+    visits = routed.select("_query", "_vector", F.explode("_cells").alias("_cell"))
+    visitors = dict(visits.groupBy("_cell").count().collect())
+
+    def blocks(sizes: list[int]) -> Column:
+        return long_array(max(1, math.ceil(size / rows_per_block)) for size in sizes)[F.col("_cell")]
+
+    def deal(df: DataFrame, key: str, own: tuple[str, Column], other: tuple[str, Column]):
+        dealt = df.withColumn(own[0], F.pmod(F.xxhash64(key), own[1]))
+        repeated = dealt.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1)))
+        return repeated.groupBy(*grouping)
+
+    def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
+        stored = corpus_block.drop_columns(grouping).sort_by("neighbour_id")
+        return _match(query_block, stored, k)
+
+    k, grouping = cells.k, ["_cell", "_query_block", "_corpus_block"]
+    query_blocks = "_query_block", blocks([visitors.get(cell, 0) for cell in range(len(cells.sizes))])
+    corpus_blocks = "_corpus_block", blocks(cells.sizes)
+    visited = corpus.where(F.col("_cell").isin(list(visitors)))
+    return (
+        deal(visits, "_query", query_blocks, corpus_blocks)
+        .cogroup(deal(visited, "neighbour_id", corpus_blocks, query_blocks))
+        .applyInArrow(search, _match_schema(routed, corpus))
+    )
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("_query").orderBy("distance", "neighbour_id")
+    return matches.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+
+
+def _cell_search(
+    queries: DataFrame, corpus: DataFrame, k: int, recall: float, exact: bool, rows_per_block: int
+) -> DataFrame:
+    corpus, cells = _divide(corpus, k, recall)
+    shared = corpus.sparkSession.sparkContext.broadcast(vars(cells))
+    first = _cell_lists(lambda vectors: _Cells(**shared.value).nearest(vectors), F.col("_vector"))
+    routed = materialize(queries.withColumn("_cells", first))
+    found = _best(_visit(routed, corpus, cells, rows_per_block), k)
+    if not exact:
+        return found
+    found = materialize(found)
+    bounds = found.groupBy("_query").agg(F.max("distance").alias("_bound"))
+    open_cells = _cell_lists(
+        lambda rows: _Cells(**shared.value).within(rows[:, :-1], rows[:, -1:]),
+        F.array_append(F.col("_vector").cast("array<double>"), F.col("_bound")),
+    )
+    rest = routed.join(bounds, "_query").withColumn("_cells", F.array_except(open_cells, "_cells"))
+    more = _visit(materialize(rest), corpus, cells, rows_per_block)
+    return _best(found.unionByName(more), k)
+
+
+def _prepare(
+    queries: DataFrame, corpus: DataFrame, k: int, key: str, vector: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides under fixed names. Of identical corpus rows only the k lowest ids can matter."""
+    stored = corpus.withColumnsRenamed({key: "neighbour_id", vector: "_vector"})
+    copies = Window.partitionBy(F.xxhash64("_vector"), "_vector").orderBy("neighbour_id")
+    numbered = stored.withColumn("_copy", F.row_number().over(copies))
+    return (
+        queries.select(column(key).alias("_query"), column(vector).alias("_vector")),
+        materialize(numbered.where(F.col("_copy") <= k).drop("_copy")),
+    )
+
+
+def _finish(matches: DataFrame, key: str) -> DataFrame:
+    others = [name for name in matches.columns if name not in ("_query", "place", "neighbour_id")]
+    return matches.select(F.col("_query").alias(key), "place", "neighbour_id", *others)
+
+
+def nearest_neighbours(
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    key: str,
+    vector: str = "features",
+    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> DataFrame:
+    """The exact k nearest corpus rows of each query, or all if there are fewer.
+
+    Gives the query's key, `place` from 1, `neighbour_id`, the neighbour's other columns and the
+    `distance`. Ties go to the lower id, and identical rows are separate neighbours.
+    """
+    queries, corpus = _prepare(queries, corpus, k, key, vector)
+    if measured_bytes(corpus) <= broadcast_bytes:
+        return _finish(_broadcast_search(queries, corpus, k), key)
+    # The first visits need only give a good bound; the rest of the search makes it exact.
+    return _finish(_cell_search(queries, corpus, k, 0.5, True, rows_per_block), key)
+
+
+def approximate_neighbours(
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    key: str,
+    vector: str = "features",
+    recall: float = 0.99,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Like `nearest_neighbours`, but searching only the cells nearest to each query.
+
+    Distances are true distances. The number of cells is chosen so that, on a sample of the
+    corpus, a share of `recall` of the true neighbours is found.
+    """
+    queries, corpus = _prepare(queries, corpus, k, key, vector)
+    if corpus.isEmpty():
+        return _finish(_broadcast_search(queries, corpus, k), key)
+    return _finish(_cell_search(queries, corpus, k, recall, False, rows_per_block), key)
+
+
+@dataclass(frozen=True)
+class NeighbourClassifier:
+    """Predicts the commonest label among the k nearest training rows; ties go to the smaller."""
+
+    train: DataFrame
+    label: str
+    key: str
+    k: int = 5
+    vector: str = "features"
+    search: Callable[..., DataFrame] = nearest_neighbours
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add `predicted`, which is null for a null vector or without training rows."""
+        corpus = self.train.select(self.key, self.vector, self.label)
+        queries = df.where(column(self.vector).isNotNull())
+        neighbours = self.search(queries, corpus, self.k, self.key, self.vector)
+        vote = F.mode(self.label, deterministic=True).alias("predicted")
+        return df.join(neighbours.groupBy(self.key).agg(vote), self.key, "left")
