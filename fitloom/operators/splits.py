@@ -1,8 +1,8 @@
 """Train/test splits and cross-validation folds, exact in size and repeatable.
 
 Only the key column is sorted, to find the keys at which one block ends and the next begins.
-The rows themselves are labelled by comparing with those keys: they are never shuffled, and a
-filter on an ordered split reaches the scan. Keys must be unique and not null.
+The rows themselves are compared with those keys and never shuffled. Keys must be unique and
+not null.
 """
 
 import math
@@ -43,9 +43,17 @@ def _block_starts(
     return [reached(cuts[start]) if start in cuts else F.lit(False) for start in starts]
 
 
-def _split(df: DataFrame, order: Sequence[Column], train_size: Callable[[int], int]) -> DataFrame:
-    (is_test,) = _block_starts(df, order, lambda n: [train_size(n), n - train_size(n)])
-    return df.withColumn("split", F.when(is_test, "test").when(~is_test, "train"))
+def _is_test(df: DataFrame, order: Sequence[Column], train_size: Callable[[int], int]) -> Column:
+    return _block_starts(df, order, lambda n: [train_size(n), n - train_size(n)])[0]
+
+
+def _comes_last(df: DataFrame, order_by: Columns, train_share: float) -> Column:
+    share = _share(train_share)
+    return _is_test(df, column_list(order_by), lambda n: math.floor(share * n))
+
+
+def _with_split(df: DataFrame, is_test: Column) -> DataFrame:
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def _share(fraction: float) -> Fraction:
@@ -61,8 +69,15 @@ def _fold_sizes(n: int, folds: int) -> list[int]:
 
 def ordered_split(df: DataFrame, order_by: Columns, train_share: float = 0.8) -> DataFrame:
     """Add `split`: 'train' for the first floor(share * n) rows and 'test' for the rest."""
-    share = _share(train_share)
-    return _split(df, column_list(order_by), lambda n: math.floor(share * n))
+    return _with_split(df, _comes_last(df, order_by, train_share))
+
+
+def ordered_parts(
+    df: DataFrame, order_by: Columns, train_share: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """The two parts of `ordered_split`, as plain filters that let the scan skip the other part."""
+    is_test = _comes_last(df, order_by, train_share)
+    return df.where(~is_test), df.where(is_test)
 
 
 def random_split(
@@ -73,8 +88,8 @@ def random_split(
     rounding: Callable[[Fraction], int] = math.ceil,
 ) -> DataFrame:
     """Add `split`: 'test' for exactly rounding(share * n) random rows and 'train' for the rest."""
-    share = _share(test_share)
-    return _split(df, [seeded_hash(key, seed), *column_list(key)], lambda n: n - rounding(share * n))
+    share, shuffled = _share(test_share), [seeded_hash(key, seed), *column_list(key)]
+    return _with_split(df, _is_test(df, shuffled, lambda n: n - rounding(share * n)))
 
 
 def train_and_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from fitloom.operators.density import density_grids, open_cell
 from fitloom.operators.encoding import assemble_features, fit_categories
 from fitloom.operators.metrics import prediction_error, r_squared, with_measures
 from fitloom.operators.regression import fit_linear_regression, studentized_residuals
-from fitloom.operators.splits import ordered_split, train_and_test
+from fitloom.operators.splits import ordered_parts
 from fitloom.sources.tables import load_table
 
 MEASUREMENTS = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year")
@@ -32,7 +32,7 @@ def car_mpg_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A test car whose origin never occurs in training cannot be predicted and is left out.
     """
-    train, test = train_and_test(ordered_split(_complete_cars(spark, data_dir), "line_id"))
+    train, test = ordered_parts(_complete_cars(spark, data_dir), "line_id")
     scored = fit_linear_regression(train, MEASUREMENTS, "mpg", category="origin").predict(test)
     predictable = scored.where(F.col("predicted").isNotNull())
     errors = predictable.select("line_id", "mpg", "predicted", prediction_error("mpg"))

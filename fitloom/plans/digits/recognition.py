@@ -19,7 +19,7 @@ from fitloom.operators.neighbours import (
     nearest_neighbours,
 )
 from fitloom.operators.ordering import with_row_number
-from fitloom.operators.splits import ordered_split, train_and_test
+from fitloom.operators.splits import ordered_parts, train_and_test
 from fitloom.plans.submissions import rows_to_score, submission_rows
 from fitloom.sources.sinks import output_folder, write_predictions
 from fitloom.sources.tables import load_table
@@ -48,8 +48,7 @@ def _recognise(
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, n_pixels: int) -> DataFrame:
-    images = ordered_split(_labelled_images(spark, data_dir, n_pixels), "line_id")
-    train, test = train_and_test(images)
+    train, test = ordered_parts(_labelled_images(spark, data_dir, n_pixels), "line_id")
     classifier = NeighbourClassifier(train, "label", "line_id", HOLDOUT_NEIGHBOURS, "pixels")
     return classifier.predict(spread(test)).select("line_id", "label", "predicted")
 
