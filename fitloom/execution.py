@@ -8,8 +8,11 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -52,10 +55,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small input before heavy per-row work.
 
-    Large inputs already have more splits than there are cores and are left alone.
+    Spark cuts a small file into a split per core, but one row group still lands in one of them.
+    Large inputs have several splits per core and are left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def task_count(df: DataFrame, work: int, work_per_task: int) -> int:
@@ -76,6 +80,13 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table that, unlike one made from a list, needs no Python worker to read."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def run_concurrently[T, R](
     spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]
 ) -> list[R]:

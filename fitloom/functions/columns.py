@@ -9,11 +9,14 @@ type ColumnOrName = Column | str
 type Columns = ColumnOrName | Sequence[ColumnOrName]
 
 
+def quoted(name: str) -> str:
+    """A verbatim name, which may hold dots, spaces or backticks, as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """A column by its verbatim name, which may hold dots, spaces or backticks."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """A column by its verbatim name."""
+    return value if isinstance(value, Column) else F.col(quoted(value))
 
 
 def column_list(values: Columns) -> list[Column]:

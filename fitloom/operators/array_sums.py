@@ -21,22 +21,24 @@ def _added(partial_sums: pa.Table, size: int) -> np.ndarray:
     return sum((np.frombuffer(part.as_buffer()) for part in partial_sums["total"]), np.zeros(size))
 
 
-def sum_over_batches(
+def sum_over_batches[Model](
     df: DataFrame,
-    term: Callable[[pa.RecordBatch], np.ndarray],
+    term: Callable[[pa.RecordBatch, Model], np.ndarray],
     shape: tuple[int, ...],
+    model: Model = None,
     fan_in: int = FAN_IN,
 ) -> np.ndarray:
-    """The sum of `term` over all Arrow batches of the materialized `df`.
+    """The sum of `term(batch, model)` over all Arrow batches of the materialized `df`.
 
-    Each task adds up its own batches. Their sums are merged in a tree, so that no task, and not
-    the caller either, receives more than `fan_in` arrays.
+    The model is broadcast, so its size must not grow with the rows. Each task adds up its own
+    batches. Their sums are merged in a tree, so that no task, and not the caller either,
+    receives more than `fan_in` arrays.
     """
-    size = math.prod(shape)
+    size, shared = math.prod(shape), df.sparkSession.sparkContext.broadcast(model)
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((term(batch) for batch in batches if batch.num_rows), np.zeros(shape))
-        yield _partial_sum(TaskContext.get().partitionId(), total)
+        terms = (term(batch, shared.value) for batch in batches if batch.num_rows)
+        yield _partial_sum(TaskContext.get().partitionId(), sum(terms, np.zeros(shape)))
 
     def merge(key: tuple, partial_sums: pa.Table) -> pa.Table:
         merged = _added(partial_sums.sort_by("source"), size)
@@ -46,4 +48,7 @@ def sum_over_batches(
     while sources > fan_in:
         sums = sums.groupBy(F.floor(F.col("source") / fan_in)).applyInArrow(merge, PARTIAL_SUMS)
         sources = math.ceil(sources / fan_in)
-    return _added(sums.toArrow().sort_by("source"), size).reshape(shape)
+    try:
+        return _added(sums.toArrow().sort_by("source"), size).reshape(shape)
+    finally:
+        shared.destroy()

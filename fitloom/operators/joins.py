@@ -3,14 +3,14 @@
 In all of them a null key matches a null key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fitloom.execution import materialize
-from fitloom.functions.columns import column, column_list
+from fitloom.functions.columns import column, column_list, quoted
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 1_000_000
@@ -20,24 +20,24 @@ SAMPLED_ROWS_PER_TASK = 100
 SLOT_BYTES = 8
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
+def _content_bytes(value: str, kind: T.DataType) -> Iterator[str]:
+    """SQL for the sizes of whatever a value holds beyond its own fixed slot."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
+        yield f"octet_length({value})"
     elif isinstance(kind, T.StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        yield str(SLOT_BYTES * len(kind))
+        for field in kind:
+            yield from _content_bytes(f"{value}.{quoted(field.name)}", field.dataType)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = F.array_size(value) * SLOT_BYTES
+        yield f"{SLOT_BYTES} * array_size({value})"
     elif isinstance(kind, (T.ArrayType, T.MapType)):
-        content = F.octet_length(F.to_json(value))
-    else:
-        content = F.lit(0)
-    return F.coalesce(content, F.lit(0)).cast("long") + SLOT_BYTES
+        yield f"octet_length(to_json({value}))"
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """About how much memory the rows take, measured on the rows instead of guessed from the plan."""
-    row_bytes = sum(_value_bytes(column(field.name), field.dataType) for field in df.schema)
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    """About how much memory the rows take, measured on them instead of guessed from the plan."""
+    sums = [f"sum({size})" for size in _content_bytes("whole", df.schema)]
+    return sum(filter(None, df.selectExpr("struct(*) AS whole").selectExpr(*sums).first()))
 
 
 def null_safe_join(

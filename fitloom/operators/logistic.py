@@ -5,7 +5,6 @@ column. Newton's method also needs about seven passes over the rows instead of s
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,7 @@ class LogisticModel:
         return scored.withColumn("predicted", binarize("probability", 0.5))
 
 
-def _log_loss(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _log_loss(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
     """The batch's curvature matrix, above a row with its gradient and one filled with its loss."""
     design = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
     n, positives = batch["n"].to_numpy(), batch["positives"].to_numpy()
@@ -69,7 +68,7 @@ def fit_logistic_regression(train: DataFrame, label: str, cost: float = 1.0) ->
     weights, step, lowest = np.zeros(width), np.zeros(width), np.inf
     for _ in range(MAX_PASSES):
         trial = weights - step
-        sums = cost * sum_over_batches(rows, partial(_log_loss, trial), (width + 2, width))
+        sums = cost * sum_over_batches(rows, _log_loss, (width + 2, width), trial)
         objective, gradient = sums[-1, 0] + trial @ trial / 2, sums[-2] + trial
         if objective > lowest:
             step /= 2

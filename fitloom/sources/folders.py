@@ -11,7 +11,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.execution import materialize
+from fitloom.execution import materialize, small_table
 from fitloom.operators.joins import attach_columns
 from fitloom.sources.delimited import read_csv, read_header, trim_column_names
 from fitloom.sources.files import list_entries
@@ -47,8 +47,10 @@ def with_line_numbers(scan: DataFrame, files: Mapping[int, str]) -> DataFrame:
     """Add `file_no` and `line_no`, from 1 in each file, to an untouched scan of `files`."""
     numbers = {path.rsplit("/", 1)[-1]: number for number, path in files.items()}
     names = [urlsplit(uri).path.rsplit("/", 1)[-1] for uri in scan.inputFiles()]
-    file_numbers = scan.sparkSession.createDataFrame(
-        [(name, numbers[unquote(name)]) for name in names], "_file string, file_no long"
+    file_numbers = small_table(
+        scan.sparkSession,
+        [(name, numbers[unquote(name)]) for name in names],
+        "_file string, file_no long",
     )
     # The counter rises by one from line to line of a split; the checkpoint pins it for retries.
     lines = materialize(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.execution import collect_at_most, materialize, scratch_folder
+from fitloom.execution import collect_at_most, materialize, scratch_folder, small_table
 from fitloom.functions.columns import column
 from fitloom.sources.files import create_marker, exists, list_entries
 
@@ -55,7 +55,7 @@ def write_predictions(
 def read_upserted(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The current rows of a table kept by `upsert`; none if nothing has been written yet."""
     if not exists(spark, f"{path}/rows"):
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.read.schema(declared).parquet(f"{path}/rows").select(declared.names)
 

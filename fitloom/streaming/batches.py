@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fitloom.execution import small_table
 from fitloom.sources.files import exists
 from fitloom.sources.sinks import write_table
 
@@ -48,5 +49,5 @@ def append_batch(rows: DataFrame, table_dir: str, batch_no: int) -> None:
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
     """All rows that `append_batch` has written; none before the first batch."""
     if not exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(table_dir).drop("batch_no")

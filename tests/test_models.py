@@ -97,7 +97,7 @@ def test_training_on_one_class_or_on_nothing(rings):
 
 def test_arrays_are_summed_in_a_tree(rings):
     total = sum_over_batches(
-        materialize(rings.repartition(7)), lambda batch: as_matrix(batch["features"]).sum(0), (3,), fan_in=2
+        materialize(rings.repartition(7)), lambda batch, _: as_matrix(batch["features"]).sum(0), (3,), fan_in=2
     )
     assert total == pytest.approx(POINTS.sum(axis=0))
 

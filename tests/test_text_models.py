@@ -12,6 +12,7 @@ from fitloom.functions.text import extract_terms
 from fitloom.operators import embeddings, terms
 from fitloom.operators.bayes import NaiveBayes, fit_naive_bayes
 from fitloom.operators.bayes_search import bayes_grid_search, held_out_log_odds
+from fitloom.operators.document_vectors import with_document_vectors
 from tests.support import assert_rows, physical_plan, table, values
 
 
@@ -105,19 +106,35 @@ def test_document_vectors_count_unknown_tokens_in_the_divisor(spark, limit):
     )
     tokens = [["a", "zz"], ["a", "b", "a", "gap"], ["short"], [], None] * 4
     documents = table(spark, tokens, "array<string>").withColumnRenamed("x", "tokens")
-    result = embeddings.with_document_vectors(documents, ["id"], vectors, 2, limit)
+    result = with_document_vectors(documents, ["id"], vectors, 2, limit)
     zeros = [0.0, 0.0]
     expected = [(2, 1, [1.0, 2.0]), (4, 3, [1.25, 2.25]), (1, 0, zeros), (0, 0, zeros), (0, 0, zeros)]
     assert_rows(result.select("n_tokens", "n_known", "vector"), expected * 4)
-    nothing_known = embeddings.with_document_vectors(documents, ["id"], vectors.limit(0), 2, limit)
+    nothing_known = with_document_vectors(documents, ["id"], vectors.limit(0), 2, limit)
     assert values(nothing_known, "vector") == [zeros] * 20
 
 
-@pytest.mark.parametrize("capacity", [1000, 12], ids=["all trained", "rare ones derived"])
-def test_words_of_one_topic_get_similar_vectors(topics, capacity):
+def test_nearer_pairs_weigh_more_and_none_crosses_documents(spark):
+    documents = table(spark, [["a", "b", "a", "c"], ["d"], [], None], "array<string>").toDF("id", "tokens")
+    weights = [("a", "b", 4), ("a", "a", 1), ("b", "c", 1), ("a", "c", 2)]
+    mirrored = [(context, word, weight) for word, context, weight in weights]
+    assert_rows(embeddings.count_nearby_pairs(documents, window=2), weights + mirrored)
+
+
+def test_a_word_that_always_stands_alone_still_gets_a_vector(spark):
+    documents = table(spark, [["alone"]] * 3, "array<string>").toDF("id", "tokens")
+    learned = embeddings.train_word_vectors(documents, size=4, min_count=3, passes=1)
+    assert_rows(learned, [("alone", 3, [0.5] * 4)])
+
+
+@pytest.mark.parametrize(
+    ("skip_gram", "columns"), [(False, 1000), (False, 20), (True, 0)], ids=["factorised", "folded", "skip-gram"]
+)
+def test_words_of_one_topic_get_similar_vectors(topics, monkeypatch, skip_gram, columns):
+    monkeypatch.setattr(embeddings, "MAX_COLUMNS", columns)
     documents = topics.select(extract_terms("x").alias("tokens"))
     learned = embeddings.train_word_vectors(
-        documents, size=16, min_count=5, passes=10, max_trained_values=16 * capacity
+        documents, size=16, min_count=5, passes=10, skip_gram=skip_gram
     ).toPandas()
     assert len(learned) == 36 and learned.occurrences.min() >= 5
 
