@@ -59,7 +59,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Large inputs have several splits per core and are left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def task_count(df: DataFrame, work: int, work_per_task: int) -> int:

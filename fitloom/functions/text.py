@@ -30,10 +30,8 @@ NON_ASCII = r"[^\x00-\x7f]+"
 TERM = r"[\p{L}\p{N}_]{2,}"
 
 
-def _substitute(
-    text: Column, pattern: str, replacement: Callable[[re.Match], str]
-) -> Column:
-    """`regexp_replace` with a computed replacement. Only texts with a match become Python strings."""
+def _substitute(text: Column, pattern: str, replacement: Callable[[re.Match], str]) -> Column:
+    """`regexp_replace` with a computed replacement. Only matching texts become Python strings."""
     compiled = re.compile(pattern)
 
     @F.arrow_udf(StringType())
@@ -97,7 +95,8 @@ def split_sentences(text: ColumnOrName, abbreviations: Collection[str] = ABBREVI
 
 def keep_alphanumeric(text: ColumnOrName) -> Column:
     """Turn every character but ASCII letters and digits into a space, and trim the ends."""
-    return F.trim(F.regexp_replace(column(text), "[^A-Za-z0-9 ]", " "))
+    # Java matches this named class several times faster than the three ranges it stands for.
+    return F.trim(F.regexp_replace(column(text), r"[^\p{Alnum} ]", " "))
 
 
 def tokenize(text: ColumnOrName) -> Column:

@@ -4,13 +4,17 @@ Fitting each setting and fold on its own would repeat the same joins dozens of t
 term's row carries its statistics for all of them side by side, so the bags of words are read a
 fixed number of times and never copied. Nothing of a held-out fold reaches its own model: not
 its terms, not its document counts and not its share of the priors.
+
+Columns are named by vectorizer `v`, held-out fold `f` and class `c`. `factor_v_f` is what a
+term's count is multiplied by, or null outside the vocabulary. `sum_v_c_f` is the term's summed
+training weight in the class.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize
@@ -35,77 +39,101 @@ class _Vectorizer:
         if self.weighting not in ("count", "tfidf"):
             raise ValueError(f"The weighting must be 'count' or 'tfidf', not {self.weighting!r}.")
 
-    def field(self, what: str, *parts: int) -> str:
-        """The name of the column that holds `what` for this vectorizer."""
-        return "_".join(map(str, [what, self.weighting, self.min_df, self.max_features, *parts]))
-
-    def factor(self, fold: int, n_documents: int) -> Column:
-        """What a term's count is multiplied by without `fold`; null outside the vocabulary."""
-        documents = F.col(f"documents_{fold}")
-        known = documents >= max(1, self.min_df)
-        if self.max_features is not None:
-            known &= F.col(self.field("rank", fold)) < self.max_features
-        is_tfidf = self.weighting == "tfidf"
-        return F.when(known, inverse_document_frequency(n_documents, documents) if is_tfidf else 1.0)
-
-    def weight(self, factor: Column, key: str) -> Column:
-        """A term's weight in its document, given its factor."""
-        product = F.col("n") * factor
+    def weight(self, factor: str) -> str:
+        """SQL for a term's weight in its document, given the column with its factor."""
+        product = f"n * {factor}"
         if self.weighting == "count":
             return product
-        return product / F.sqrt(F.sum(product * product).over(Window.partitionBy(key)))
+        return f"{product} / sqrt(sum({product} * {product}) OVER (PARTITION BY document))"
 
 
 def _vectorizer(setting: dict) -> _Vectorizer:
     return _Vectorizer(**{name: value for name, value in setting.items() if name != "alpha"})
 
 
-def _of_own_fold(values: Sequence[Column | float | None]) -> Column:
-    return F.array([F.lit(value) for value in values]).cast("array<double>")[F.col("fold")]
+def _of_own_fold(alternatives: Iterable[str]) -> str:
+    """SQL for the one of the alternatives that belongs to a row's own fold."""
+    cases = (f"WHEN {fold} THEN {value}" for fold, value in enumerate(alternatives))
+    return f"CASE fold {' '.join(cases)} END"
+
+
+def _log_ratio(numerator: float | None, denominator: float | None) -> str:
+    return f"{math.log(numerator / denominator)!r}D" if numerator and denominator else "NULL"
 
 
 def _term_factors(
-    counts: DataFrame, vectorizers: Sequence[_Vectorizer], training_sizes: Sequence[int]
+    bags: DataFrame, vectorizers: Sequence[_Vectorizer], training_sizes: Sequence[int]
 ) -> DataFrame:
-    """Per term, its factor under every vectorizer and held-out fold."""
     folds = range(len(training_sizes))
-    training_counts = [F.when(F.col("fold") != fold, F.col("n")) for fold in folds]
-    terms = counts.groupBy("term").agg(
-        *(F.count(n).alias(f"documents_{fold}") for fold, n in enumerate(training_counts)),
-        *(F.sum(n).alias(f"occurrences_{fold}") for fold, n in enumerate(training_counts)),
+    terms = bags.groupBy("term").agg(
+        *(F.expr(f"count_if(fold <> {f}) AS documents_{f}") for f in folds),
+        *(F.expr(f"sum(if(fold <> {f}, n, 0)) AS occurrences_{f}") for f in folds),
     )
     factors = []
-    for vectorizer in vectorizers:
-        for fold, size in enumerate(training_sizes):
+    for f, size in enumerate(training_sizes):
+        documents = F.col(f"documents_{f}")
+        multipliers = {"count": 1.0, "tfidf": inverse_document_frequency(size, documents)}
+        for v, vectorizer in enumerate(vectorizers):
+            known = documents >= max(1, vectorizer.min_df)
             if vectorizer.max_features is not None:
-                too_rare = F.col(f"documents_{fold}") < vectorizer.min_df
-                order = [too_rare, F.desc(f"occurrences_{fold}"), "term"]
-                terms = with_row_number(terms, order, vectorizer.field("rank", fold))
-            factors.append(vectorizer.factor(fold, size).alias(vectorizer.field("factor", fold)))
+                commonest_first = [~known, F.desc(f"occurrences_{f}"), "term"]
+                terms = with_row_number(terms, commonest_first, f"rank_{v}_{f}")
+                known &= F.col(f"rank_{v}_{f}") < vectorizer.max_features
+            factors.append(F.when(known, multipliers[vectorizer.weighting]).alias(f"factor_{v}_{f}"))
     return materialize(terms.select("term", *factors))
 
 
 def _term_statistics(
-    counts: DataFrame,
-    key: str,
-    label: str,
-    vectorizers: Sequence[_Vectorizer],
-    training_sizes: Sequence[int],
+    bags: DataFrame, vectorizers: Sequence[_Vectorizer], training_sizes: Sequence[int]
 ) -> DataFrame:
-    """Per term, its factors and its summed training weight in both classes."""
-    factors = _term_factors(counts, vectorizers, training_sizes)
-    fits = [(v, fold) for v in vectorizers for fold in range(len(training_sizes))]
-    weighted = attach_columns(counts, factors, ["term"], "inner").withColumns(
-        {v.field("weight", fold): v.weight(F.col(v.field("factor", fold)), key) for v, fold in fits}
+    """Per term, all its factors and sums."""
+    factors = _term_factors(bags, vectorizers, training_sizes)
+    fits = [(v, f) for v in range(len(vectorizers)) for f in range(len(training_sizes))]
+    weights = [vectorizers[v].weight(f"factor_{v}_{f}") + f" AS weight_{v}_{f}" for v, f in fits]
+    sums = [
+        F.expr(f"sum(if(fold <> {f} AND label = {c}, weight_{v}_{f}, 0)) AS sum_{v}_{c}_{f}")
+        for v, f in fits
+        for c in (0, 1)
+    ]
+    # Summing per fold and class first keeps the aggregation over all bags narrow.
+    return materialize(
+        attach_columns(bags, factors, ["term"], "inner")
+        .selectExpr("term", "fold", "label", *weights)
+        .groupBy("term", "fold", "label")
+        .agg(*(F.expr(f"sum(weight_{v}_{f}) AS weight_{v}_{f}") for v, f in fits))
+        .groupBy("term")
+        .agg(*sums)
+        .join(factors, "term")
     )
 
-    def class_sum(vectorizer: _Vectorizer, fold: int, value: int) -> Column:
-        trains = (F.col("fold") != fold) & (column(label) == value)
-        total = F.sum(F.when(trains, F.col(vectorizer.field("weight", fold))))
-        return F.coalesce(total, F.lit(0.0)).alias(vectorizer.field("sum", fold, value))
 
-    sums = [class_sum(v, fold, value) for v, fold in fits for value in (0, 1)]
-    return materialize(weighted.groupBy("term").agg(*sums).join(factors, "term"))
+def _evidence(v: int, alpha: float, totals: Row, folds: range) -> Column:
+    """Aggregate: a document's weighted sum of ln(likelihood in class 1 / likelihood in class 0)."""
+
+    def denominator(c: int, f: int) -> float:
+        return (totals[f"sum_{v}_{c}_{f}"] or 0) + alpha * totals[f"factor_{v}_{f}"]
+
+    shift = _of_own_fold(_log_ratio(denominator(0, f), denominator(1, f)) for f in folds)
+    ratio = f"(sum_{v}_1 + {alpha!r}D) / (sum_{v}_0 + {alpha!r}D)"
+    return F.expr(f"sum(weight_{v} * (ln({ratio}) + {shift}))")
+
+
+def _held_out_weights(
+    bags: DataFrame, terms: DataFrame, vectorizers: Sequence[_Vectorizer], folds: range
+) -> DataFrame:
+    """The held-out bags with `weight_v` and `sum_v_c` as fitted without their own fold."""
+    numbers = range(len(vectorizers))
+    sums = [f"sum_{v}_{c}" for v in numbers for c in (0, 1)]
+    own = [
+        _of_own_fold(f"{name}_{f}" for f in folds) + f" AS {name}"
+        for name in [*sums, *(f"factor_{v}" for v in numbers)]
+    ]
+    weights = [vectorizers[v].weight(f"factor_{v}") + f" AS weight_{v}" for v in numbers]
+    return (
+        attach_columns(bags.where(F.col("fold").isin(*folds)), terms, ["term"], "inner")
+        .selectExpr("document", "fold", "n", *own)
+        .selectExpr("document", "fold", *sums, *weights)
+    )
 
 
 def held_out_log_odds(
@@ -120,59 +148,39 @@ def held_out_log_odds(
 
     `documents` and their `counts` both carry the key, the 0/1 label and `fold`. Folds 0 to
     `folds` - 1 are held out in turn; documents of any other fold only ever train. A setting may
-    give `min_df`, `max_features`, `alpha` and `weighting` ('count' or 'tfidf').
+    give `min_df`, `max_features`, a positive `alpha` and `weighting` ('count' or 'tfidf').
 
     Adds `param_id`, `log_odds` and the model's `vocabulary_size`. The log-odds are null where the
     other folds lack a class.
     """
-    vectorizers = list(dict.fromkeys(map(_vectorizer, grid)))
+    held_out, vectorizers = range(folds), list(dict.fromkeys(map(_vectorizer, grid)))
+    settings = [(vectorizers.index(_vectorizer(s)), float(s.get("alpha", 1))) for s in grid]
     class_sizes = documents.agg(
         *(
-            F.array([F.count_if((F.col("fold") != fold) & (column(label) == c)) for c in (0, 1)])
-            for fold in range(folds)
+            F.array([F.count_if((F.col("fold") != f) & (column(label) == c)) for c in (0, 1)])
+            for f in held_out
         )
     ).first()
-    terms = _term_statistics(counts, key, label, vectorizers, list(map(sum, class_sizes)))
-    totals = terms.agg(
-        *(F.count(name).alias(name) for name in terms.columns if name.startswith("factor")),
-        *(F.sum(name).alias(name) for name in terms.columns if name.startswith("sum")),
+    bags = counts.withColumnsRenamed({key: "document", label: "label"})
+    terms = _term_statistics(bags, vectorizers, list(map(sum, class_sizes)))
+    totals = terms.selectExpr(
+        *(f"count({name}) AS {name}" for name in terms.columns if name.startswith("factor")),
+        *(f"sum({name}) AS {name}" for name in terms.columns if name.startswith("sum")),
     ).first()
 
-    def own(vectorizer: _Vectorizer, what: str, *parts: int, source=F.col) -> Column:
-        return _of_own_fold([source(vectorizer.field(what, f, *parts)) for f in range(folds)])
-
-    def evidence(setting: dict) -> Column:
-        v, alpha = _vectorizer(setting), setting.get("alpha", 1.0)
-        smoothing = alpha * own(v, "factor", source=totals.__getitem__)
-        one, zero = (
-            F.try_divide(
-                F.col(v.field("sum", value)) + alpha,
-                own(v, "sum", value, source=totals.__getitem__) + smoothing,
-            )
-            for value in (1, 0)
-        )
-        return F.sum(F.col(v.field("weight")) * F.log(one / zero))
-
-    is_held_out = F.col("fold").between(0, folds - 1)
-    summed_evidence = (
-        attach_columns(counts.where(is_held_out), terms, ["term"], "inner")
-        .select(
-            key,
-            "fold",
-            *(v.weight(own(v, "factor"), key).alias(v.field("weight")) for v in vectorizers),
-            *(own(v, "sum", c).alias(v.field("sum", c)) for v in vectorizers for c in (0, 1)),
-        )
-        .groupBy(key)
-        .agg(F.array([evidence(setting) for setting in grid]).alias("_evidence"))
+    evidence = (
+        _held_out_weights(bags, terms, vectorizers, held_out)
+        .groupBy(F.col("document").alias(key))
+        .agg(F.array([_evidence(*setting, totals, held_out) for setting in settings]).alias("_sums"))
     )
-    prior = _of_own_fold([math.log(one / zero) if zero and one else None for zero, one in class_sizes])
-    sizes = F.array([own(_vectorizer(s), "factor", source=totals.__getitem__) for s in grid])
+    prior = F.expr(_of_own_fold(_log_ratio(one, zero) for zero, one in class_sizes))
+    sizes = [_of_own_fold(f"{totals[f'factor_{v}_{f}']}L" for f in held_out) for v, _ in settings]
     return (
-        documents.where(is_held_out)
-        .join(summed_evidence, key, "left")
-        .select("*", F.posexplode(sizes.cast("array<long>")).alias("param_id", "vocabulary_size"))
-        .withColumn("log_odds", prior + F.coalesce(F.get("_evidence", "param_id"), F.lit(0.0)))
-        .drop("_evidence")
+        documents.where(F.col("fold").isin(*held_out))
+        .join(evidence, key, "left")
+        .select("*", F.posexplode(F.array(*map(F.expr, sizes))).alias("param_id", "vocabulary_size"))
+        .withColumn("log_odds", prior + F.coalesce(F.get("_sums", "param_id"), F.lit(0.0)))
+        .drop("_sums")
     )
 
 
@@ -184,8 +192,8 @@ def bayes_grid_search(
     Gives the setting, `n` scored documents, the largest `vocabulary_size` among its fits, `auc`
     and `best`. The area is null if any fit lacks a class.
     """
-    scores = held_out_log_odds(documents.select(key, label, "fold"), counts, key, label, folds, grid)
-    scores = materialize(scores.drop(key, "fold"))
+    scores = held_out_log_odds(documents, counts, key, label, folds, grid)
+    scores = materialize(scores.select("param_id", "vocabulary_size", label, "log_odds"))
     sizes = scores.groupBy("param_id").agg(
         F.count("*").alias("n"), F.max("vocabulary_size").alias("vocabulary_size")
     )

@@ -5,7 +5,7 @@ In all of them a null key matches a null key.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +49,12 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+def _hot_keys(df: DataFrame, key_hash: Column, rows_per_task: int) -> DataFrame:
     """The hashes of keys with too many rows for one task, and the tasks each of them needs."""
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
     return materialize(
         df.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*column_list(keys)).alias("_key_hash"))
+        .groupBy(key_hash.alias("_key_hash"))
         .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"))
@@ -63,13 +63,12 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFra
 
 
 def _salt(
-    split: DataFrame, copied: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str
+    split: DataFrame, copied: DataFrame, hot: DataFrame, key_hash: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot rows of `split` over salts, and repeat their partners for every salt."""
 
     def with_tasks(df: DataFrame) -> DataFrame:
-        is_hot = F.xxhash64(*column_list(keys)) == F.col("_key_hash")
-        return df.join(F.broadcast(hot), is_hot, "left").drop("_key_hash")
+        return df.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left").drop("_key_hash")
 
     tasks = F.coalesce("_tasks", F.lit(1))
     # Dealing by position splits even identical rows; the checkpoint makes a retry deal alike.
@@ -89,14 +88,17 @@ def balanced_join(
 
     A sample finds the hot keys. It only decides where rows go, never which rows match.
     """
+    # Equal keys hash alike only in the same type, so both sides are widened as the join will be.
+    widened = left.select(column_list(keys)).union(right.select(column_list(keys))).schema
+    key_hash = F.xxhash64(*(column(key.name).cast(key.dataType) for key in widened))
     salts = []
-    hot_left = _hot_keys(left, keys, rows_per_task)
-    hot_right = _hot_keys(right, keys, rows_per_task) if how == "inner" else None
+    hot_left = _hot_keys(left, key_hash, rows_per_task)
+    hot_right = _hot_keys(right, key_hash, rows_per_task) if how == "inner" else None
     if not hot_left.isEmpty():
-        left, right = _salt(left, right, hot_left, keys, "_left_salt")
+        left, right = _salt(left, right, hot_left, key_hash, "_left_salt")
         salts.append("_left_salt")
     if hot_right is not None and not hot_right.isEmpty():
-        right, left = _salt(right, left, hot_right, keys, "_right_salt")
+        right, left = _salt(right, left, hot_right, key_hash, "_right_salt")
         salts.append("_right_salt")
     return null_safe_join(left, right, [*keys, *salts], how).drop(*salts)
 

@@ -10,7 +10,7 @@ Vectors must all have the same length and hold no missing value.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,39 +31,44 @@ MIN_SAMPLE = 2000
 KMEANS_PASSES = 5
 TRIAL_QUERIES = 256
 ROWS_PER_BLOCK = 20_000
+ROWS_PER_BUNDLE = 5000
 DISTANCES_AT_ONCE = 2_000_000
 
+BLOCK = ["_cell", "_query_block", "_corpus_block"]
+
 
 def _closest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the indexes and distances of its k nearest rows; ties go to the lower index."""
-    rough = squared_distances(queries, corpus)
-    # The matrix product may round, so all that is close to the k-th best is measured again.
-    kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
-    slack = 1e-12 * (kth + (queries**2).sum(axis=1))
-    query, candidate = np.nonzero(rough <= (kth + slack)[:, None])
-    exact = ((queries[query] - corpus[candidate]) ** 2).sum(axis=1)
-    order = np.lexsort((candidate, exact, query))
-    best = order[np.searchsorted(query, np.arange(len(queries)))[:, None] + np.arange(k)]
-    return candidate[best], np.sqrt(exact[best])
+    # One matrix product gives the squared distances, less the query's own squared length.
+    extended = np.column_stack([-2 * corpus, (corpus**2).sum(axis=1)]).T
+    indexes, distances = [], []
+    for chunk in in_chunks(queries, DISTANCES_AT_ONCE // len(corpus)):
+        rough = np.column_stack([chunk, np.ones(len(chunk))]) @ extended
+        # The product may round, so all that is close to the k-th best is measured again.
+        kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
+        slack = 1e-12 * (np.abs(kth) + (chunk**2).sum(axis=1))
+        query, candidate = np.divmod(np.flatnonzero(rough <= (kth + slack)[:, None]), len(corpus))
+        exact = ((chunk[query] - corpus[candidate]) ** 2).sum(axis=1)
+        order = np.lexsort((candidate, exact, query))
+        best = order[np.searchsorted(query, np.arange(len(chunk)))[:, None] + np.arange(k)]
+        indexes.append(candidate[best])
+        distances.append(np.sqrt(exact[best]))
+    return np.concatenate(indexes), np.concatenate(distances)
 
 
 def _match(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     """The k nearest of a corpus block, which is sorted by id, for every query of a query block."""
     k = min(k, corpus.num_rows)
-    found, distances = [np.empty((0, k), dtype=int)], [np.empty((0, k))]
+    found, distances = np.empty(0, dtype=int), np.empty(0)
     if k and queries.num_rows:
-        stored = as_matrix(corpus["_vector"])
-        for chunk in in_chunks(as_matrix(queries["_vector"]), DISTANCES_AT_ONCE // len(stored)):
-            indexes, lengths = _closest(chunk, stored, k)
-            found.append(indexes)
-            distances.append(lengths)
+        found, distances = _closest(as_matrix(queries["_vector"]), as_matrix(corpus["_vector"]), k)
     query, place = np.divmod(np.arange(queries.num_rows * k), max(k, 1))
     return (
         corpus.drop_columns("_vector")
-        .take(np.concatenate(found).ravel())
+        .take(found.ravel())
         .append_column("_query", queries["_query"].take(query))
         .append_column("place", pa.array(place + 1, pa.int32()))
-        .append_column("distance", pa.array(np.concatenate(distances).ravel()))
+        .append_column("distance", pa.array(distances.ravel()))
     )
 
 
@@ -84,17 +89,21 @@ def _broadcast_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFram
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    chunks = in_chunks(vectors, DISTANCES_AT_ONCE // len(centres))
-    cells, distances = zip(*(_closest(chunk, centres, 1) for chunk in chunks))
-    return np.concatenate(cells).ravel(), np.concatenate(distances).ravel()
+    cells, distances = _closest(vectors, centres, 1)
+    return cells.ravel(), distances.ravel()
 
 
 def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """K-means centres, ordered so that each is followed by the nearest of the remaining ones."""
     centres = np.unique(sample[:cells], axis=0)
     for _ in range(KMEANS_PASSES):
         members, _ = _nearest_centre(sample, centres)
         centres = np.array([sample[members == cell].mean(axis=0) for cell in np.unique(members)])
-    return centres
+    apart, tour = squared_distances(centres, centres), [0]
+    while len(tour) < len(centres):
+        apart[:, tour[-1]] = np.inf
+        tour.append(apart[tour[-1]].argmin())
+    return centres[tour]
 
 
 def _visits_for_recall(sample: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
@@ -179,37 +188,49 @@ def _cell_lists(choose: Callable[[np.ndarray], np.ndarray], inputs: Column) -> C
     return chosen(inputs)
 
 
-def _visit(routed: DataFrame, corpus: DataFrame, cells: _Cells, rows_per_block: int) -> DataFrame:
-    """The k best per query and corpus block, over the cells that each query's `_cells` lists."""
-    visits = routed.select("_query", "_vector", F.explode("_cells").alias("_cell"))
-    visitors = dict(visits.groupBy("_cell").count().collect())
+def _block_count(sizes: Sequence[int], rows_per_block: int) -> Column:
+    counts = long_array(max(1, math.ceil(size / rows_per_block)) for size in sizes)
+    return counts[F.col("_cell")]
 
-    def blocks(sizes: list[int]) -> Column:
-        return long_array(max(1, math.ceil(size / rows_per_block)) for size in sizes)[F.col("_cell")]
 
-    def deal(df: DataFrame, key: str, own: tuple[str, Column], other: tuple[str, Column]):
-        dealt = df.withColumn(own[0], F.pmod(F.xxhash64(key), own[1]))
-        repeated = dealt.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1)))
-        return repeated.groupBy(*grouping)
+def _visit(
+    routed: DataFrame, corpus: DataFrame, sizes: Sequence[int], k: int, rows_per_block: int
+) -> DataFrame:
+    """The k best per query, among the corpus rows of the cells that its `_cells` lists.
+
+    A cell's queries and rows are each dealt into blocks, and every task gets one block of both.
+    """
+    visits = materialize(routed).select("_query", "_vector", F.explode("_cells").alias("_cell"))
+    visitors = dict(visits.groupBy("_cell").count().collect())
+    query_blocks = _block_count([visitors.get(cell, 0) for cell in range(len(sizes))], rows_per_block)
+    corpus_blocks = _block_count(sizes, rows_per_block)
+    askers = visits.withColumn("_query_block", F.pmod(F.xxhash64("_query"), query_blocks))
+    askers = askers.withColumn("_corpus_block", F.explode(F.sequence(F.lit(0), corpus_blocks - 1)))
+    stored = corpus.withColumn("_corpus_block", F.pmod(F.xxhash64("neighbour_id"), corpus_blocks))
+    stored = stored.withColumn("_query_block", F.explode(F.sequence(F.lit(0), query_blocks - 1)))
 
     def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
-        stored = corpus_block.drop_columns(grouping).sort_by("neighbour_id")
-        return _match(query_block, stored, k)
+        return _match(query_block, corpus_block.drop_columns(BLOCK).sort_by("neighbour_id"), k)
 
-    k, grouping = cells.k, ["_cell", "_query_block", "_corpus_block"]
-    query_blocks = "_query_block", blocks([visitors.get(cell, 0) for cell in range(len(cells.sizes))])
-    corpus_blocks = "_corpus_block", blocks(cells.sizes)
-    visited = corpus.where(F.col("_cell").isin(list(visitors)))
+    nearest_first = Window.partitionBy("_query").orderBy("distance", "neighbour_id")
     return (
-        deal(visits, "_query", query_blocks, corpus_blocks)
-        .cogroup(deal(visited, "neighbour_id", corpus_blocks, query_blocks))
+        askers.groupBy(BLOCK)
+        .cogroup(stored.groupBy(BLOCK))
         .applyInArrow(search, _match_schema(routed, corpus))
+        .withColumn("place", F.row_number().over(nearest_first))
+        .where(F.col("place") <= k)
     )
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("_query").orderBy("distance", "neighbour_id")
-    return matches.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+def _bundles(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """Number the cells so that consecutive small ones share a bundle of up to `capacity` rows."""
+    numbers, bundle, filled = [], 0, 0
+    for size in sizes:
+        if filled and filled + size > capacity:
+            bundle, filled = bundle + 1, 0
+        numbers.append(bundle)
+        filled += size
+    return np.array(numbers)
 
 
 def _cell_search(
@@ -218,19 +239,26 @@ def _cell_search(
     corpus, cells = _divide(corpus, k, recall)
     shared = corpus.sparkSession.sparkContext.broadcast(vars(cells))
     first = _cell_lists(lambda vectors: _Cells(**shared.value).nearest(vectors), F.col("_vector"))
-    routed = materialize(queries.withColumn("_cells", first))
-    found = _best(_visit(routed, corpus, cells, rows_per_block), k)
+    found = _visit(queries.withColumn("_cells", first), corpus, cells.sizes, k, rows_per_block)
     if not exact:
         return found
-    found = materialize(found)
-    bounds = found.groupBy("_query").agg(F.max("distance").alias("_bound"))
+
+    bounded = queries.join(found.groupBy("_query").agg(F.max("distance").alias("_bound")), "_query")
     open_cells = _cell_lists(
         lambda rows: _Cells(**shared.value).within(rows[:, :-1], rows[:, -1:]),
         F.array_append(F.col("_vector").cast("array<double>"), F.col("_bound")),
     )
-    rest = routed.join(bounds, "_query").withColumn("_cells", F.array_except(open_cells, "_cells"))
-    more = _visit(materialize(rest), corpus, cells, rows_per_block)
-    return _best(found.unionByName(more), k)
+    # Sending a query to a small cell costs more than searching it, so such cells go in bundles.
+    bundles = _bundles(cells.sizes, min(rows_per_block, ROWS_PER_BUNDLE))
+    bundle_of = long_array(bundles)
+    open_bundles = F.array_distinct(F.transform(open_cells, lambda cell: bundle_of[cell]))
+    return _visit(
+        bounded.withColumn("_cells", open_bundles),
+        corpus.withColumn("_cell", bundle_of[F.col("_cell")]),
+        np.bincount(bundles, cells.sizes),
+        k,
+        rows_per_block,
+    )
 
 
 def _prepare(

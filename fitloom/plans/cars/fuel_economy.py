@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.cleaning import drop_missing
-from fitloom.operators.density import density_grids, open_cell
+from fitloom.operators.density import density_grid, density_grids, open_cell
 from fitloom.operators.encoding import assemble_features, fit_categories
 from fitloom.operators.metrics import prediction_error, r_squared, with_measures
 from fitloom.operators.regression import fit_linear_regression, studentized_residuals
@@ -39,6 +39,16 @@ def car_mpg_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_measures(errors, r_squared("mpg"))
 
 
+def car_mpg_prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count test cars on a grid of predicted against true fuel economy, with their mean error.
+
+    Cells off the diagonal show where the straight line fits badly.
+    """
+    cells = {f"{name}_cell": open_cell(name, MPG_CELL_WIDTH) for name in ("mpg", "predicted")}
+    counts = [F.count("*").alias("n"), F.avg("error").alias("mean_error")]
+    return density_grid(car_mpg_regression(spark, data_dir), cells, counts)
+
+
 def car_studentized_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cars that sway, or stray from, the line of fuel economy on weight."""
     cars = studentized_residuals(load_table(spark, data_dir, "cars"), "weight", "mpg")

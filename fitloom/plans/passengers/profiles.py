@@ -9,11 +9,17 @@ from fitloom.operators.regression import studentized_residuals
 from fitloom.operators.summaries import crosstab, mosaic_tiles
 from fitloom.plans.passengers.features import load_labelled_passengers
 
+OUTCOMES = {0: "died", 1: "survived"}
+
 
 def passenger_sex_survival_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths and survivals by sex, as counts and as shares of all passengers."""
-    passengers = load_labelled_passengers(spark, data_dir)
-    return crosstab(passengers, "sex", "survived", {0: "died", 1: "survived"})
+    return crosstab(load_labelled_passengers(spark, data_dir), "sex", "survived", OUTCOMES)
+
+
+def passenger_class_survival_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths and survivals by class, as counts and as shares of all passengers."""
+    return crosstab(load_labelled_passengers(spark, data_dir), "pclass", "survived", OUTCOMES)
 
 
 def passenger_survival_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:

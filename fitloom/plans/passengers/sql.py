@@ -9,6 +9,14 @@ def _flags(name: str, fitted_on: str) -> str:
            lambda category: (category IS NOT DISTINCT FROM {name})::INT)"""
 
 
+def _crosstab(name: str) -> str:
+    return f"""
+SELECT {name}, count(*) FILTER (survived = 0) AS n_died, count(*) FILTER (survived = 1) AS n_survived,
+       n_died / sum(count(*)) OVER () AS share_died,
+       n_survived / sum(count(*)) OVER () AS share_survived
+FROM passengers WHERE survived IN (0, 1) AND {name} IS NOT NULL GROUP BY {name}"""
+
+
 _LABELLED = f"""
 WITH labelled AS (
     SELECT *, {ordered_split("passenger_id")} AS split FROM passengers WHERE survived IN (0, 1))"""
@@ -44,11 +52,8 @@ SELECT passenger_id, CASE WHEN {finite("fare")} >= 0 THEN sqrt(fare) END AS sqrt
            AS name_words
 FROM passengers"""
 
-PASSENGER_SEX_SURVIVAL_CROSSTAB = f"""{_LABELLED}
-SELECT sex, count(*) FILTER (survived = 0) AS n_died, count(*) FILTER (survived = 1) AS n_survived,
-       n_died / sum(count(*)) OVER () AS share_died,
-       n_survived / sum(count(*)) OVER () AS share_survived
-FROM labelled WHERE sex IS NOT NULL GROUP BY sex"""
+PASSENGER_SEX_SURVIVAL_CROSSTAB = _crosstab("sex")
+PASSENGER_CLASS_SURVIVAL_CROSSTAB = _crosstab("pclass")
 
 PASSENGER_SURVIVAL_MOSAIC = f"""{_LABELLED},
 bars AS (

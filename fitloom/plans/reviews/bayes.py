@@ -1,5 +1,7 @@
 """Review sentiment by naive Bayes: hold-out tests, tuning, and a model to keep."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from fitloom.sources.sinks import output_folder
 FOLDS = 4
 # The settings that the searches compare.
 GRID = param_grid(min_df=[1, 2, 3], alpha=[0.01, 0.1, 1.0], weighting=["count", "tfidf"])
-GRID_COLUMNS = ("param_id", "min_df", "alpha", "weighting")
 
 
 def _documents_and_counts(reviews: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
@@ -72,12 +73,24 @@ def review_bayes_tfidf(
     return evaluate_bayes(reviews, output_folder(spark, output_dir), tfidf=True)
 
 
-def review_bayes_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare 18 naive Bayes settings by their ROC area on the last fifth of the reviews."""
+def _holdout_search(spark: SparkSession, data_dir: str, grid: list[dict]) -> DataFrame:
     only_test_held_out = F.when(F.col("split") == "test", 0).otherwise(-1)
     reviews = load_holdout_reviews(spark, data_dir).withColumn("fold", only_test_held_out)
-    results = bayes_grid_search(*_documents_and_counts(reviews, "fold"), "line_id", "sentiment", 1, GRID)
-    return results.select(*GRID_COLUMNS, "vocabulary_size", "auc", "best")
+    documents, counts = _documents_and_counts(reviews, "fold")
+    return bayes_grid_search(documents, counts, "line_id", "sentiment", 1, grid).drop("n")
+
+
+def review_bayes_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare 18 naive Bayes settings by their ROC area on the last fifth of the reviews."""
+    return _holdout_search(spark, data_dir, GRID)
+
+
+def review_bayes_vocabulary_search(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (100, 1000, 10_000)
+) -> DataFrame:
+    """How much hold-out ROC area naive Bayes keeps when it knows only the most frequent terms."""
+    grid = param_grid(max_features=sizes, weighting=["count", "tfidf"])
+    return _holdout_search(spark, data_dir, grid)
 
 
 def _folded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +108,7 @@ def review_bayes_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_bayes_grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare 18 naive Bayes settings by the ROC area of their pooled out-of-fold scores."""
     results = bayes_grid_search(*_folded(spark, data_dir), "line_id", "sentiment", FOLDS, GRID)
-    return results.select(*GRID_COLUMNS, "n", "auc", "best")
+    return results.drop("vocabulary_size")
 
 
 def train_sentiment_model(labelled: DataFrame, model_dir: str) -> None:

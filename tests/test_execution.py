@@ -27,7 +27,9 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_only_inputs_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert execution.spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
-    wide = spark.range(99, numPartitions=cores + 1)
+    two_small_files = spark.range(99, numPartitions=2 * cores - 1)
+    assert execution.spread(two_small_files).rdd.getNumPartitions() == cores
+    wide = spark.range(99, numPartitions=2 * cores)
     assert execution.spread(wide) is wide
 
 

@@ -17,7 +17,7 @@ from fitloom.plans.digits import recognition
 from fitloom.plans.digits import sql as digit_sql
 from fitloom.plans.passengers import features, survival
 from fitloom.plans.passengers import sql as passenger_sql
-from fitloom.plans.reviews import cleaning, forests, vectors
+from fitloom.plans.reviews import bayes, cleaning, forests, vectors
 from fitloom.plans.reviews import sql as review_sql
 from fitloom.plans.taxi import baselines, clusters, profiles, rides, tips
 from fitloom.plans.taxi import sql as taxi_sql
@@ -95,6 +95,14 @@ def test_ride_clusters(spark, sample_dir, run, query):
             assert_rows(clusters.pickup_mean_shift_modes(spark, sample_dir), modes)
 
 
+def test_ride_cluster_indicators(spark, tiny_dir):
+    result = clusters.ride_cluster_indicators(spark, tiny_dir).collect()
+    assert result[0].width == len({name for ride in result for name in ride.names})
+    for ride in result:
+        known = [name for name in clusters.CLUSTER_FEATURES if ride[name] is not None]
+        assert ride.names == [f"{name}={ride[name]}" for name in known]
+
+
 @pytest.mark.slow
 def test_taxi_tip_prediction(run, all_rides, tmp_path):
     result = run(tips.taxi_tip_prediction, tmp_path)
@@ -203,6 +211,10 @@ def test_car_mpg_regression(run, query):
     errors = design[cut:] @ np.linalg.lstsq(design[:cut], cars.mpg[:cut])[0] - cars.mpg[cut:]
     assert np.allclose(result.error, errors, atol=1e-9)
     assert result.r2[0] == pytest.approx(1 - (errors**2).mean() / cars.mpg[cut:].var(ddof=0))
+    grid = run(fuel_economy.car_mpg_prediction_density).set_index(["mpg_cell", "predicted_cell"])
+    cells = errors.groupby([cars.mpg[cut:] // 2, (cars.mpg[cut:] + errors) // 2])
+    assert grid.n.to_dict() == cells.size().to_dict()
+    assert grid.mean_error.to_dict() == pytest.approx(cells.mean().to_dict())
 
 
 def votes_of_five(train: pd.DataFrame, images: pd.DataFrame) -> np.ndarray:
@@ -236,6 +248,13 @@ def test_approximate_digit_jobs(run, query):
     assert np.isclose(predicted, votes, equal_nan=True).mean() >= 0.95
 
 
+def test_review_bayes_vocabulary_search(run, query):
+    result = run(bayes.review_bayes_vocabulary_search, sizes=[50, 10**9])
+    uncapped = query(review_sql.REVIEW_BAYES_GRID_SEARCH).loc[[4, 5]]
+    assert result.vocabulary_size.tolist() == [50, 50, *uncapped.vocabulary_size]
+    assert np.allclose(result.auc[2:], uncapped.auc)
+
+
 def test_review_accents_and_stems(run, query):
     reviews, stop_words = query("FROM reviews").review, set(query("FROM stop_words").word)
     stripped, stems = run(cleaning.review_accent_stripping).stripped, run(cleaning.review_stemmed_tokens).tokens

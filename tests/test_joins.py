@@ -29,6 +29,11 @@ def test_salting_changes_no_row(spark, how):
     assert_rows(joins.balanced_join(left, right, ["x"], how, rows_per_task=20), expected)
 
 
+def test_salting_keys_of_different_widths(spark):
+    joined = joins.balanced_join(table(spark, [7] * 50, "int"), spark.range(9).toDF("x"), ["x"], rows_per_task=5)
+    assert joined.count() == 50
+
+
 def test_identical_hot_rows_are_spread_over_tasks(spark):
     left = spark.range(6000).select(F.when(F.col("id") < 4000, 0).otherwise(F.col("id")).alias("k"))
     joined = joins.balanced_join(left, spark.range(6000).toDF("k"), ["k"], rows_per_task=100)
