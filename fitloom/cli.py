@@ -7,20 +7,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from fitloom.plans import ingest
 from fitloom.plans.cars import fuel_economy
 from fitloom.plans.digits import recognition
 from fitloom.plans.passengers import features, survival
 from fitloom.plans.passengers import profiles as passenger_profiles
 from fitloom.plans.reviews import bags, bayes, cleaning, corpus, forests, vectors
-from fitloom.plans.taxi import baselines, clusters, lines, rides, tips
+from fitloom.plans.taxi import baselines, clusters, lines, rides, scoring, tips
 from fitloom.plans.taxi import profiles as taxi_profiles
 from fitloom.session import get_session
 from fitloom.sources.sinks import write_table
+from fitloom.streaming import jobs as streams
 
 JOB_MODULES = (
-    *(lines, taxi_profiles, rides, baselines, clusters, tips),
+    ingest,
+    *(lines, taxi_profiles, rides, baselines, clusters, tips, scoring),
     *(features, passenger_profiles, survival, fuel_economy, recognition),
     *(corpus, cleaning, bags, bayes, vectors, forests),
+    streams,
 )
 
 
@@ -37,6 +41,12 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _keeps_own_tables(job: Callable[..., DataFrame]) -> bool:
+    """Whether the point of a job is what it stores, so that its result need not be stored again."""
+    parameter = inspect.signature(job).parameters.get("output_dir")
+    return parameter is not None and parameter.default is parameter.empty
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -54,8 +64,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command.add_argument("data_dir", help="the folder with the input tables or files")
         command.add_argument(
             "--output-dir",
-            help="where to write the table `result` and the job's own files; "
-            "without it, the first rows are printed",
+            required=_keeps_own_tables(job),
+            help="the folder for the job's tables, models and reports",
         )
         command.add_argument(
             "--set",
@@ -77,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.output_dir and "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = request.output_dir
     result = job(get_session(), request.data_dir, **options)
-    if request.output_dir:
+    if request.output_dir and not _keeps_own_tables(job):
         write_table(result, f"{request.output_dir}/result")
     else:
         result.show()

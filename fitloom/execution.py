@@ -53,7 +53,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before heavy per-row work.
+    """Give every core a share of a small stored table before heavy per-row work.
 
     Spark cuts a small file into a split per core, but one row group still lands in one of them.
     Large inputs have several splits per core and are left alone.

@@ -9,6 +9,7 @@ from fitloom.execution import materialize
 from fitloom.functions.columns import column
 from fitloom.functions.numeric import finite
 from fitloom.operators.cleaning import drop_missing
+from fitloom.operators.encoding import fit_categories
 from fitloom.operators.ordering import sort_into_ranges, with_row_number, with_running_totals
 
 # Sketches with 2**14 registers have a standard error of 0.8%.
@@ -79,11 +80,15 @@ def _cell_counts(df: DataFrame, rows: str, across: str, titles: Mapping[object,
     return used.groupBy(column(rows)).agg(*counts, F.count("*").alias("_row_total"))
 
 
-def crosstab(df: DataFrame, rows: str, across: str, titles: Mapping[object, str]) -> DataFrame:
-    """Count each value of `rows` against the values of `across` that `titles` names.
+def crosstab(
+    df: DataFrame, rows: str, across: str, titles: Mapping[object, str] | None = None
+) -> DataFrame:
+    """Count each value of `rows` against the values of `across` that `titles` names, or all.
 
     Gives `n_<title>`, 0 for an empty cell, and `share_<title>` of the grand total.
     """
+    if titles is None:
+        titles = {value: str(value) for value in fit_categories(df, [across]).values[across]}
     counts = materialize(_cell_counts(df, rows, across, titles))
     total = counts.agg(F.sum("_row_total")).first()[0]
     shares = {f"share_{title}": column(f"n_{title}") / (total or 1) for title in titles.values()}

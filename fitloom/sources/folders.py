@@ -15,9 +15,10 @@ from fitloom.execution import materialize, small_table
 from fitloom.operators.joins import attach_columns
 from fitloom.sources.delimited import read_csv, read_header, trim_column_names
 from fitloom.sources.files import list_entries
+from fitloom.sources.layouts import schema_of
 
-# Leaves room for a million million lines in each of nine million files.
-LINES_PER_FILE = 10**12
+# Leaves room for a hundred billion lines in a file, and for file numbers as large as 20991231.
+LINES_PER_FILE = 10**11
 
 
 def numbered_files(spark: SparkSession, path: str, suffix: str = ".csv") -> dict[int, str]:
@@ -99,8 +100,8 @@ def read_csv_folder(
     header = read_header(spark, paths[0])
     if absent := sorted(set(column_types) - {name.strip() for name in header}):
         raise ValueError(f"{paths[0]} lacks the columns {absent}")
-    schema = ", ".join(f"`{name}` {column_types.get(name.strip(), 'string')}" for name in header)
-    lines = trim_column_names(with_line_numbers(read_csv(spark, paths, schema), files))
+    scan = read_csv(spark, paths, schema_of(column_types, header))
+    lines = trim_column_names(with_line_numbers(scan, files))
     return lines if max_lines is None else lines.where(F.col("line_no") <= max_lines)
 
 

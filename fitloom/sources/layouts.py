@@ -1,5 +1,12 @@
 """The columns of the delimited files that the jobs accept, in file order, with their types."""
 
+from collections.abc import Iterable, Mapping
+
+from fitloom.functions.columns import quoted
+
+# Not in the trip and fare files themselves: where a line stands among them.
+LINE_COLUMNS = {"line_id": "bigint", "file_no": "bigint"}
+
 TRIP_COLUMNS = {
     "medallion": "string",
     "hack_license": "string",
@@ -57,3 +64,12 @@ CAR_COLUMNS = {
 REVIEW_COLUMNS = {"line_id": "bigint", "id": "string", "sentiment": "int", "review": "string"}
 
 PRETRAINED_VECTOR_SIZE = 100
+
+
+def schema_of(column_types: Mapping[str, str], header: Iterable[str] | None = None) -> str:
+    """The schema of a file with the given header, by default one that names all the columns.
+
+    White space around a header name is ignored for its type, and an unknown column is text.
+    """
+    names = column_types if header is None else header
+    return ", ".join(f"{quoted(name)} {column_types.get(name.strip(), 'string')}" for name in names)

@@ -14,13 +14,16 @@ A data folder holds each table as `NAME.parquet`, or else in its raw form:
 A `.csv` or `.tsv` path may also be a folder of such files. Both forms give the same columns.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.execution import collect_at_most
 from fitloom.functions.columns import column_list
+from fitloom.functions.text import strip_quotes
+from fitloom.operators.cleaning import append_tables
 from fitloom.sources import layouts
 from fitloom.sources.delimited import read_csv, read_csv_with_quarantine, read_header, read_tsv
 from fitloom.sources.files import exists
@@ -36,19 +39,20 @@ from fitloom.sources.word_vectors import parse_word_vectors
 MAX_STOP_WORDS = 20_000
 
 
-def _schema(header: list[str], column_types: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {column_types.get(name, 'string')}" for name in header)
-
-
-def _identified(scan: DataFrame, files: Mapping[int, str]) -> DataFrame:
-    """The scanned lines with a `line_id`, taken from their position unless the file has one."""
+def _ordered_lines(
+    spark: SparkSession, path: str, suffix: str, read: Callable[[list[str], list[str]], DataFrame]
+) -> DataFrame:
+    """What `read(paths, header)` gives, with a `line_id` from each line's position if it has none."""
+    files = numbered_files(spark, path, suffix)
+    paths = list(files.values())
+    scan = read(paths, read_header(spark, paths[0], "\t" if suffix == ".tsv" else ","))
     if "line_id" in scan.columns:
         return scan
     return with_line_id(with_line_numbers(scan, files)).drop("file_no")
 
 
 def _with_passenger_names(df: DataFrame) -> DataFrame:
-    return df.toDF(*("passenger_id" if name == "PassengerId" else name.lower() for name in df.columns))
+    return df.toDF(*map(str.lower, df.columns)).withColumnRenamed("passengerid", "passenger_id")
 
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +83,7 @@ def read_paired_taxi_folders(
 
 def read_passengers(spark: SparkSession, path: str) -> DataFrame:
     """A passenger CSV file, labelled or not. A field that does not fit its type fails the job."""
-    schema = _schema(read_header(spark, path), layouts.PASSENGER_COLUMNS)
+    schema = layouts.schema_of(layouts.PASSENGER_COLUMNS, read_header(spark, path))
     return _with_passenger_names(read_csv(spark, path, schema, multi_line=True))
 
 
@@ -89,7 +93,7 @@ def screen_passengers(spark: SparkSession, path: str, quarantine_dir: str) -> Da
     Records with a field that does not fit its type go to `quarantine_dir`, and keep nothing but
     their id here.
     """
-    schema = _schema(read_header(spark, path), layouts.PASSENGER_COLUMNS)
+    schema = layouts.schema_of(layouts.PASSENGER_COLUMNS, read_header(spark, path))
     accepted, rejected = map(
         _with_passenger_names,
         read_csv_with_quarantine(spark, path, schema, quarantine_dir, multi_line=True),
@@ -101,33 +105,51 @@ def screen_passengers(spark: SparkSession, path: str, quarantine_dir: str) -> Da
 
 def read_cars(spark: SparkSession, path: str) -> DataFrame:
     """A car CSV file, in which `?` stands for a missing value."""
-    files = numbered_files(spark, path)
-    paths = list(files.values())
-    lines = _identified(read_csv(spark, paths, _schema(read_header(spark, paths[0]), {})), files)
-    typed = {"line_id": "bigint", **layouts.CAR_COLUMNS}
-    return lines.select(
-        [F.nullif(name, F.lit("?")).cast(kind).alias(name) for name, kind in typed.items()]
-    )
+
+    def as_text(paths: list[str], header: list[str]) -> DataFrame:
+        return read_csv(spark, paths, layouts.schema_of({}, header))
+
+    typed = [
+        F.nullif(name, F.lit("?")).cast(kind).alias(name) for name, kind in layouts.CAR_COLUMNS.items()
+    ]
+    return _ordered_lines(spark, path, ".csv", as_text).select(F.col("line_id").cast("long"), *typed)
 
 
 def read_digits(spark: SparkSession, path: str) -> DataFrame:
     """An image CSV file: every column but `label` is a pixel, and they become the array `pixels`."""
-    files = numbered_files(spark, path)
-    paths = list(files.values())
-    header = read_header(spark, paths[0])
-    column_types = dict.fromkeys(header, "int") | {"line_id": "bigint"}
-    lines = _identified(read_csv(spark, paths, _schema(header, column_types)), files)
+
+    def as_numbers(paths: list[str], header: list[str]) -> DataFrame:
+        column_types = dict.fromkeys(header, "int") | layouts.LINE_COLUMNS
+        return read_csv(spark, paths, layouts.schema_of(column_types, header))
+
+    lines = _ordered_lines(spark, path, ".csv", as_numbers)
     others = [name for name in ("line_id", "label") if name in lines.columns]
-    pixels = F.array(column_list([name for name in header if name not in others]))
+    pixels = F.array(column_list([name for name in lines.columns if name not in others]))
     return lines.select(*others, pixels.alias("pixels"))
 
 
 def read_reviews(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """A tab-separated review file, labelled or not; by default quotes are part of the data."""
-    files = numbered_files(spark, path, ".tsv")
-    paths = list(files.values())
-    schema = _schema(read_header(spark, paths[0], "\t"), layouts.REVIEW_COLUMNS)
-    return _identified(read_tsv(spark, paths, schema, quoted), files)
+
+    def read(paths: list[str], header: list[str]) -> DataFrame:
+        return read_tsv(spark, paths, layouts.schema_of(layouts.REVIEW_COLUMNS, header), quoted)
+
+    return _ordered_lines(spark, path, ".tsv", read)
+
+
+def read_reviews_both_ways(spark: SparkSession, raw_path: str, quoted_path: str) -> DataFrame:
+    """Numbered reviews from a file without quoting and from a quoted one, by `read_mode`.
+
+    `clean_id`, the id without quotes, is the same for a review in both.
+    """
+    schema = layouts.schema_of(layouts.REVIEW_COLUMNS)
+    files = {
+        "raw": read_tsv(spark, raw_path, schema, quoted=False),
+        "quoted": read_tsv(spark, quoted_path, schema, quoted=True),
+    }
+    return append_tables(files, "read_mode").select(
+        "read_mode", "line_id", "id", strip_quotes("id").alias("clean_id"), "sentiment", "review"
+    )
 
 
 def _read_pretrained_vectors(spark: SparkSession, path: str) -> DataFrame:
@@ -167,6 +189,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop list of a data folder."""
-    words = load_table(spark, data_dir, "stop_words").select("word").dropna()
+    """The stop list of a data folder, or Spark's English list if the folder has none."""
+    try:
+        words = load_table(spark, data_dir, "stop_words").select("word").dropna()
+    except FileNotFoundError:
+        return StopWordsRemover.loadDefaultStopWords("english")
     return sorted(row.word for row in collect_at_most(words, MAX_STOP_WORDS, "stop words"))

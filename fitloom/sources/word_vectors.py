@@ -27,14 +27,14 @@ def parse_word_vectors(spark: SparkSession, path: str, size: int) -> DataFrame:
 
 def import_word_vectors(
     spark: SparkSession, path: str, size: int, table_dir: str, quarantine_dir: str
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Store the well-formed lines as a `(word, vector)` table and set the others aside.
 
-    Returns both as they were stored.
+    Returns each line's `word`, whether it was `accepted`, and its `vector` as it was stored.
     """
     lines = materialize(parse_word_vectors(spark, path, size))
     fits = F.col("vector").isNotNull()
-    return (
-        write_table(lines.where(fits).select("word", "vector"), table_dir),
-        write_table(lines.where(~fits).select("word", "raw_record"), quarantine_dir),
-    )
+    stored = write_table(lines.where(fits).select("word", "vector"), table_dir)
+    rejected = write_table(lines.where(~fits).select("word", "raw_record"), quarantine_dir)
+    both = stored.unionByName(rejected, allowMissingColumns=True)
+    return both.select("word", fits.alias("accepted"), "vector")

@@ -4,6 +4,7 @@ import math
 import re
 import string
 import unicodedata
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from fitloom.plans.passengers import features, survival
 from fitloom.plans.passengers import sql as passenger_sql
 from fitloom.plans.reviews import bayes, cleaning, forests, vectors
 from fitloom.plans.reviews import sql as review_sql
-from fitloom.plans.taxi import baselines, clusters, profiles, rides, tips
+from fitloom.plans.taxi import baselines, clusters, profiles, rides, scoring, tips
 from fitloom.plans.taxi import sql as taxi_sql
 from tests import brute_force
 from tests.support import assert_rows, pairwise_auc, read_csv_parts, run_sql
@@ -147,11 +148,19 @@ def test_taxi_tip_feature_set_comparison(run, query, all_rides):
 
 @pytest.mark.slow
 def test_taxi_tip_batch_scoring(run, all_rides, tmp_path):
-    result = run(tips.taxi_tip_batch_scoring, tmp_path)
+    result = run(scoring.taxi_tip_batch_scoring, tmp_path)
     assert result.line_id.tolist() == all_rides.line_id[len(all_rides) * 4 // 5 :].tolist()
     assert pairwise_auc(result.tipped, result.probability) >= 0.70
 
 
+def test_training_and_scoring_are_separate_commands(spark, sample_dir, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "fit_tip_model", partial(tips.fit_tip_model, trees=3))
+    cli.main(["taxi_tip_training", sample_dir, "--output-dir", str(tmp_path)])
+    cli.main(["taxi_tip_scoring", tiny_dir, "--output-dir", str(tmp_path)])
+    scored = pd.read_parquet(tmp_path / "predictions/rows").line_id
+    assert sorted(scored) == sorted(run_sql(tiny_dir, taxi_sql.RIDE_FEATURES)["line_id"].to_pylist())
+
+
 def test_passenger_random_folds(run, query):
     folds = run(features.passenger_random_folds)
     assert len(folds) == len(query("FROM passengers")) and set(folds.fold) == set(range(10))

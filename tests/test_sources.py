@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fitloom.plans.ingest import ingest_raw_files
 from fitloom.sources import delimited, folders, layouts, sinks, tables
 from fitloom.sources.word_vectors import import_word_vectors
 from tests.support import assert_rows, read_csv_parts, values
@@ -109,12 +110,24 @@ def test_car_and_digit_files_become_their_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="reviews.tsv"):
         tables.load_table(spark, str(tmp_path), "reviews")
 
+    assert_rows(ingest_raw_files(spark, str(tmp_path), f"{tmp_path}/tables"), [("cars", 1), ("digits", 2)])
+    assert_rows(tables.load_table(spark, f"{tmp_path}/tables", "digits"), digits.collect())
+
+
+def test_the_stop_list_comes_from_a_text_file_or_from_spark(spark, tmp_path):
+    assert "the" in tables.load_stop_words(spark, str(tmp_path))
+    write(tmp_path / "stop_words.txt", "zig", "and")
+    assert tables.load_stop_words(spark, str(tmp_path)) == ["and", "zig"]
+
 
 def test_malformed_word_vectors_are_set_aside(spark, tmp_path):
     good = {"null 1 -2.5": ("null", [1.0, -2.5]), '" 0.5 1e2': ('"', [0.5, 100.0])}
     bad = ["short 1", "long 1 2 3", "nan 1 NaN", "text 1 two", "gap 1  2", "huge 1 1e99", "bare"]
     path = write(tmp_path / "vectors.txt", *good, *bad)
-    stored, rejected = import_word_vectors(spark, path, 2, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    targets = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    verdicts = import_word_vectors(spark, path, 2, *targets).groupBy("accepted").count()
+    assert_rows(verdicts, [(True, len(good)), (False, len(bad))])
+    stored, rejected = map(spark.read.parquet, targets)
     assert_rows(stored, list(good.values()))
     assert_rows(rejected, [(line.split()[0], line) for line in bad])
 

@@ -42,6 +42,8 @@ def test_crosstab_has_zeros_for_empty_cells(outcomes):
     result = summaries.crosstab(outcomes, "kind", "outcome", {0: "no", 1: "yes"})
     assert result.columns == ["kind", "n_no", "n_yes", "share_no", "share_yes"]
     assert_rows(result, [("a", 1, 3, 0.125, 0.375), ("b", 4, 0, 0.5, 0.0)])
+    untitled = summaries.crosstab(outcomes, "kind", "outcome").select("kind", "n_0", "n_2")
+    assert_rows(untitled, [("a", 1, 0), ("b", 4, 0), ("c", 0, 1)])
 
 
 def test_mosaic_tiles_round_halves_to_even(outcomes, many_partitions):
