@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Input = TypeVar("Input")
+Result = TypeVar("Result")
+
 MAX_CONCURRENT_JOBS = 8
 
 _folder_lock = threading.Lock()
@@ -87,9 +91,9 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def run_concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]
-) -> list[R]:
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Input], Result], inputs: Iterable[Input]
+) -> list[Result]:
     """Submit independent chains of Spark jobs side by side, so one's pauses are another's turn."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
-type Columns = ColumnOrName | Sequence[ColumnOrName]
+ColumnOrName = Column | str
+Columns = ColumnOrName | Sequence[ColumnOrName]
 
 
 def quoted(name: str) -> str:

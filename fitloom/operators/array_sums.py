@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 FAN_IN = 16
 PARTIAL_SUMS = "source long, total binary"
 
@@ -21,7 +24,7 @@ def _added(partial_sums: pa.Table, size: int) -> np.ndarray:
     return sum((np.frombuffer(part.as_buffer()) for part in partial_sums["total"]), np.zeros(size))
 
 
-def sum_over_batches[Model](
+def sum_over_batches(
     df: DataFrame,
     term: Callable[[pa.RecordBatch, Model], np.ndarray],
     shape: tuple[int, ...],

@@ -79,7 +79,8 @@ def _term_factors(
                 commonest_first = [~known, F.desc(f"occurrences_{f}"), "term"]
                 terms = with_row_number(terms, commonest_first, f"rank_{v}_{f}")
                 known &= F.col(f"rank_{v}_{f}") < vectorizer.max_features
-            factors.append(F.when(known, multipliers[vectorizer.weighting]).alias(f"factor_{v}_{f}"))
+            factor = F.when(known, multipliers[vectorizer.weighting])
+            factors.append(factor.alias(f"factor_{v}_{f}"))
     return materialize(terms.select("term", *factors))
 
 
@@ -171,14 +172,14 @@ def held_out_log_odds(
     evidence = (
         _held_out_weights(bags, terms, vectorizers, held_out)
         .groupBy(F.col("document").alias(key))
-        .agg(F.array([_evidence(*setting, totals, held_out) for setting in settings]).alias("_sums"))
+        .agg(F.array([_evidence(*each, totals, held_out) for each in settings]).alias("_sums"))
     )
     prior = F.expr(_of_own_fold(_log_ratio(one, zero) for zero, one in class_sizes))
     sizes = [_of_own_fold(f"{totals[f'factor_{v}_{f}']}L" for f in held_out) for v, _ in settings]
     return (
         documents.where(F.col("fold").isin(*held_out))
         .join(evidence, key, "left")
-        .select("*", F.posexplode(F.array(*map(F.expr, sizes))).alias("param_id", "vocabulary_size"))
+        .selectExpr("*", f"posexplode(array({', '.join(sizes)})) AS (param_id, vocabulary_size)")
         .withColumn("log_odds", prior + F.coalesce(F.get("_sums", "param_id"), F.lit(0.0)))
         .drop("_sums")
     )

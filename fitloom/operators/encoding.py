@@ -69,7 +69,9 @@ def fit_categories(
     """Learn the categories of the named columns; more than `limit` in all is an error."""
     ordered = _distinct_categories(df, names).orderBy("_column", *column_list(names))
     rows = collect_at_most(ordered, limit, "categories for a dense encoding")
-    return Categories({name: [row[name] for row in rows if row[name] is not None] for name in names})
+    return Categories(
+        {name: [row[name] for row in rows if row[name] is not None] for name in names}
+    )
 
 
 def sparse_indicators(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -82,7 +84,8 @@ def sparse_indicators(df: DataFrame, names: Sequence[str]) -> DataFrame:
     found = [f"_position_{place}" for place in range(len(names))]
     for place, name in enumerate(names):
         own = categories.where(F.col("_column") == place)
-        df = attach_columns(df, own.select(column(name), own["_position"].alias(found[place])), [name])
+        positions = own.select(column(name), F.col("_position").alias(found[place]))
+        df = attach_columns(df, positions, [name])
     labels = [F.concat(F.lit(f"{name}="), column(name).cast("string")) for name in names]
     return df.withColumns(
         {

@@ -164,6 +164,5 @@ def multiclass_auc(df: DataFrame, label: str, predicted: str = "predicted") -> D
         F.try_divide(F.sum(F.col("auc") * support), F.lit(n)).alias("weighted"),
         hard_auc(F.sum(hits), F.lit(n), others - F.sum(false_alarms), others).alias("micro"),
     ).unpivot([], None, "scope", "auc")
-    return per_class.select(F.col("class").cast("string").alias("scope"), support, "auc").unionByName(
-        averages.withColumn("support", F.lit(n).cast("long"))
-    )
+    titled = per_class.select(F.col("class").cast("string").alias("scope"), support, "auc")
+    return titled.unionByName(averages.withColumn("support", F.lit(n).cast("long")))

@@ -202,7 +202,8 @@ def _visit(
     """
     visits = materialize(routed).select("_query", "_vector", F.explode("_cells").alias("_cell"))
     visitors = dict(visits.groupBy("_cell").count().collect())
-    query_blocks = _block_count([visitors.get(cell, 0) for cell in range(len(sizes))], rows_per_block)
+    query_sizes = [visitors.get(cell, 0) for cell in range(len(sizes))]
+    query_blocks = _block_count(query_sizes, rows_per_block)
     corpus_blocks = _block_count(sizes, rows_per_block)
     askers = visits.withColumn("_query_block", F.pmod(F.xxhash64("_query"), query_blocks))
     askers = askers.withColumn("_corpus_block", F.explode(F.sequence(F.lit(0), corpus_blocks - 1)))

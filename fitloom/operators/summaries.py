@@ -76,7 +76,9 @@ def estimate_distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _cell_counts(df: DataFrame, rows: str, across: str, titles: Mapping[object, str]) -> DataFrame:
     used = df.where(column(rows).isNotNull() & column(across).isin(*titles))
-    counts = [F.count_if(column(across) == key).alias(f"n_{title}") for key, title in titles.items()]
+    counts = [
+        F.count_if(column(across) == key).alias(f"n_{title}") for key, title in titles.items()
+    ]
     return used.groupBy(column(rows)).agg(*counts, F.count("*").alias("_row_total"))
 
 

@@ -44,7 +44,7 @@ def count_terms(documents: DataFrame, terms: ColumnOrName, keep: Sequence[str])
 
 
 def inverse_document_frequency(n_documents: Column | int, containing: Column) -> Column:
-    """The smoothed ln((1 + N) / (1 + df)) + 1, which is positive even for a term in all documents."""
+    """The smoothed ln((1 + N) / (1 + df)) + 1, which is 1 for a term found in every document."""
     return F.log((1 + n_documents) / (1 + containing)) + 1
 
 
@@ -114,4 +114,5 @@ def with_sparse_features(
     # No SQL function builds a sparse vector, but the JSON reader does, and stays in the JVM.
     holder = T.StructType([T.StructField("vector", VectorUDT())])
     vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), holder).vector
-    return documents.join(entries, list(keys), "left").withColumn("features", vector).drop("_entries")
+    joined = documents.join(entries, list(keys), "left")
+    return joined.withColumn("features", vector).drop("_entries")

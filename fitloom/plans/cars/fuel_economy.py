@@ -24,7 +24,8 @@ def car_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete car as a vector: its measurements, then one indicator per origin."""
     cars = _complete_cars(spark, data_dir)
     encoded = cars.withColumn("origin", fit_categories(cars, ["origin"]).flags("origin"))
-    return assemble_features(encoded, [*MEASUREMENTS, "origin"]).select("line_id", "mpg", "features")
+    assembled = assemble_features(encoded, [*MEASUREMENTS, "origin"])
+    return assembled.select("line_id", "mpg", "features")
 
 
 def car_mpg_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def _holdout_predictions(spark: SparkSession, data_dir: str, n_pixels: int) -> D
     return classifier.predict(spread(test)).select("line_id", "label", "predicted")
 
 
-def digit_nearest_neighbours(spark: SparkSession, data_dir: str, n_pixels: int = PIXELS) -> DataFrame:
+def digit_nearest_neighbours(
+    spark: SparkSession, data_dir: str, n_pixels: int = PIXELS
+) -> DataFrame:
     """The exact five nearest stored images, labelled or not, for each image to score."""
     queries = spread(_valid_images(spark, data_dir, "digits_to_score", n_pixels))
     stored = _valid_images(spark, data_dir, "digits", n_pixels)

@@ -7,7 +7,8 @@ _VALID = "len(pixels) = 196 AND list_count(pixels) = 196"
 
 def _neighbours(queries: str, stored: str, k: int) -> str:
     return f"""
-    SELECT line_id, generate_subscripts(nearest, 1)::INT AS place, unnest(nearest, recursive := true)
+    SELECT line_id, generate_subscripts(nearest, 1)::INT AS place,
+           unnest(nearest, recursive := true)
     FROM (SELECT line_id,
                  (SELECT list_sort(list({{
                              distance: list_distance(q.pixels::DOUBLE[], s.pixels::DOUBLE[]),
@@ -30,7 +31,8 @@ votes AS (
     SELECT line_id, label AS predicted FROM ({_neighbours("test", "train", 10)})
     GROUP BY line_id, label
     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY count(*) DESC, label) = 1)
-SELECT line_id, label, predicted, avg((label IS NOT DISTINCT FROM predicted)::INT) OVER () AS accuracy
+SELECT line_id, label, predicted,
+       avg((label IS NOT DISTINCT FROM predicted)::INT) OVER () AS accuracy
 FROM test LEFT JOIN votes USING (line_id)"""
 
 DIGIT_MULTICLASS_AUC = f"""
@@ -40,7 +42,8 @@ pairs AS (
     FROM (SELECT *, unnest((SELECT list(DISTINCT label) FROM scored)) AS class FROM scored)),
 areas AS (
     SELECT class, count(*) FILTER (is_it) AS support,
-           (avg(called_it::INT) FILTER (is_it) + 1 - avg(called_it::INT) FILTER (NOT is_it)) / 2 AS auc
+           (avg(called_it::INT) FILTER (is_it) + 1 - avg(called_it::INT) FILTER (NOT is_it)) / 2
+               AS auc
     FROM pairs GROUP BY ROLLUP (class))
 SELECT coalesce(class::VARCHAR, 'micro') AS scope, support, auc FROM areas
 UNION ALL SELECT 'macro', sum(support)::BIGINT, avg(auc) FROM areas WHERE class IS NOT NULL
@@ -49,4 +52,5 @@ UNION ALL SELECT 'weighted', sum(support)::BIGINT, sum(auc * support) / sum(supp
 
 DIGIT_LABEL_INDICATORS = """
 SELECT line_id, class_label, (label IS NOT DISTINCT FROM class_label)::INT AS indicator
-FROM (SELECT *, unnest((SELECT list_distinct(list(label)) FROM digits)) AS class_label FROM digits)"""
+FROM (SELECT *, unnest((SELECT list_distinct(list(label)) FROM digits)) AS class_label
+      FROM digits)"""

@@ -17,7 +17,8 @@ def ingest_raw_files(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
 
     def ingest(table: str) -> tuple[str, int]:
         _, read = RAW_FORMS[table]
-        return table, write_table(read(spark, paths[table]), f"{output_dir}/{table}.parquet").count()
+        stored = write_table(read(spark, paths[table]), f"{output_dir}/{table}.parquet")
+        return table, stored.count()
 
     present = [table for table, path in paths.items() if exists(spark, path)]
     return small_table(spark, run_concurrently(spark, ingest, present), "name string, n_rows long")

@@ -34,5 +34,6 @@ def passenger_survival_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_class_residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How surprising each outcome is in each class, under a straight line of survival on class."""
-    passengers = studentized_residuals(load_labelled_passengers(spark, data_dir), "pclass", "survived")
+    labelled = load_labelled_passengers(spark, data_dir)
+    passengers = studentized_residuals(labelled, "pclass", "survived")
     return passengers.groupBy("pclass", "survived", "residual").agg(F.count("*").alias("n"))

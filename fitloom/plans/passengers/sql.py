@@ -11,7 +11,8 @@ def _flags(name: str, fitted_on: str) -> str:
 
 def _crosstab(name: str) -> str:
     return f"""
-SELECT {name}, count(*) FILTER (survived = 0) AS n_died, count(*) FILTER (survived = 1) AS n_survived,
+SELECT {name}, count(*) FILTER (survived = 0) AS n_died,
+       count(*) FILTER (survived = 1) AS n_survived,
        n_died / sum(count(*)) OVER () AS share_died,
        n_survived / sum(count(*)) OVER () AS share_survived
 FROM passengers WHERE survived IN (0, 1) AND {name} IS NOT NULL GROUP BY {name}"""

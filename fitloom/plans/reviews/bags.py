@@ -32,7 +32,9 @@ def review_vocabulary(
 def _counts_and_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
     """Term counts of the training reviews and of those to score, and the former's vocabulary."""
     tables = {"train": "reviews", "score": "reviews_to_score"}
-    reviews = append_tables({tag: load_table(spark, data_dir, name) for tag, name in tables.items()})
+    reviews = append_tables(
+        {tag: load_table(spark, data_dir, name) for tag, name in tables.items()}
+    )
     counts = materialize(count_terms(spread(reviews), extract_terms("review"), REVIEW_KEY))
     return counts, fit_vocabulary(counts.where(F.col("source") == "train"))
 

@@ -9,6 +9,7 @@ from fitloom.execution import materialize, spread
 from fitloom.functions.text import extract_terms
 from fitloom.operators.bayes import NaiveBayes, fit_naive_bayes, ranking_score
 from fitloom.operators.bayes_search import bayes_grid_search, held_out_log_odds
+from fitloom.operators.joins import attach_columns
 from fitloom.operators.metrics import roc_auc, with_overall
 from fitloom.operators.splits import stratified_folds, train_and_test
 from fitloom.operators.terms import count_terms, fit_vocabulary
@@ -94,7 +95,8 @@ def review_bayes_vocabulary_search(
 
 
 def _folded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    reviews = stratified_folds(load_labelled_reviews(spark, data_dir), "sentiment", "line_id", FOLDS)
+    labelled = load_labelled_reviews(spark, data_dir)
+    reviews = stratified_folds(labelled, "sentiment", "line_id", FOLDS)
     return _documents_and_counts(spread(reviews), "fold")
 
 
@@ -124,4 +126,5 @@ def review_bayes_model(
     model_dir = f"{output_folder(spark, output_dir)}/model"
     train_sentiment_model(load_labelled_reviews(spark, data_dir), model_dir)
     model = NaiveBayes.load(spark, model_dir)
-    return model.likelihoods.withColumnRenamed("weight", "occurrences").join(model.priors, "sentiment")
+    likelihoods = model.likelihoods.withColumnRenamed("weight", "occurrences")
+    return attach_columns(likelihoods, model.priors, ["sentiment"])

@@ -23,7 +23,8 @@ def review_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_accent_stripping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review without accents, so that accented and plain spellings become one term."""
-    return load_reviews(spark, data_dir).select("line_id", strip_accents("review").alias("stripped"))
+    stripped = strip_accents("review").alias("stripped")
+    return load_reviews(spark, data_dir).select("line_id", stripped)
 
 
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

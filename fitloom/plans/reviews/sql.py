@@ -19,7 +19,8 @@ _MARKUP = (
 
 def _clean_words(text: str) -> str:
     return f"""list_filter(
-           list_transform(regexp_extract_all(coalesce({text}, ''), '[A-Za-z0-9]+'), lambda w: lower(w)),
+           list_transform(
+               regexp_extract_all(coalesce({text}, ''), '[A-Za-z0-9]+'), lambda w: lower(w)),
            lambda w: NOT list_contains(stop_list, w))"""
 
 
@@ -43,7 +44,8 @@ cut AS (
 decoded AS (
     SELECT line_id, string_agg(
                CASE WHEN regexp_full_match(piece, '&#[0-9]+;') THEN chr(piece[3:-2]::INT)
-                    WHEN regexp_full_match(piece, '(?i)&#x[0-9a-f]+;') THEN chr(('0x' || piece[4:-2])::INT)
+                    WHEN regexp_full_match(piece, '(?i)&#x[0-9a-f]+;')
+                        THEN chr(('0x' || piece[4:-2])::INT)
                     ELSE coalesce(letters, piece) END, '' ORDER BY place) AS text
     FROM (SELECT line_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM cut)
     LEFT JOIN named USING (piece) GROUP BY line_id)
@@ -67,7 +69,8 @@ GROUP BY line_id, sentence_no"""
 
 REVIEW_CLEAN_TOKENS = f"""
 SELECT line_id, tokens, coalesce(array_to_string(tokens, ' '), '') AS joined
-FROM (SELECT line_id, {_clean_words("plain_text")} AS tokens FROM {_with_stop_list(REVIEW_PLAIN_TEXT)})"""
+FROM (SELECT line_id, {_clean_words("plain_text")} AS tokens
+      FROM {_with_stop_list(REVIEW_PLAIN_TEXT)})"""
 
 REVIEW_SENTENCE_TOKENS = f"""
 SELECT line_id, coalesce(sentences, []) AS sentences
@@ -140,7 +143,8 @@ def _bayes_scores(fold: str, folds: int, param_ids: str = "range(18)") -> str:
     return f"""
 WITH settings AS (
     SELECT id::INT AS param_id, (1 + id // 6)::INT AS min_df,
-           [0.01, 0.1, 1.0][1 + id // 2 % 3]::DOUBLE AS alpha, ['count', 'tfidf'][1 + id % 2] AS weighting
+           [0.01, 0.1, 1.0][1 + id // 2 % 3]::DOUBLE AS alpha,
+           ['count', 'tfidf'][1 + id % 2] AS weighting
     FROM (SELECT unnest({param_ids}) AS id)),
 labelled AS (SELECT *, ({fold})::INT AS fold FROM reviews WHERE sentiment IN (0, 1)),
 counts AS (
@@ -160,7 +164,8 @@ vocabulary AS (
     GROUP BY param_id, fit, term, size, min_df HAVING count(*) >= min_df),
 weights AS (
     SELECT *, if(weighting = 'count', n,
-                 n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY param_id, fit, line_id))) AS weight
+                 n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY param_id, fit, line_id))
+              ) AS weight
     FROM members JOIN counts USING (line_id) JOIN vocabulary USING (param_id, fit, term)),
 smoothed AS (
     SELECT param_id, fit, term, sum(weight * sentiment) + alpha AS liked,

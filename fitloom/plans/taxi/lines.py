@@ -81,4 +81,5 @@ def trips_without_outlier_fares(spark: SparkSession, data_dir: str) -> DataFrame
     """All trips but those whose fare total lies over two standard deviations from the mean."""
     _, outliers = split_outliers(load_table(spark, data_dir, "taxi_fares"), "total_amount")
     trips = load_table(spark, data_dir, "taxi_trips")
-    return exclude_rows(trips.select("line_id", "medallion", "trip_time_in_secs"), outliers, "line_id")
+    kept = exclude_rows(trips, outliers, "line_id")
+    return kept.select("line_id", "medallion", "trip_time_in_secs")

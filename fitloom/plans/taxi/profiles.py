@@ -15,7 +15,13 @@ from fitloom.plans.taxi.rides import CASH, SIDES, coordinates, load_rides
 from fitloom.sources.layouts import MONEY_COLUMNS
 from fitloom.sources.tables import load_table
 
-CATEGORICAL_TRIP_COLUMNS = ("medallion", "hack_license", "vendor_id", "rate_code", "store_and_fwd_flag")
+CATEGORICAL_TRIP_COLUMNS = (
+    "medallion",
+    "hack_license",
+    "vendor_id",
+    "rate_code",
+    "store_and_fwd_flag",
+)
 
 # The limits of the charts: the city in degrees, trip time in seconds, and amounts of money.
 LATITUDES = (40.6, 40.9)

@@ -28,7 +28,14 @@ LANDMARK = (40.75802514864764, -73.98558948905116)
 CATEGORY_COLUMNS = ("payment_type", "vendor_id", "rate_code")
 POSITIONS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 TRIP_MEASURES = ("passenger_count", *POSITIONS, "trip_distance", "trip_time_in_secs")
-FEATURES = ("passenger_count", *POSITIONS, "fare_amount", "speed", "pickup_metres", "dropoff_metres")
+FEATURES = (
+    "passenger_count",
+    *POSITIONS,
+    "fare_amount",
+    "speed",
+    "pickup_metres",
+    "dropoff_metres",
+)
 
 
 def coordinates(side: str) -> tuple[str, str]:

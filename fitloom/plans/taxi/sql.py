@@ -11,9 +11,16 @@ def _metres(side: str) -> str:
           * sin(radians({longitude} + 73.98558948905116) / 2) ** 2)))"""
 
 
+def numbered_lines(table: str) -> str:
+    """A subquery that adds each line's `line_no` within its file."""
+    return f"""(
+    SELECT *, row_number() OVER (PARTITION BY file_no ORDER BY line_id) AS line_no FROM {table})"""
+
+
 def wall_clock(text: str) -> str:
     """The text as a timestamp if it is a real time in the standard form, otherwise null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
         AND {text} >= '0001' THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"""
 
 
@@ -111,9 +118,9 @@ WHERE file_no = (SELECT min(file_no) FROM lines) AND line_no <= 1000000
 UNION ALL
 SELECT 'preview', * FROM lines WHERE line_no <= 50"""
 
-TRIP_FARE_ALIGNMENT_AUDIT = """
-WITH t AS (SELECT *, row_number() OVER (PARTITION BY file_no ORDER BY line_id) AS line_no FROM taxi_trips),
-f AS (SELECT *, row_number() OVER (PARTITION BY file_no ORDER BY line_id) AS line_no FROM taxi_fares),
+TRIP_FARE_ALIGNMENT_AUDIT = f"""
+WITH t AS {numbered_lines("taxi_trips")},
+f AS {numbered_lines("taxi_fares")},
 pairs AS (
     SELECT file_no, line_no, t.line_id AS trip, f.line_id AS fare,
            t.line_id IS NOT NULL AND f.line_id IS NOT NULL AS paired,
@@ -165,7 +172,8 @@ FARE_COLUMN_SUMMARY = f"""
 SELECT column_name, count(*) AS n_rows, count({finite("amount")}) AS n_present,
        avg({finite("amount")}) AS mean, max({finite("amount")}) AS maximum
 FROM taxi_fares UNPIVOT INCLUDE NULLS (
-    amount FOR column_name IN (fare_amount, surcharge, mta_tax, tip_amount, tolls_amount, total_amount))
+    amount FOR column_name IN (
+        fare_amount, surcharge, mta_tax, tip_amount, tolls_amount, total_amount))
 GROUP BY column_name"""
 
 TRIP_TIME_AMOUNT_DENSITY = """

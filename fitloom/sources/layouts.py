@@ -26,7 +26,14 @@ TRIP_COLUMNS = {
 
 # A fare line first repeats these columns of its trip, and then says what was paid.
 JOURNEY_COLUMNS = ("medallion", "hack_license", "vendor_id", "pickup_datetime")
-MONEY_COLUMNS = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount", "total_amount")
+MONEY_COLUMNS = (
+    "fare_amount",
+    "surcharge",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "total_amount",
+)
 PAYMENT_COLUMNS = ("payment_type", *MONEY_COLUMNS)
 FARE_COLUMNS = {
     name: "double" if name in MONEY_COLUMNS else "string"

@@ -42,7 +42,7 @@ MAX_STOP_WORDS = 20_000
 def _ordered_lines(
     spark: SparkSession, path: str, suffix: str, read: Callable[[list[str], list[str]], DataFrame]
 ) -> DataFrame:
-    """What `read(paths, header)` gives, with a `line_id` from each line's position if it has none."""
+    """The rows of `read(paths, header)`; unless they have a `line_id`, their position gives one."""
     files = numbered_files(spark, path, suffix)
     paths = list(files.values())
     scan = read(paths, read_header(spark, paths[0], "\t" if suffix == ".tsv" else ","))
@@ -110,13 +110,15 @@ def read_cars(spark: SparkSession, path: str) -> DataFrame:
         return read_csv(spark, paths, layouts.schema_of({}, header))
 
     typed = [
-        F.nullif(name, F.lit("?")).cast(kind).alias(name) for name, kind in layouts.CAR_COLUMNS.items()
+        F.nullif(name, F.lit("?")).cast(kind).alias(name)
+        for name, kind in layouts.CAR_COLUMNS.items()
     ]
-    return _ordered_lines(spark, path, ".csv", as_text).select(F.col("line_id").cast("long"), *typed)
+    lines = _ordered_lines(spark, path, ".csv", as_text)
+    return lines.select(F.col("line_id").cast("long"), *typed)
 
 
 def read_digits(spark: SparkSession, path: str) -> DataFrame:
-    """An image CSV file: every column but `label` is a pixel, and they become the array `pixels`."""
+    """An image CSV file, in which all columns but `label` make up the array `pixels`."""
 
     def as_numbers(paths: list[str], header: list[str]) -> DataFrame:
         column_types = dict.fromkeys(header, "int") | layouts.LINE_COLUMNS

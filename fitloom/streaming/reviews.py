@@ -38,7 +38,9 @@ def read_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/predictions", PREDICTION_SCHEMA)
 
 
-def start_term_counts(reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_term_counts(
+    reviews: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the counts behind naive Bayes and TF-IDF current, without reading old reviews again."""
     terms = F.array_append(extract_terms("review"), EVERY_REVIEW)
     totals = (

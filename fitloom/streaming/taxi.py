@@ -37,7 +37,8 @@ def start_ride_features(
         # Batches take turns between two waiting lists, so a repeated batch finds its input intact.
         before, after = (f"{folder}/waiting_{turn % 2}" for turn in (batch_no - 1, batch_no))
         if batch_no > 0:
-            arrived = arrived.union(arrived.sparkSession.read.schema(arrived.schema).parquet(before))
+            waiting = arrived.sparkSession.read.schema(arrived.schema).parquet(before)
+            arrived = arrived.union(waiting)
         either = [F.any_value(half, ignoreNulls=True).alias(half) for half in ("trip", "fare")]
         lines = materialize(arrived.groupBy("line_id").agg(*either))
         paired = F.col("trip").isNotNull() & F.col("fare").isNotNull()
@@ -53,13 +54,16 @@ def read_ride_features(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/features", FEATURE_SCHEMA)
 
 
-def start_pickup_density(trips: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_pickup_density(
+    trips: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep pickups counted per day on a 10 by 10 map of the city.
 
     There is no watermark, so a late trip counts under its own date. The state stays small all
     the same, at no more than a hundred counts per day.
     """
-    cells = {"pickup_date": parse_timestamp("pickup_datetime").cast("date"), **map_cells("pickup", 10)}
+    pickup_date = parse_timestamp("pickup_datetime").cast("date")
+    cells = {"pickup_date": pickup_date, **map_cells("pickup", cells=10)}
     month = F.year("pickup_date") * 100 + F.month("pickup_date")
 
     def store(changed: DataFrame, _: int) -> None:

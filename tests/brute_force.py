@@ -26,7 +26,9 @@ def nearest(queries: np.ndarray, corpus: np.ndarray, k: int) -> list[tuple]:
     for row, query in enumerate(queries):
         distances = np.sqrt(((corpus - query) ** 2).sum(axis=1))
         best = np.argsort(distances, kind="stable")[:k].tolist()
-        found += [(row, place, other, float(distances[other])) for place, other in enumerate(best, 1)]
+        found += [
+            (row, place, other, float(distances[other])) for place, other in enumerate(best, 1)
+        ]
     return found
 
 

@@ -1,6 +1,5 @@
 """One Spark session for all tests, and the folders of the sample tables."""
 
-import contextlib
 import os
 
 import pytest
@@ -19,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
     }
     # Started elsewhere, Python workers cannot import the package, just as on a cluster.
-    with contextlib.chdir(scratch):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(scratch)
         session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a data folder."""
     with duckdb.connect() as database:
-        for table in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(
-                table.stem
-            )
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -37,7 +36,9 @@ def _close(actual, expected) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")]
+    exact = [
+        repr(value) for value in row if isinstance(value, (str, int)) or hasattr(value, "year")
+    ]
     return exact, [round(value, 6) for value in row if isinstance(value, float)], repr(row)
 
 
@@ -49,7 +50,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """Both hold the same rows, in any order."""
     rows = _tuples(actual) if isinstance(actual, pa.Table) else list(map(tuple, actual.collect()))
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
-    for row, wanted in zip(sorted(rows, key=_sort_key), sorted(map(tuple, expected), key=_sort_key)):
+    for row, wanted in zip(
+        sorted(rows, key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    ):
         assert _close(row, wanted), f"{row} instead of {wanted}"
 
 

@@ -34,6 +34,7 @@ def test_only_inputs_with_few_splits_are_spread(spark):
 
 
 def test_concurrent_jobs_keep_their_order_and_pass_errors_on(spark):
-    assert execution.run_concurrently(spark, lambda n: spark.range(n).count(), [5, 0, 2]) == [5, 0, 2]
+    counts = execution.run_concurrently(spark, lambda n: spark.range(n).count(), [5, 0, 2])
+    assert counts == [5, 0, 2]
     with pytest.raises(ZeroDivisionError):
         execution.run_concurrently(spark, lambda n: 1 / n, [1, 0])

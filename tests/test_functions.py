@@ -35,11 +35,13 @@ def test_whole_below_floors_any_double(spark):
 def test_recode_matches_exactly(spark):
     recoded = numeric.recode("x", {"male": 1}, default=0)
     assert apply(spark, recoded, ["male", "Male", "", None], "string") == [1, 0, 0, 0]
-    assert apply(spark, numeric.recode("x", {0: "No", 1: "Yes"}), [1, 0, 2], "int") == ["Yes", "No", None]
+    recoded = numeric.recode("x", {0: "No", 1: "Yes"})
+    assert apply(spark, recoded, [1, 0, 2], "int") == ["Yes", "No", None]
 
 
 def test_speed_marks_times_under_a_second(spark):
-    assert apply(spark, numeric.speed(F.lit(2.0), "x"), [100, 0, -5, None], "long") == [0.02, -2, -2, None]
+    speeds = apply(spark, numeric.speed(F.lit(2.0), "x"), [100, 0, -5, None], "long")
+    assert speeds == [0.02, -2, -2, None]
 
 
 def test_complete_vectors_have_the_right_length_and_no_gaps(spark):
@@ -50,7 +52,9 @@ def test_complete_vectors_have_the_right_length_and_no_gaps(spark):
 
 def test_haversine_along_the_equator(spark):
     origin = geo_point(F.lit(0.0), F.lit(0.0))
-    metres = apply(spark, haversine(origin, geo_point(F.lit(0.0), "x")), [1.0, 180.0, 361.0, NAN, None])
+    metres = apply(
+        spark, haversine(origin, geo_point(F.lit(0.0), "x")), [1.0, 180.0, 361.0, NAN, None]
+    )
     assert metres[:3] == pytest.approx([111195.080, 20015114.442, 111195.080], abs=1e-3)
     assert metres[3:] == [None, None]
     kilometres = haversine(origin, geo_point("x", F.lit(0.0)), unit="km")
@@ -83,12 +87,15 @@ def test_lenient_timestamps_take_other_iso_forms(spark):
 def test_calendar_parts_use_iso_weeks(spark):
     parts = datetime_parts(parse_timestamp("x"), "start")
     assert list(parts) == ["start_month", "start_day", "start_week", "start_hour"]
-    assert apply(spark, F.array(*parts.values()), ["2021-01-01 23:59:59"], "string") == [[1, 1, 53, 23]]
+    (new_year,) = apply(spark, F.array(*parts.values()), ["2021-01-01 23:59:59"], "string")
+    assert new_year == [1, 1, 53, 23]
 
 
 def test_custom_functions_return_scalars_or_lists(spark):
-    assert apply(spark, map_values("x", lambda n: n + 1, "long"), [2**60, None], "long") == [2**60 + 1, None]
-    assert apply(spark, map_values("x", str.split, "array<string>"), ["a b", ""], "string") == [["a", "b"], []]
+    following = map_values("x", lambda n: n + 1, "long")
+    assert apply(spark, following, [2**60, None], "long") == [2**60 + 1, None]
+    words = map_values("x", str.split, "array<string>")
+    assert apply(spark, words, ["a b", ""], "string") == [["a", "b"], []]
     sees_nulls = map_values("x", repr, "string", skip_nulls=False)
     assert apply(spark, sees_nulls, [None, NAN]) == ["None", "nan"]
 

@@ -54,4 +54,6 @@ def spoilt_dir(sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, spoilt_dir, name):
-    assert_same_table(JOBS[name](spark, spoilt_dir).toArrow(), run_sql(spoilt_dir, STATEMENTS[name]))
+    assert_same_table(
+        JOBS[name](spark, spoilt_dir).toArrow(), run_sql(spoilt_dir, STATEMENTS[name])
+    )

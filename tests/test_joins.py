@@ -10,8 +10,12 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def test_natural_join_matches_nulls_and_multiplies_repeats(spark):
-    left = spark.createDataFrame([("a", None, 1), ("a", None, 2), ("a", "", 3)], "k string, j string, x int")
-    right = spark.createDataFrame([(None, "a", 7), (None, "a", 8), (None, "A", 9)], "j string, k string, y int")
+    left = spark.createDataFrame(
+        [("a", None, 1), ("a", None, 2), ("a", "", 3)], "k string, j string, x int"
+    )
+    right = spark.createDataFrame(
+        [(None, "a", 7), (None, "a", 8), (None, "A", 9)], "j string, k string, y int"
+    )
     assert_rows(joins.natural_join(left, right).select("x", "y"), [(1, 7), (1, 8), (2, 7), (2, 8)])
     with pytest.raises(ValueError, match="shared column"):
         joins.natural_join(left.select("x"), right.select("y"))
@@ -23,14 +27,18 @@ def test_salting_changes_no_row(spark, how):
     right_keys = ["both"] * 50 + ["right"] * 70 + [None, "cold", "unused"]
     left = table(spark, left_keys, "string")
     right = table(spark, right_keys, "string").withColumnRenamed("id", "partner")
-    expected = [(i, a, j) for i, a in enumerate(left_keys) for j, b in enumerate(right_keys) if a == b]
+    expected = [
+        (i, a, j) for i, a in enumerate(left_keys) for j, b in enumerate(right_keys) if a == b
+    ]
     if how == "left":
         expected.append((len(left_keys) - 1, "alone", None))
     assert_rows(joins.balanced_join(left, right, ["x"], how, rows_per_task=20), expected)
 
 
 def test_salting_keys_of_different_widths(spark):
-    joined = joins.balanced_join(table(spark, [7] * 50, "int"), spark.range(9).toDF("x"), ["x"], rows_per_task=5)
+    joined = joins.balanced_join(
+        table(spark, [7] * 50, "int"), spark.range(9).toDF("x"), ["x"], rows_per_task=5
+    )
     assert joined.count() == 50
 
 

@@ -27,23 +27,32 @@ TRAIN, TEST = slice(0, 320), slice(320, None)
 
 @pytest.fixture(scope="module")
 def rings(spark):
-    rows = [(i, i % 3, int(label), point) for i, (label, point) in enumerate(zip(LABELS, POINTS.tolist()))]
+    rows = [
+        (i, i % 3, int(label), point)
+        for i, (label, point) in enumerate(zip(LABELS, POINTS.tolist()))
+    ]
     df = spark.createDataFrame(rows, "id long, fold int, y int, features array<double>")
     return materialize(ordered_split(df, "id").coalesce(2))
 
 
 def test_linear_regression_equals_least_squares_on_collinear_columns(spark):
     random = np.random.default_rng(1)
-    rows = pd.DataFrame({"id": range(200), "a": random.normal(3000, 900, 200), "b": random.normal(size=200)})
+    rows = pd.DataFrame(
+        {"id": range(200), "a": random.normal(3000, 900, 200), "b": random.normal(size=200)}
+    )
     rows = rows.assign(twice=2 * rows.a, constant=0.1, kind=random.integers(0, 4, 200))
     rows["y"] = 0.01 * rows.a - rows.b + rows.kind**2 + random.normal(size=200)
     design = np.column_stack([rows.a, rows.b, np.eye(4)[rows.kind]])
     df = spark.createDataFrame(rows)
     model = fit_linear_regression(df, ["a", "b", "twice", "constant"], "y", category="kind")
-    assert values(model.predict(df), "predicted") == pytest.approx(design @ np.linalg.lstsq(design, rows.y)[0])
+    assert values(model.predict(df), "predicted") == pytest.approx(
+        design @ np.linalg.lstsq(design, rows.y)[0]
+    )
     assert set(values(model.predict(df.withColumn("kind", F.lit(9))), "predicted")) == {None}
     line = fit_linear_regression(df, ["b"], "y").predict(df)
-    assert values(line, "predicted") == pytest.approx(np.polyval(np.polyfit(rows.b, rows.y, 1), rows.b))
+    assert values(line, "predicted") == pytest.approx(
+        np.polyval(np.polyfit(rows.b, rows.y, 1), rows.b)
+    )
 
 
 def residuals(spark, xs, ys):
@@ -80,7 +89,8 @@ def test_trees_find_the_signal_whatever_the_storage_and_survive_saving(spark, ri
     chances = values(model.predict(test), "probability")
     assert pairwise_auc(LABELS[TEST], chances) > 0.93
     ranking = model.feature_importances(spark, ["first", "second", "noise"]).collect()
-    assert ranking[-1].feature == "noise" and sum(row.importance for row in ranking) == pytest.approx(1)
+    assert ranking[-1].feature == "noise"
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
 
     fit(train.repartition(5), "y", "id", trees=12).save(spark, str(tmp_path))
     (tmp_path / "version_2").mkdir()
@@ -97,7 +107,11 @@ def test_training_on_one_class_or_on_nothing(rings):
 
 def test_arrays_are_summed_in_a_tree(rings):
     total = sum_over_batches(
-        materialize(rings.repartition(7)), lambda batch, _: as_matrix(batch["features"]).sum(0), (3,), fan_in=2
+        materialize(rings.repartition(7)),
+        lambda batch,
+        _: as_matrix(batch["features"]).sum(0),
+        (3,),
+        fan_in=2,
     )
     assert total == pytest.approx(POINTS.sum(axis=0))
 
@@ -111,13 +125,17 @@ def test_svm_agrees_with_the_exact_dual_solution(rings):
 
 
 def test_svm_grid_search_agrees_with_separate_exact_fits(rings):
-    results = svm.svm_grid_search(rings, "y", 3, gammas=[0.1, 1.0], costs=[0.01, 1.0, 5.0]).toPandas()
+    results = svm.svm_grid_search(
+        rings, "y", 3, gammas=[0.1, 1.0], costs=[0.01, 1.0, 5.0]
+    ).toPandas()
     assert list(zip(results.gamma, results.cost))[:3] == [(0.1, 0.01), (1.0, 0.01), (0.1, 1.0)]
     for row in results.itertuples():
         says_yes = np.zeros(400, dtype=bool)
         for fold in range(3):
             held = np.arange(400) % 3 == fold
-            margins = brute_force.svm_margins(POINTS[~held], LABELS[~held], POINTS[held], row.gamma, row.cost)
+            margins = brute_force.svm_margins(
+                POINTS[~held], LABELS[~held], POINTS[held], row.gamma, row.cost
+            )
             says_yes[held] = margins > 0
         assert (row.positives, row.negatives) == (LABELS.sum(), 400 - LABELS.sum())
         assert row.auc == pytest.approx(pairwise_auc(LABELS, says_yes * 1), abs=0.02)
@@ -125,34 +143,44 @@ def test_svm_grid_search_agrees_with_separate_exact_fits(rings):
 
 
 def test_grids_vary_their_last_axis_fastest():
-    assert tuning.param_grid(a=[1, 2], b="xy")[:3] == [{"a": 1, "b": "x"}, {"a": 1, "b": "y"}, {"a": 2, "b": "x"}]
+    grid = tuning.param_grid(a=[1, 2], b="xy")
+    assert grid[:3] == [{"a": 1, "b": "x"}, {"a": 1, "b": "y"}, {"a": 2, "b": "x"}]
     assert tuning.evenly_spaced(0.01, 10, 11) == pytest.approx(np.linspace(0.01, 10, 11))
 
 
 def test_the_first_of_the_highest_is_best(spark):
-    results = spark.createDataFrame([(0, None), (2, 0.9), (1, 0.9), (3, 0.2)], "param_id int, auc double")
+    results = spark.createDataFrame(
+        [(0, None), (2, 0.9), (1, 0.9), (3, 0.2)], "param_id int, auc double"
+    )
     assert values(tuning.mark_best(results), "best", "param_id") == [False, True, False, False]
     assert values(tuning.mark_best(results.where("auc is null")), "best", "param_id") == [False]
 
 
 def nearest_label(held: np.ndarray) -> np.ndarray:
-    return LABELS[~held][[match[2] for match in brute_force.nearest(POINTS[held], POINTS[~held], 1)]]
+    return LABELS[~held][
+        [match[2] for match in brute_force.nearest(POINTS[held], POINTS[~held], 1)]
+    ]
 
 
 def test_cross_validation_never_shows_a_row_to_its_own_model(rings):
     learner = partial(NeighbourClassifier, label="y", key="id")
     folds = [np.arange(400) % 3 == fold for fold in range(3)]
     per_fold = tuning.cross_validate(rings, partial(learner, k=1), 3, "y", "predicted")
-    expected = [(fold, pairwise_auc(LABELS[held], nearest_label(held))) for fold, held in enumerate(folds)]
+    expected = [
+        (fold, pairwise_auc(LABELS[held], nearest_label(held))) for fold, held in enumerate(folds)
+    ]
     assert_rows(per_fold.select("fold", "auc"), expected)
 
     pooled = tuning.grid_search_cv(rings, learner, tuning.param_grid(k=[1]), 3, "y").first()
-    labels, predicted = (np.concatenate([part(held) for held in folds]) for part in (LABELS.__getitem__, nearest_label))
+    labels = np.concatenate([LABELS[held] for held in folds])
+    predicted = np.concatenate([nearest_label(held) for held in folds])
     assert pooled.auc == pytest.approx(pairwise_auc(labels, predicted))
 
 
 def test_holdout_search_prefers_the_better_setting(rings):
     learner = partial(NeighbourClassifier, label="y", key="id")
-    results = tuning.grid_search_holdout(rings, learner, tuning.param_grid(k=[320, 1]), "y", "predicted")
+    results = tuning.grid_search_holdout(
+        rings, learner, tuning.param_grid(k=[320, 1]), "y", "predicted"
+    )
     one_neighbour = pairwise_auc(LABELS[TEST], nearest_label(np.arange(400) >= 320))
     assert_rows(results.select("k", "auc", "best"), [(320, 0.5, False), (1, one_neighbour, True)])

@@ -18,7 +18,9 @@ BOTH_WAYS = pytest.mark.parametrize(
 
 
 def vectors(spark, matrix: np.ndarray):
-    return spark.createDataFrame(list(enumerate(matrix.tolist())), "id long, features array<double>")
+    return spark.createDataFrame(
+        list(enumerate(matrix.tolist())), "id long, features array<double>"
+    )
 
 
 def clustered(seed: int, n: int) -> np.ndarray:
@@ -52,17 +54,27 @@ def test_fewer_rows_than_neighbours(spark, options, n_queries, n_stored):
 
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, shape):
-    rows = clustered(7, 3200) if shape == "clustered" else np.random.default_rng(8).random((3200, 40))
+    rows = clustered(7, 3200) if shape == "clustered" else np.random.default_rng(8).random(
+        (3200, 40)
+    )
     corpus, queries = rows[200:], rows[:200]
-    found = approximate_neighbours(vectors(spark, queries), vectors(spark, corpus), 5, "id").toPandas()
+    found = approximate_neighbours(
+        vectors(spark, queries), vectors(spark, corpus), 5, "id"
+    ).toPandas()
     true_pairs = {(query, other) for query, _, other, _ in brute_force.nearest(queries, corpus, 5)}
     pairs = set(zip(found.id, found.neighbour_id))
     assert len(pairs) == len(found) == 1000 and len(pairs & true_pairs) >= 950
-    assert np.allclose(found.distance, np.linalg.norm(queries[found.id] - corpus[found.neighbour_id], axis=1))
+    assert np.allclose(
+        found.distance, np.linalg.norm(queries[found.id] - corpus[found.neighbour_id], axis=1)
+    )
 
 
 def test_vote_ties_go_to_the_smaller_label(spark):
     train = vectors(spark, np.arange(4.0)[:, None]).withColumn("label", 2 - F.col("id") % 2)
     new = spark.createDataFrame([(0, [0.0]), (1, None)], "id long, features array<double>")
-    assert values(NeighbourClassifier(train, "label", "id", k=4).predict(new), "predicted") == [1, None]
-    assert values(NeighbourClassifier(train, "label", "id", k=3).predict(new), "predicted") == [2, None]
+    assert values(
+        NeighbourClassifier(train, "label", "id", k=4).predict(new), "predicted"
+    ) == [1, None]
+    assert values(
+        NeighbourClassifier(train, "label", "id", k=3).predict(new), "predicted"
+    ) == [2, None]

@@ -40,7 +40,9 @@ def test_a_hot_group_is_numbered_across_ranges(spark):
 def test_running_totals_and_following_values_cross_range_ends(spark):
     counts = random.Random(2).choices(range(10), k=200)
     ranged = ordering.sort_into_ranges(table(spark, counts, "long"), "id")
-    result = ordering.with_following(ordering.with_running_totals(ranged, {"total": "x"}), {"next": "x"})
+    result = ordering.with_following(
+        ordering.with_running_totals(ranged, {"total": "x"}), {"next": "x"}
+    )
     assert values(result, "total") == list(accumulate(counts))
     assert values(result, "next") == [*counts[1:], None]
 
@@ -48,7 +50,8 @@ def test_running_totals_and_following_values_cross_range_ends(spark):
 @pytest.mark.parametrize("n", [2, 1500])
 def test_first_rows_per_group(spark, n):
     df = spark.range(4000).withColumn("x", (F.col("id") == 7).cast("int"))
-    first = ordering.first_rows(df, n, "id", by=["x"]).groupBy("x").agg(F.count("*"), F.max("row_no"))
+    heads = ordering.first_rows(df, n, "id", by=["x"])
+    first = heads.groupBy("x").agg(F.count("*"), F.max("row_no"))
     assert_rows(first, [(0, n, n), (1, 1, 1)])
 
 
@@ -94,7 +97,9 @@ def test_shares_beyond_one_are_refused(spark):
         splits.ordered_split(gappy(spark, 3), "id", 80)
 
 
-@pytest.mark.parametrize(("n", "k", "folds"), [(7, 3, [0, 0, 0, 1, 1, 2, 2]), (2, 4, [0, 1]), (2, 1, [0, 0])])
+@pytest.mark.parametrize(
+    ("n", "k", "folds"), [(7, 3, [0, 0, 0, 1, 1, 2, 2]), (2, 4, [0, 1]), (2, 1, [0, 0])]
+)
 def test_contiguous_folds_put_larger_ones_first(spark, n, k, folds):
     assert values(splits.contiguous_folds(gappy(spark, n), "id", k), "fold") == folds
 
@@ -118,4 +123,5 @@ def test_a_preparation_is_fitted_on_train_only(spark):
         largest = train.agg(F.max("id")).first()[0]
         return lambda df: df.withColumn("x", F.lit(largest))
 
-    assert values(splits.prepare_splits(splits.ordered_split(spark.range(5), "id"), fit), "x") == [3] * 5
+    prepared = splits.prepare_splits(splits.ordered_split(spark.range(5), "id"), fit)
+    assert values(prepared, "x") == [3] * 5

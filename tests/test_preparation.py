@@ -25,7 +25,8 @@ def test_inequality_keeps_missing_values(spark):
 
 
 def test_missing_values_are_dropped_or_filled(spark):
-    df = table(spark, [1.0, None, math.nan, -math.inf]).withColumn("note", F.lit(None).cast("string"))
+    df = table(spark, [1.0, None, math.nan, -math.inf])
+    df = df.withColumn("note", F.lit(None).cast("string"))
     assert values(cleaning.drop_missing(df, ["x"]), "x") == [1.0]
     assert cleaning.drop_missing(df).isEmpty()
     assert_rows(cleaning.fill_missing(df, -1).drop("id"), [(1.0, None)] + [(-1.0, None)] * 3)
@@ -59,7 +60,9 @@ def test_scaling(spark):
 
 
 def test_tables_are_appended_by_name_with_repeats(spark):
-    both = cleaning.append_tables({"a": table(spark, [1.0]), "b": table(spark, [2.0, 2.0]).drop("id")})
+    both = cleaning.append_tables(
+        {"a": table(spark, [1.0]), "b": table(spark, [2.0, 2.0]).drop("id")}
+    )
     assert_rows(both, [("a", 0, 1.0), ("b", None, 2.0), ("b", None, 2.0)])
 
 
@@ -83,7 +86,9 @@ def test_too_many_categories_fail_instead_of_being_cut(spark):
 
 
 def test_sparse_indicators_order_numbers_as_numbers(spark, many_partitions):
-    df = spark.createDataFrame([("b", 10), ("", 9), (None, None), ("B", 10)], "kind string, rate int")
+    df = spark.createDataFrame(
+        [("b", 10), ("", 9), (None, None), ("B", 10)], "kind string, rate int"
+    )
     assert_rows(
         encoding.sparse_indicators(df, ["kind", "rate"]).drop("rate"),
         [
@@ -98,10 +103,14 @@ def test_sparse_indicators_order_numbers_as_numbers(spark, many_partitions):
 def test_labels_become_one_versus_rest_indicators(spark):
     df = table(spark, [4, None], "int")
     assert_rows(encoding.binarize_labels(df, "x").drop("x"), [(0, 4, 1), (1, 4, 0)])
-    assert_rows(encoding.binarize_labels(df.limit(1), "x", [1, 2]).drop("x"), [(0, 1, 0), (0, 2, 0)])
+    assert_rows(
+        encoding.binarize_labels(df.limit(1), "x", [1, 2]).drop("x"), [(0, 1, 0), (0, 2, 0)]
+    )
     assert encoding.binarize_labels(df.where("x is null"), "x").isEmpty()
 
 
 def test_features_default_to_all_numeric_columns(spark):
-    df = spark.createDataFrame([(1, "x", 2.5, [0, 1])], "label int, name string, a double, b array<int>")
+    df = spark.createDataFrame(
+        [(1, "x", 2.5, [0, 1])], "label int, name string, a double, b array<int>"
+    )
     assert encoding.assemble_features(df, exclude=["label"]).first().features == [2.5, 0.0, 1.0]

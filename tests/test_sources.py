@@ -28,7 +28,10 @@ def test_passenger_records_that_do_not_fit_are_set_aside(spark, tmp_path):
     name = 'Öst, Mr. "Al"\r\nback\\slash '
     assert_rows(
         screened,
-        [(1, True, 1, 3, name, " male ", 0.5, 0, 0, None, 7.25, None, "S"), (2, False, *[None] * 11)],
+        [
+            (1, True, 1, 3, name, " male ", 0.5, 0, 0, None, 7.25, None, "S"),
+            (2, False, *[None] * 11),
+        ],
     )
     (rejected,) = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert rejected.raw_record == "2,0,1,Plain,female,unknown,0,0,X1,8,,C"
@@ -56,22 +59,29 @@ def test_tab_separated_quotes_are_data_or_syntax(spark, tmp_path):
     raw = [('"r1"', '" say ""hi"" \\n, "'), ("r2", None)]
     assert_rows(delimited.read_tsv(spark, path, quoted=False), raw)
     assert_rows(delimited.read_tsv(spark, path), [("r1", ' say "hi" \\n, '), ("r2", None)])
-    assert values(tables.load_table(spark, str(tmp_path), "reviews"), "id", "line_id") == ['"r1"', "r2"]
+    reviews = tables.load_table(spark, str(tmp_path), "reviews")
+    assert values(reviews, "id", "line_id") == ['"r1"', "r2"]
 
 
 def test_line_numbers_come_from_files_read_in_many_splits(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "100"})
+    settings(
+        {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "100"}
+    )
     for name, size in (("trip data_2.csv", 1500), ("10%+_10.csv", 700), ("11.csv", 0)):
         write(tmp_path / name, "line, note", *(f"{line},x" for line in range(1, size + 1)))
     for ignored in ("3.txt", "old/4.csv", "5.csv/6.csv", "year=1/7.csv", "_8.csv"):
         write(tmp_path / ignored, "line, note", "1,ignored")
 
     def read(**caps):
-        return folders.read_csv_folder(spark, str(tmp_path), {"line": "int", "note": "string"}, **caps)
+        return folders.read_csv_folder(
+            spark, str(tmp_path), {"line": "int", "note": "string"}, **caps
+        )
 
     assert read().columns == ["line", "note", "file_no", "line_no"]
     sizes = {2: 1500, 10: 700}
-    assert_rows(read(), [(n, "x", file, n) for file, size in sizes.items() for n in range(1, size + 1)])
+    assert_rows(
+        read(), [(n, "x", file, n) for file, size in sizes.items() for n in range(1, size + 1)]
+    )
     assert_rows(read(max_files=1, max_lines=2), [(1, "x", 2, 1), (2, "x", 2, 2)])
 
 
@@ -79,7 +89,8 @@ def test_files_without_numbers_are_counted_in_name_order(spark, tmp_path):
     for name in ("b.csv", "a.csv"):
         write(tmp_path / name, "x")
     numbered = folders.numbered_files(spark, str(tmp_path))
-    assert {number: Path(path).name for number, path in numbered.items()} == {1: "a.csv", 2: "b.csv"}
+    names = {number: Path(path).name for number, path in numbered.items()}
+    assert names == {1: "a.csv", 2: "b.csv"}
     with pytest.raises(ValueError, match="lacks the columns"):
         folders.read_csv_folder(spark, str(tmp_path), {"y": "int"})
 
@@ -94,10 +105,16 @@ def test_taxi_lines_are_paired_by_position(spark, tmp_path):
     write(tmp_path / "taxi_fares/1.csv", fare_header, "other,,,,CRD,5,0,0,1,0,6")
     write(tmp_path / "taxi_fares/2.csv", fare_header, ",,,,CSH ,7,0,0,0,0,7", ",,,,UNK,9,0,0,0,0,9")
     expected = [(10, "CRD"), (20, None), (30, "CSH ")]
-    paired = tables.read_paired_taxi_folders(spark, f"{tmp_path}/taxi_trips", f"{tmp_path}/taxi_fares")
+    paired = tables.read_paired_taxi_folders(
+        spark, f"{tmp_path}/taxi_trips", f"{tmp_path}/taxi_fares"
+    )
     assert_rows(paired.select("trip_time_in_secs", "payment_type"), expected)
-    trips, fares = (tables.load_table(spark, str(tmp_path), f"taxi_{n}") for n in ("trips", "fares"))
-    assert_rows(trips.join(fares, "line_id", "left").select("trip_time_in_secs", "payment_type"), expected)
+    trips, fares = (
+        tables.load_table(spark, str(tmp_path), f"taxi_{n}") for n in ("trips", "fares")
+    )
+    assert_rows(
+        trips.join(fares, "line_id", "left").select("trip_time_in_secs", "payment_type"), expected
+    )
 
 
 def test_car_and_digit_files_become_their_tables(spark, tmp_path):
@@ -110,7 +127,9 @@ def test_car_and_digit_files_become_their_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="reviews.tsv"):
         tables.load_table(spark, str(tmp_path), "reviews")
 
-    assert_rows(ingest_raw_files(spark, str(tmp_path), f"{tmp_path}/tables"), [("cars", 1), ("digits", 2)])
+    assert_rows(
+        ingest_raw_files(spark, str(tmp_path), f"{tmp_path}/tables"), [("cars", 1), ("digits", 2)]
+    )
     assert_rows(tables.load_table(spark, f"{tmp_path}/tables", "digits"), digits.collect())
 
 
@@ -135,7 +154,9 @@ def test_malformed_word_vectors_are_set_aside(spark, tmp_path):
 def test_a_rerun_replaces_the_predictions(spark, tmp_path):
     header, path = {"Id": "id", "Label": "predicted"}, tmp_path / "predictions"
     for rows in ([("old", 0)], [('b,"c"', 1), ("a", None)]):
-        sinks.write_predictions(spark.createDataFrame(rows, "id string, predicted int"), str(path), header, "id")
+        sinks.write_predictions(
+            spark.createDataFrame(rows, "id string, predicted int"), str(path), header, "id"
+        )
     assert read_csv_parts(path) == [{"Id": "a", "Label": ""}, {"Id": 'b,"c"', "Label": "1"}]
 
 
@@ -164,7 +185,9 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, tmp_path):
     assert set((tmp_path / "rows/part=1").iterdir()) == untouched
 
 
-def test_an_upsert_that_fails_while_publishing_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_fails_while_publishing_is_completed_by_the_next(
+    spark, tmp_path, monkeypatch
+):
     upsert(spark, tmp_path, (1, 0, "a"), (2, 0, "b"))
     write_parquet = DataFrameWriter.parquet
 

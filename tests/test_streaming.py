@@ -47,7 +47,9 @@ def crash_then_resume(monkeypatch):
         return batches.start_batches(stream, step_then_fail, *arguments)
 
     def run(module, start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="made-up"
+        ):
             patch.setattr(module, "start_batches", failing_start)
             start().awaitTermination()
         start().awaitTermination()
@@ -67,7 +69,9 @@ def test_trips_and_fares_wait_for_each_other(spark, tmp_path, land, crash_then_r
 
     features = taxi.read_ride_features(spark, folder)
     expected = [(1, 1, 5.0, 0.02, 0.0), (3, 0, 7.0, 0.02, 0.0), (4, 0, 0.0, 0.02, 0.0)]
-    assert_rows(features.select("line_id", "tipped", "fare_amount", "speed", "dropoff_metres"), expected)
+    assert_rows(
+        features.select("line_id", "tipped", "fare_amount", "speed", "dropoff_metres"), expected
+    )
     assert_rows(spark.read.parquet(f"{folder}/waiting_1").select("line_id"), [(8,), (9,)])
 
 
@@ -85,16 +89,22 @@ def test_late_pickups_count_once_under_their_own_date(spark, tmp_path, land, cra
 
 def test_term_counts_include_reviews_without_terms(spark, tmp_path, land, crash_then_resume):
     folder = str(tmp_path / "job")
-    stream = land("reviews", REVIEWS, (1, "a", 1, "Fine fine"), (2, "b", 0, "dull"), (3, "c", 7, "odd"))
+    stream = land(
+        "reviews", REVIEWS, (1, "a", 1, "Fine fine"), (2, "b", 0, "dull"), (3, "c", 7, "odd")
+    )
     reviews.start_term_counts(stream, folder).awaitTermination()
     land("reviews", REVIEWS, (4, "a", 1, "Fine fine"), (5, None, 1, None))
     crash_then_resume(reviews, lambda: reviews.start_term_counts(stream, folder))
-    assert_rows(reviews.read_term_counts(spark, folder), [(1, "fine", 4, 2, 3), (0, "dull", 1, 1, 1)])
+    assert_rows(
+        reviews.read_term_counts(spark, folder), [(1, "fine", 4, 2, 3), (0, "dull", 1, 1, 1)]
+    )
 
 
 def test_every_arriving_review_is_scored_once(spark, tmp_path, land, crash_then_resume):
     folder, model_dir = str(tmp_path / "job"), str(tmp_path / "model")
-    train_sentiment_model(spark.createDataFrame([(1, "", 1, "fine"), (2, "", 0, "dull")], REVIEWS), model_dir)
+    train_sentiment_model(
+        spark.createDataFrame([(1, "", 1, "fine"), (2, "", 0, "dull")], REVIEWS), model_dir
+    )
     stream = land("reviews", REVIEWS, (1, '"x"', None, "fine"), (2, None, None, None))
     reviews.start_review_scoring(stream, model_dir, folder).awaitTermination()
     land("reviews", REVIEWS, (3, '"x"', None, "dull dull unseen"))

@@ -16,9 +16,15 @@ def test_value_counts_skip_missing_values_and_break_ties_by_value(spark):
 
 
 def test_distinct_values_count_empty_text_but_not_null(spark):
-    df = table(spark, ["a", "a ", "", None, "a"], "string").withColumn("none", F.lit(None).cast("int"))
-    assert_rows(summaries.distinct_values(df, ["x", "none"]), [("x", v, 3) for v in ("a", "a ", "")])
-    assert_rows(summaries.estimate_distinct_counts(df, ["x", "none"]), [("x", 4, 3), ("none", 0, 0)])
+    df = table(
+        spark, ["a", "a ", "", None, "a"], "string"
+    ).withColumn("none", F.lit(None).cast("int"))
+    assert_rows(
+        summaries.distinct_values(df, ["x", "none"]), [("x", v, 3) for v in ("a", "a ", "")]
+    )
+    assert_rows(
+        summaries.estimate_distinct_counts(df, ["x", "none"]), [("x", 4, 3), ("none", 0, 0)]
+    )
 
 
 def test_distinct_estimates_are_close(spark):
@@ -62,7 +68,8 @@ def test_values_on_cell_edges_fall_in_the_upper_cell(spark):
     cell = Axis(40.6, 40.9, cells=100, decimals=6).cell("x")
     edges = [round(40.6 + 0.003 * step, 6) for step in range(101)]
     assert apply(spark, cell, edges) == [*range(100), 99]
-    assert apply(spark, cell, [40.599999, 40.900001, 1e300, -math.inf, math.nan, None]) == [None] * 6
+    outside = [40.599999, 40.900001, 1e300, -math.inf, math.nan, None]
+    assert apply(spark, cell, outside) == [None] * 6
     assert apply(spark, Axis(0, 40).cell("x"), [math.nan, -0.0]) == [None, 0]
 
 

@@ -104,7 +104,9 @@ def test_strip_accents_agrees_with_unicode_on_every_character(spark):
         for item in texts
     ]
     assert apply(spark, text.strip_accents("x"), texts, "string") == expected
-    check(spark, text.strip_accents("x"), {"ﬁancé ｚ ßø🎬 <B>": "fiance z ßø🎬 <B>", "": "", None: None})
+    check(
+        spark, text.strip_accents("x"), {"ﬁancé ｚ ßø🎬 <B>": "fiance z ßø🎬 <B>", "": "", None: None}
+    )
 
 
 def test_words_are_normalised_before_stemming(spark):

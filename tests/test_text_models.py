@@ -17,7 +17,9 @@ from tests.support import assert_rows, physical_plan, table, values
 
 
 def bags(documents):
-    return terms.count_terms(documents, extract_terms("x"), [c for c in documents.columns if c != "x"])
+    return terms.count_terms(
+        documents, extract_terms("x"), [c for c in documents.columns if c != "x"]
+    )
 
 
 def test_terms_are_counted_without_a_shuffle(spark):
@@ -39,16 +41,25 @@ def test_tfidf_ignores_unknown_terms_and_becomes_sparse_vectors(spark):
     documents = table(spark, ["aa bb aa", "aa cc", "dd", "dd unseen", None], "string")
     vocabulary = terms.fit_vocabulary(bags(documents.where("id < 3")))
     weights = vocabulary.tfidf(bags(documents), ["id"], n_documents=3)
-    features = values(terms.with_sparse_features(documents, weights, ["id"], vocabulary), "features")
+    features = values(
+        terms.with_sparse_features(documents, weights, ["id"], vocabulary), "features"
+    )
     assert features[0].toArray() == pytest.approx([0.835592, 0.549351, 0, 0], abs=1e-6)
     assert [vector.toArray().tolist() for vector in features[3:]] == [[0, 0, 0, 1], [0, 0, 0, 0]]
 
 
 def test_naive_bayes_by_hand_and_after_saving(spark, tmp_path):
-    train = spark.createDataFrame([("aa aa", 0), ("bb", 0), (None, 0), ("bb bb", 1)], "x string, y int")
+    train = spark.createDataFrame(
+        [("aa aa", 0), ("bb", 0), (None, 0), ("bb bb", 1)], "x string, y int"
+    )
     fit_naive_bayes(train, bags(train), "y").save(str(tmp_path))
     model = NaiveBayes.load(spark, str(tmp_path))
-    likelihoods = [(0, "aa", 2, 3 / 5), (0, "bb", 1, 2 / 5), (1, "aa", 0, 1 / 4), (1, "bb", 2, 3 / 4)]
+    likelihoods = [
+        (0, "aa", 2, 3 / 5),
+        (0, "bb", 1, 2 / 5),
+        (1, "aa", 0, 1 / 4),
+        (1, "bb", 2, 3 / 4),
+    ]
     assert_rows(model.likelihoods, [(*cell, math.log(share)) for *cell, share in likelihoods])
     new = table(spark, ["unseen", "bb bb"], "string")
     scored = model.predict(new, bags(new), ["id"])
@@ -69,11 +80,18 @@ def topics(spark):
     """Documents on two topics, which have their own words besides some common ones."""
     chance, rows = random.Random(7), []
     for number in range(300):
-        words = [f"{stem}{rank}" for rank in range(12) for stem in ("common", ("dull", "fine")[number % 2])]
-        chosen = chance.choices(words, [1 / (1 + place) for place in range(24)], k=chance.randrange(30))
+        words = [
+            f"{stem}{rank}"
+            for rank in range(12) for stem in ("common", ("dull", "fine")[number % 2])
+        ]
+        chosen = chance.choices(
+            words, [1 / (1 + place) for place in range(24)], k=chance.randrange(30)
+        )
         rows.append((number, number % 2, number % 3 - 1, " ".join([*chosen, f"rare{number // 2}"])))
     rows.append((300, 1, 0, None))
-    return materialize(spark.createDataFrame(rows, "id long, y int, fold int, x string").coalesce(2))
+    return materialize(
+        spark.createDataFrame(rows, "id long, y int, fold int, x string").coalesce(2)
+    )
 
 
 def test_shared_search_equals_one_fit_per_setting_and_fold(topics):
@@ -83,7 +101,9 @@ def test_shared_search_equals_one_fit_per_setting_and_fold(topics):
         setting = {"min_df": 1, "max_features": None, "alpha": 1.0} | grid[param_id]
         train, test = topics.where(F.col("fold") != fold), topics.where(F.col("fold") == fold)
         vocabulary = terms.fit_vocabulary(bags(train), setting["min_df"], setting["max_features"])
-        train_bags, test_bags = (vocabulary.tfidf(bags(d), ["id"], train.count()) for d in (train, test))
+        train_bags, test_bags = (
+            vocabulary.tfidf(bags(d), ["id"], train.count()) for d in (train, test)
+        )
         weight = "weight" if "weighting" in setting else "n"
         model = fit_naive_bayes(train, train_bags, "y", weight, setting["alpha"])
         own = shared.where((F.col("param_id") == param_id) & (F.col("fold") == fold))
@@ -108,14 +128,21 @@ def test_document_vectors_count_unknown_tokens_in_the_divisor(spark, limit):
     documents = table(spark, tokens, "array<string>").withColumnRenamed("x", "tokens")
     result = with_document_vectors(documents, ["id"], vectors, 2, limit)
     zeros = [0.0, 0.0]
-    expected = [(2, 1, [1.0, 2.0]), (4, 3, [1.25, 2.25]), (1, 0, zeros), (0, 0, zeros), (0, 0, zeros)]
+    expected = [
+        (2, 1, [1.0, 2.0]),
+        (4, 3, [1.25, 2.25]),
+        (1, 0, zeros),
+        (0, 0, zeros),
+        (0, 0, zeros),
+    ]
     assert_rows(result.select("n_tokens", "n_known", "vector"), expected * 4)
     nothing_known = with_document_vectors(documents, ["id"], vectors.limit(0), 2, limit)
     assert values(nothing_known, "vector") == [zeros] * 20
 
 
 def test_nearer_pairs_weigh_more_and_none_crosses_documents(spark):
-    documents = table(spark, [["a", "b", "a", "c"], ["d"], [], None], "array<string>").toDF("id", "tokens")
+    tokens = [["a", "b", "a", "c"], ["d"], [], None]
+    documents = table(spark, tokens, "array<string>").toDF("id", "tokens")
     weights = [("a", "b", 4), ("a", "a", 1), ("b", "c", 1), ("a", "c", 2)]
     mirrored = [(context, word, weight) for word, context, weight in weights]
     assert_rows(embeddings.count_nearby_pairs(documents, window=2), weights + mirrored)
@@ -128,7 +155,9 @@ def test_a_word_that_always_stands_alone_still_gets_a_vector(spark):
 
 
 @pytest.mark.parametrize(
-    ("skip_gram", "columns"), [(False, 1000), (False, 20), (True, 0)], ids=["factorised", "folded", "skip-gram"]
+    ("skip_gram", "columns"),
+    [(False, 1000), (False, 20), (True, 0)],
+    ids=["factorised", "folded", "skip-gram"],
 )
 def test_words_of_one_topic_get_similar_vectors(topics, monkeypatch, skip_gram, columns):
     monkeypatch.setattr(embeddings, "MAX_COLUMNS", columns)
@@ -159,4 +188,6 @@ def test_stored_vectors_are_reloaded_without_training(spark, tmp_path):
 
     assert_rows(embeddings.stored_word_vectors(spark, path, trained(0.5)), [("a", [0.5])])
     assert_rows(embeddings.stored_word_vectors(spark, path, pytest.fail), [("a", [0.5])])
-    assert_rows(embeddings.stored_word_vectors(spark, path, trained(2.0), reuse=False), [("a", [2.0])])
+    assert_rows(
+        embeddings.stored_word_vectors(spark, path, trained(2.0), reuse=False), [("a", [2.0])]
+    )
