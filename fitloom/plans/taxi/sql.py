@@ -27,13 +27,13 @@ def wall_clock(text: str) -> str:
 def map_points(rows: str, cells: int) -> str:
     """A subquery with both ends of each row that lie on the city map, and their cells."""
     ends = " UNION ALL ".join(
-        f"""SELECT *, '{side}' AS side, round({side}_latitude * 1e6) AS lat,
-                      round({side}_longitude * 1e6) AS lon FROM {rows}"""
+        f"""SELECT *, '{side}' AS side, try_cast(round({side}_latitude * 1e6) AS BIGINT) AS lat,
+                      try_cast(round({side}_longitude * 1e6) AS BIGINT) AS lon FROM {rows}"""
         for side in ("pickup", "dropoff")
     )
     return f"""(
-    SELECT *, least((lat::BIGINT - 40600000) * {cells} // 300000, {cells - 1})::INT AS lat_cell,
-              least((lon::BIGINT + 74050000) * {cells} // 150000, {cells - 1})::INT AS lon_cell
+    SELECT *, least((lat - 40600000) * {cells} // 300000, {cells - 1})::INT AS lat_cell,
+              least((lon + 74050000) * {cells} // 150000, {cells - 1})::INT AS lon_cell
     FROM ({ends})
     WHERE lat BETWEEN 40600000 AND 40900000 AND lon BETWEEN -74050000 AND -73900000)"""
 
@@ -179,11 +179,11 @@ GROUP BY column_name"""
 TRIP_TIME_AMOUNT_DENSITY = """
 WITH paid AS (SELECT * FROM taxi_trips JOIN taxi_fares USING (line_id)),
 points AS (
-    SELECT 'tip_amount' AS measure, trip_time_in_secs, round(tip_amount * 100) AS cents, 4000 AS top
-    FROM paid
-    UNION ALL SELECT 'total_amount', trip_time_in_secs, round(total_amount * 100), 12000 FROM paid)
+    SELECT measure, trip_time_in_secs, try_cast(round(amount * 100) AS BIGINT) AS cents,
+           if(measure = 'tip_amount', 4000, 12000) AS top
+    FROM paid UNPIVOT (amount FOR measure IN (tip_amount, total_amount)))
 SELECT measure, least(trip_time_in_secs // 50, 99)::INT AS time_cell,
-       least(cents::BIGINT * 100 // top, 99)::INT AS amount_cell, count(*) AS n
+       least(cents * 100 // top, 99)::INT AS amount_cell, count(*) AS n
 FROM points WHERE trip_time_in_secs BETWEEN 0 AND 5000 AND cents BETWEEN 0 AND top
 GROUP BY ALL"""
 

@@ -10,10 +10,19 @@ from fitloom.operators.summaries import profile_columns
 from fitloom.sources.sinks import write_table
 
 RAW_RECORD = "raw_record"
+# The last three are how Python writes these numbers. Java's spellings are understood anyway.
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "mode": "FAILFAST",
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 
 def _reader(spark: SparkSession, schema: T.StructType | str | None, **options) -> DataFrameReader:
-    reader = spark.read.options(**{"header": True, "escape": '"', "mode": "FAILFAST", **options})
+    reader = spark.read.options(**(DIALECT | options))
     if schema is None:
         return reader.option("inferSchema", True)
     return reader.schema(schema).option("enforceSchema", False)

@@ -1,10 +1,17 @@
 """One Spark session for all tests, and the folders of the sample tables."""
 
 import os
+import re
 
 import pytest
 
 from fitloom.session import get_session
+from tests.support import physical_plan
+
+# A cross join, row-at-a-time Python, or a sort of everything in one task as for a global window.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+)
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +58,22 @@ def many_partitions(settings):
     )
 
 
+@pytest.fixture
+def scalable_plans(spark, monkeypatch):
+    """Fails a test in which a checkpointed or collected plan has a step that would not scale."""
+    frame_type = type(spark.range(0))
+
+    def checked(action):
+        def check_then_act(df, *arguments, **options):
+            assert UNSCALABLE_STEP.findall(physical_plan(df)) == []
+            return action(df, *arguments, **options)
+
+        return check_then_act
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, checked(getattr(frame_type, name)))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -33,6 +33,13 @@ def test_only_inputs_with_few_splits_are_spread(spark):
     assert execution.spread(wide) is wide
 
 
+def test_the_plan_guard_notices_cross_joins_and_global_windows(spark, scalable_plans):
+    rows = spark.range(9, numPartitions=3)
+    for unscalable in (rows.crossJoin(rows), rows.selectExpr("row_number() OVER (ORDER BY -id)")):
+        with pytest.raises(AssertionError):
+            unscalable.collect()
+
+
 def test_concurrent_jobs_keep_their_order_and_pass_errors_on(spark):
     counts = execution.run_concurrently(spark, lambda n: spark.range(n).count(), [5, 0, 2])
     assert counts == [5, 0, 2]

@@ -25,6 +25,8 @@ from fitloom.plans.taxi import sql as taxi_sql
 from tests import brute_force
 from tests.support import assert_rows, pairwise_auc, read_csv_parts, run_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(scope="module")
 def query(sample_dir):

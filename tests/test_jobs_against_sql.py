@@ -17,6 +17,8 @@ from fitloom.plans.taxi import sql as taxi_sql
 from fitloom.sources.tables import RAW_FORMS
 from tests.support import assert_same_table, run_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 JOBS = available_jobs()
 STATEMENTS = {
     name.lower(): statement
@@ -54,6 +56,5 @@ def spoilt_dir(sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, spoilt_dir, name):
-    assert_same_table(
-        JOBS[name](spark, spoilt_dir).toArrow(), run_sql(spoilt_dir, STATEMENTS[name])
-    )
+    result = JOBS[name](spark, spoilt_dir)
+    assert_same_table(result.toArrow(), run_sql(spoilt_dir, STATEMENTS[name]))

@@ -54,6 +54,12 @@ def test_every_line_counts_for_type_inference(spark, tmp_path):
     )
 
 
+def test_non_finite_numbers_are_read_in_both_common_spellings(spark, tmp_path):
+    path = write(tmp_path / "table.csv", "x", "nan", "NaN", "inf", "Infinity", "-inf")
+    numbers = [str(row.x) for row in delimited.read_csv(spark, path, "x double").collect()]
+    assert numbers == ["nan", "nan", "inf", "inf", "-inf"]
+
+
 def test_tab_separated_quotes_are_data_or_syntax(spark, tmp_path):
     path = write(tmp_path / "reviews.tsv", "id\treview", '"r1"\t" say ""hi"" \\n, "', "r2\t")
     raw = [('"r1"', '" say ""hi"" \\n, "'), ("r2", None)]
