@@ -1,7 +1,6 @@
 """Habits shared by all jobs: durable intermediates, checked collects and concurrent fits."""
 
 import atexit
-import shutil
 import tempfile
 import threading
 import uuid
@@ -23,6 +22,12 @@ MAX_CONCURRENT_JOBS = 8
 _folder_lock = threading.Lock()
 
 
+def _own_temporary_folder() -> str:
+    created = tempfile.TemporaryDirectory(prefix="fitloom-", ignore_cleanup_errors=True)
+    atexit.register(created.cleanup)
+    return created.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -35,8 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="fitloom-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            folder = _own_temporary_folder()
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -8,6 +8,7 @@ from fitloom.operators.neighbours import (
     NeighbourClassifier,
     approximate_neighbours,
     nearest_neighbours,
+    pivots,
 )
 from tests import brute_force
 from tests.support import assert_rows, values
@@ -37,6 +38,14 @@ def test_exact_search_with_ties_and_a_third_of_the_rows_alike(spark, options):
     assert_rows(found, brute_force.nearest(queries, corpus, 5))
 
 
+@BOTH_WAYS
+def test_a_table_can_be_searched_against_itself(spark, options):
+    rows = clustered(9, 120)
+    table = vectors(spark, rows)
+    found = nearest_neighbours(table.where("id < 30"), table, 2, "id", **options)
+    assert_rows(found, brute_force.nearest(rows[:30], rows, 2))
+
+
 @BOTH_WAYS
 def test_exact_search_far_from_the_origin(spark, options):
     corpus, queries = 1e6 + clustered(3, 300) / 1e3, 1e6 + clustered(4, 40) / 1e3
@@ -52,8 +61,12 @@ def test_fewer_rows_than_neighbours(spark, options, n_queries, n_stored):
     assert_rows(found, brute_force.nearest(queries, corpus, 5))
 
 
+@pytest.mark.parametrize("method", ["cells", "pivots"])
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])
-def test_approximate_search_finds_nearly_all_true_neighbours(spark, shape):
+def test_approximate_search_finds_nearly_all_true_neighbours(spark, monkeypatch, shape, method):
+    if method == "pivots":
+        monkeypatch.setattr(pivots, "MAX_ROWS_WITHOUT_PIVOTS", 1000)
+        monkeypatch.setattr(pivots, "ROWS_PER_PIVOT", 16)
     rows = clustered(7, 3200) if shape == "clustered" else np.random.default_rng(8).random(
         (3200, 40)
     )
