@@ -1,6 +1,5 @@
 """Least squares in closed form, from means and covariances that one pass over the rows yields."""
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +12,7 @@ from fitloom.functions.columns import column
 from fitloom.operators.cleaning import drop_missing
 from fitloom.operators.joins import attach_columns
 
-# Relative size below which a variance, or what is left of one, is taken for rounding noise.
+# Relative size below which a spread, or what is left of one, is taken for rounding noise.
 NEGLIGIBLE = 1e-12
 
 
@@ -39,6 +38,15 @@ class LinearModel:
         )
 
 
+def _slopes(covariances: np.ndarray, magnitudes: np.ndarray) -> list[float]:
+    """The least-squares slopes of the last variable on the others; a constant one gets 0."""
+    spreads = np.sqrt(np.diag(covariances)[:-1])
+    spreads[spreads <= NEGLIGIBLE * magnitudes] = np.inf
+    correlations = covariances[:-1, :-1] / np.outer(spreads, spreads)
+    solution = np.linalg.lstsq(correlations, covariances[:-1, -1] / spreads, rcond=NEGLIGIBLE)[0]
+    return (solution / spreads).tolist()
+
+
 def fit_linear_regression(
     train: DataFrame, features: Sequence[str], label: str, category: str | None = None
 ) -> LinearModel:
@@ -50,25 +58,22 @@ def fit_linear_regression(
     """
     names = [*features, label]
     values = [column(name).cast("double") for name in names]
-    pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
+    rows, columns = np.triu_indices(len(names))
+    covariances = F.array([F.covar_pop(values[i], values[j]) for i, j in zip(rows, columns)])
     groups = materialize(
         train.groupBy((column(category) if category else F.lit(0)).alias("_category")).agg(
             *(F.avg(value).alias(name) for value, name in zip(values, names)),
-            F.array([F.covar_pop(values[i], values[j]) * F.count("*") for i, j in pairs]).alias(
-                "_products"
-            ),
+            F.count("*").alias("_n"),
+            covariances.alias("_covariances"),
         )
     )
-    sums = groups.agg(*(F.sum(F.col("_products")[place]) for place in range(len(pairs)))).first()
-    products = np.zeros((len(names), len(names)))
-    for (i, j), total in zip(pairs, sums):
-        products[i, j] = products[j, i] = total or 0.0
-
-    spreads = np.sqrt(np.diag(products)[:-1])
-    spreads[spreads == 0] = 1.0
-    correlations = products[:-1, :-1] / np.outer(spreads, spreads)
-    solution = np.linalg.lstsq(correlations, products[:-1, -1] / spreads, rcond=NEGLIGIBLE)[0]
-    slopes = dict(zip(features, (solution / spreads).tolist()))
+    pooled, magnitudes = groups.agg(
+        F.array([F.expr(f"sum(_covariances[{at}] * _n) / sum(_n)") for at in range(len(rows))]),
+        F.array([F.max(F.abs(column(name))) for name in features]),
+    ).first()
+    within = np.zeros((len(names), len(names)))
+    within[rows, columns] = within[columns, rows] = [value or 0.0 for value in pooled]
+    slopes = dict(zip(features, _slopes(within, np.array([size or 0.0 for size in magnitudes]))))
     intercept = (column(label) - _weighted_sum(slopes)).alias("intercept")
     return LinearModel(slopes, groups.select("_category", intercept), category)
 

@@ -55,6 +55,12 @@ def test_linear_regression_equals_least_squares_on_collinear_columns(spark):
     )
 
 
+def test_rounding_noise_in_a_constant_column_gets_no_slope(spark):
+    df = spark.range(343, numPartitions=7).selectExpr("id", "1D AS constant", "id * id AS y")
+    model = fit_linear_regression(df, ["id", "constant"], "y")
+    assert model.slopes == pytest.approx({"id": 342, "constant": 0})
+
+
 def residuals(spark, xs, ys):
     df = spark.createDataFrame(list(zip(range(99), xs, ys)), "id long, x int, y int")
     return studentized_residuals(df, "x", "y")

@@ -118,7 +118,7 @@ def test_a_search_has_no_area_if_one_fit_lacks_a_class(topics):
     assert_rows(results.select("auc", "best"), [(None, False)])
 
 
-@pytest.mark.parametrize("limit", [10**6, 0], ids=["broadcast", "join"])
+@pytest.mark.parametrize("limit", [10**6, 16, 0], ids=["broadcast", "both", "join"])
 def test_document_vectors_count_unknown_tokens_in_the_divisor(spark, limit):
     vectors = spark.createDataFrame(
         [("a", [2.0, 4.0]), ("b", [1.0, 1.0]), ("short", [1.0]), ("gap", [1.0, math.nan])],
