@@ -60,18 +60,25 @@ def evaluate_bayes(
 
 
 def review_bayes_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **setting
 ) -> DataFrame:
-    """Classify the last fifth of the reviews by naive Bayes on the term counts of the others."""
-    return evaluate_bayes(load_holdout_reviews(spark, data_dir), output_folder(spark, output_dir))
+    """Classify the last fifth of the reviews by naive Bayes on the term counts of the others.
+
+    Takes `min_df`, `max_features` and `alpha`. Writes the tables `metrics` and `roc`.
+    """
+    reviews = load_holdout_reviews(spark, data_dir)
+    return evaluate_bayes(reviews, output_folder(spark, output_dir), **setting)
 
 
 def review_bayes_tfidf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **setting
 ) -> DataFrame:
-    """Classify the last fifth of the reviews by naive Bayes on TF-IDF weights."""
+    """Classify the last fifth of the reviews by naive Bayes on TF-IDF weights.
+
+    Takes `min_df`, `max_features` and `alpha`. Writes the tables `metrics` and `roc`.
+    """
     reviews = load_holdout_reviews(spark, data_dir)
-    return evaluate_bayes(reviews, output_folder(spark, output_dir), tfidf=True)
+    return evaluate_bayes(reviews, output_folder(spark, output_dir), tfidf=True, **setting)
 
 
 def _holdout_search(spark: SparkSession, data_dir: str, grid: list[dict]) -> DataFrame:
