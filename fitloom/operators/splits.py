@@ -134,5 +134,14 @@ def random_folds(
 
 
 def random_sample(df: DataFrame, key: Columns, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A uniform sample of exactly `size` rows, or all rows if there are fewer."""
-    return df.orderBy(seeded_hash(key, seed), *column_list(key)).limit(size)
+    """A uniform sample of exactly `size` rows, or all rows if there are fewer.
+
+    These are the rows with the lowest hashes. Those without a real chance are filtered out
+    first, or else every partition would send `size` rows to the one task that picks.
+    """
+    draw = seeded_hash(key, seed)
+    # With this margin, the odds of being left with too few rows are below 1 in 10**20.
+    contenders, n = size + 10 * math.isqrt(size) + 100, df.count()
+    if contenders < n:
+        df = df.where(draw < 2**64 * contenders // n - 2**63)
+    return df.orderBy(draw, *column_list(key)).limit(size)

@@ -19,7 +19,7 @@ from fitloom.operators.joins import attach_columns
 from fitloom.operators.ordering import first_rows, with_row_number
 
 # Up to this many terms, each task keeps its own best ones; beyond, the terms are ranked in full.
-TOP_TERMS_IN_MEMORY = 100_000
+TOP_TERMS_IN_MEMORY = 1000
 
 
 def count_terms(documents: DataFrame, terms: ColumnOrName, keep: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import seeded_hash
 from fitloom.operators import ordering, splits
 from tests.support import assert_rows, physical_plan, table, values
 
@@ -118,6 +119,12 @@ def test_random_folds_are_even_and_independent(spark):
         assert abs(count - n / 10) <= 1.5 * math.sqrt(n)
 
 
+@pytest.mark.parametrize("n", [3, 50_000])
+def test_a_sample_holds_the_rows_with_the_lowest_hashes(spark, n):
+    lowest = spark.range(n).orderBy(seeded_hash("id", 7)).limit(40).collect()
+    assert splits.random_sample(spark.range(n), "id", 40, seed=7).collect() == lowest
+
+
 def test_a_preparation_is_fitted_on_train_only(spark):
     def fit(train):
         largest = train.agg(F.max("id")).first()[0]
