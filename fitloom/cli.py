@@ -47,6 +47,14 @@ def _keeps_own_tables(job: Callable[..., DataFrame]) -> bool:
     return parameter is not None and parameter.default is parameter.empty
 
 
+def _defaults(job: Callable[..., DataFrame]) -> str:
+    return ", ".join(
+        f"{name}={parameter.default!r}"
+        for name, parameter in inspect.signature(job).parameters.items()
+        if name != "output_dir" and isinstance(parameter.default, (int, float, tuple, type(None)))
+    )
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -74,7 +82,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
             type=_option,
             action="append",
             default=[],
-            help="a further argument of the job",
+            help=f"a further argument of the job; defaults: {_defaults(job) or 'none listed'}",
         )
     return parser
 

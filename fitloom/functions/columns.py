@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 ColumnOrName = Column | str
 Columns = ColumnOrName | Sequence[ColumnOrName]
@@ -26,6 +27,13 @@ def column_list(values: Columns) -> list[Column]:
     return [column(value) for value in values]
 
 
+def constant(value: object, kind: DataType) -> Column:
+    """A collected value as a constant of the type it came from."""
+    # As a datetime, a wall-clock time would be shifted from this machine's zone to the session's.
+    as_text = value is not None and isinstance(kind, TimestampNTZType)
+    return F.lit(str(value) if as_text else value).cast(kind)
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant `array<bigint>`, handed to the JVM in one call however long it is."""
     items = ", ".join(f"{int(value)}L" for value in values)

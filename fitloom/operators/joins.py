@@ -14,6 +14,8 @@ from fitloom.functions.columns import column, column_list, quoted
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 1_000_000
+# Where a key may repeat on both sides, a task's output is up to the square of its rows.
+REPEATS_PER_TASK = 5000
 # Only this many of the hottest keys are split by hand; adaptive execution sees to the rest.
 MAX_SPLIT_KEYS = 10_000
 SAMPLED_ROWS_PER_TASK = 100
@@ -125,7 +127,7 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError("A natural join needs at least one shared column.")
-    return balanced_join(left, right, shared)
+    return balanced_join(left, right, shared, rows_per_task=REPEATS_PER_TASK)
 
 
 def exclude_rows(df: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize
-from fitloom.functions.columns import ColumnOrName, column
+from fitloom.functions.columns import ColumnOrName, column, constant
 from fitloom.functions.numeric import indicator
 
 
@@ -31,7 +31,7 @@ def with_overall(df: DataFrame, summary: DataFrame) -> DataFrame:
     """Repeat the values of a one-row summary on every row."""
     (row,) = summary.collect()
     return df.withColumns(
-        {field.name: F.lit(row[field.name]).cast(field.dataType) for field in summary.schema}
+        {field.name: constant(row[field.name], field.dataType) for field in summary.schema}
     )
 
 

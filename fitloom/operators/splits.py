@@ -2,7 +2,7 @@
 
 Only the key column is sorted, to find the keys at which one block ends and the next begins.
 The rows themselves are compared with those keys and never shuffled. Keys must be unique and
-not null.
+not null, and their order is ascending.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.execution import collect_at_most
-from fitloom.functions.columns import Columns, column, column_list, seeded_hash
+from fitloom.functions.columns import Columns, column, column_list, constant, seeded_hash
 from fitloom.functions.numeric import indicator
 from fitloom.operators.ordering import positions, sort_into_ranges
 
@@ -35,7 +35,7 @@ def _block_starts(
     cuts = {row.position: row for row in found.collect()}
 
     def reached(cut: Row) -> Column:
-        bounds = [F.lit(cut[name]).cast(ranged.schema[name].dataType) for name in names]
+        bounds = [constant(cut[name], ranged.schema[name].dataType) for name in names]
         if len(order) == 1:
             return order[0] >= bounds[0]
         return F.struct(*keys) >= F.struct(*(b.alias(name) for b, name in zip(bounds, names)))

@@ -7,6 +7,9 @@ from urllib.parse import urlsplit
 import pytest
 
 from fitloom import execution
+from fitloom.operators.joins import balanced_join
+from fitloom.operators.metrics import classification_metrics
+from fitloom.operators.ordering import with_row_number
 
 
 def test_intermediates_go_to_the_folder_that_the_session_names(spark):
@@ -18,6 +21,19 @@ def test_intermediates_go_to_the_folder_that_the_session_names(spark):
     assert first != second and first.startswith(named)
 
 
+def test_results_are_unchanged_after_all_shuffle_output_is_lost(spark, many_partitions):
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS label", "id % 7 AS tied").repartition(5)
+    results = [
+        with_row_number(rows, "tied", by=["label"]),
+        classification_metrics(rows, "label", "id", by=["tied"]),
+        balanced_join(rows, spark.range(7).toDF("tied"), ["tied"], rows_per_task=100),
+    ]
+    before = [sorted(result.collect()) for result in results]
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [sorted(result.collect()) for result in results] == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -71,6 +71,13 @@ def test_ordered_split(spark, n, share, train):
     assert values(split, "split") == ["train"] * train + ["test"] * (n - train)
 
 
+def test_ordered_split_by_wall_clock_time_and_id(spark):
+    hours = [f"2021-03-14 0{hour}:30:00" for hour in (4, 2, 2, 1)]
+    df = table(spark, hours, "string").withColumn("x", F.col("x").cast("timestamp_ntz"))
+    split = splits.ordered_split(df, ["x", "id"], 0.5)
+    assert values(split, "split") == ["test", "train", "test", "train"]
+
+
 def test_an_ordered_split_reaches_the_scan(spark, tmp_path):
     gappy(spark, 10).write.parquet(str(tmp_path / "ids"))
     parts = splits.ordered_parts(spark.read.parquet(str(tmp_path / "ids")), "id")
