@@ -50,7 +50,10 @@ class Categories:
         return F.transform(F.lit(self.values[name]), lambda value: indicator(column(name) == value))
 
     def one_hot(self, df: DataFrame, separator: str = "=") -> DataFrame:
-        """Add one 0/1 column per category, named like `origin=2`."""
+        """Add one 0/1 column per category, named like `origin=2`.
+
+        Spark ignores case in column names, so use `flags` for values that differ only in case.
+        """
         flags = [
             indicator(column(name) == value).alias(f"{name}{separator}{value}")
             for name, values in self.values.items()

@@ -102,7 +102,9 @@ def balanced_join(
     if hot_right is not None and not hot_right.isEmpty():
         right, left = _salt(right, left, hot_right, key_hash, "_right_salt")
         salts.append("_right_salt")
-    return null_safe_join(left, right, [*keys, *salts], how).drop(*salts)
+    # Leading with the hash lets the join's sort decide nearly every comparison on one number.
+    left, right = left.withColumn("_hash", key_hash), right.withColumn("_hash", key_hash)
+    return null_safe_join(left, right, ["_hash", *keys, *salts], how).drop("_hash", *salts)
 
 
 def attach_columns(

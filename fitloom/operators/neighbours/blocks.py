@@ -20,13 +20,21 @@ DISTANCES_AT_ONCE = 2_000_000
 BLOCK = ["_cell", "_query_block", "_corpus_block"]
 
 
+def _is_exact_in_single_precision(matrix: np.ndarray) -> bool:
+    """Whether all values are whole and so small that products of rows suffer no rounding."""
+    longest = np.einsum("ij,ij->i", matrix, matrix).max()
+    return 3 * longest < 2**24 and (matrix == matrix.round()).all()
+
+
 def closest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the indexes and distances of its k nearest rows; ties go to the lower index."""
+    single = _is_exact_in_single_precision(queries) and _is_exact_in_single_precision(corpus)
+    precision = np.float32 if single else np.float64
     # One matrix product gives the squared distances, less the query's own squared length.
-    extended = np.column_stack([-2 * corpus, (corpus**2).sum(axis=1)]).T
+    extended = np.column_stack([-2 * corpus, (corpus**2).sum(axis=1)]).astype(precision).T
     indexes, distances = [], []
     for chunk in in_chunks(queries, DISTANCES_AT_ONCE // len(corpus)):
-        rough = np.column_stack([chunk, np.ones(len(chunk))]) @ extended
+        rough = np.column_stack([chunk, np.ones(len(chunk))]).astype(precision) @ extended
         # The product may round, so all that is close to the k-th best is measured again.
         kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
         slack = 1e-12 * (np.abs(kth) + (chunk**2).sum(axis=1))

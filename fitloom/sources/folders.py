@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize, small_table
+from fitloom.functions.columns import column_list
 from fitloom.operators.joins import attach_columns
 from fitloom.sources.delimited import read_csv, read_header, trim_column_names
 from fitloom.sources.files import list_entries
@@ -45,7 +46,7 @@ def numbered_files(spark: SparkSession, path: str, suffix: str = ".csv") -> dict
 
 
 def with_line_numbers(scan: DataFrame, files: Mapping[int, str]) -> DataFrame:
-    """Add `file_no` and `line_no`, from 1 in each file, to an untouched scan of `files`."""
+    """Add `file_no` and `line_no`, from 1 in each file, to an unfiltered scan of `files`."""
     numbers = {path.rsplit("/", 1)[-1]: number for number, path in files.items()}
     names = [urlsplit(uri).path.rsplit("/", 1)[-1] for uri in scan.inputFiles()]
     file_numbers = small_table(
@@ -93,14 +94,15 @@ def read_csv_folder(
     """Read the top-level `.csv` files of a folder, with `file_no` and `line_no`.
 
     Columns are matched to `column_types` by name, ignoring white space around header names;
-    others are read as text. The caps take the first files, and the first lines of each.
+    others are not parsed. The caps take the first files, and the first lines of each.
     """
     files = dict(list(numbered_files(spark, folder).items())[:max_files])
     paths = list(files.values())
     header = read_header(spark, paths[0])
     if absent := sorted(set(column_types) - {name.strip() for name in header}):
         raise ValueError(f"{paths[0]} lacks the columns {absent}")
-    scan = read_csv(spark, paths, schema_of(column_types, header))
+    wanted = column_list([name for name in header if name.strip() in column_types])
+    scan = read_csv(spark, paths, schema_of(column_types, header)).select(wanted)
     lines = trim_column_names(with_line_numbers(scan, files))
     return lines if max_lines is None else lines.where(F.col("line_no") <= max_lines)
 

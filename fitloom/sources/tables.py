@@ -20,7 +20,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import collect_at_most
+from fitloom.execution import collect_at_most, run_concurrently
 from fitloom.functions.columns import column_list
 from fitloom.functions.text import strip_quotes
 from fitloom.operators.cleaning import append_tables
@@ -76,9 +76,18 @@ def read_paired_taxi_folders(
 
     The cab and licence numbers are left out. A trip beyond the end of its fare file gets nulls.
     """
-    trips = read_csv_folder(spark, trip_folder, layouts.TRIP_COLUMNS, max_files, max_lines)
-    fares = read_csv_folder(spark, fare_folder, layouts.FARE_COLUMNS, max_files, max_lines)
-    return pair_lines(trips.drop("medallion", "hack_license"), fares, layouts.PAYMENT_COLUMNS)
+    trip_columns = {
+        name: kind
+        for name, kind in layouts.TRIP_COLUMNS.items()
+        if name not in ("medallion", "hack_license")
+    }
+    fare_columns = {name: layouts.FARE_COLUMNS[name] for name in layouts.PAYMENT_COLUMNS}
+    trips, fares = run_concurrently(
+        spark,
+        lambda source: read_csv_folder(spark, *source, max_files, max_lines),
+        [(trip_folder, trip_columns), (fare_folder, fare_columns)],
+    )
+    return pair_lines(trips, fares, layouts.PAYMENT_COLUMNS)
 
 
 def read_passengers(spark: SparkSession, path: str) -> DataFrame:
