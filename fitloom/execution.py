@@ -1,6 +1,7 @@
 """Habits shared by all jobs: durable intermediates, checked collects and concurrent fits."""
 
 import atexit
+import pickle
 import tempfile
 import threading
 import uuid
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,6 +96,21 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps, even where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Each Python worker loads it once for all its tasks."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Input], Result], inputs: Iterable[Input]
 ) -> list[Result]:

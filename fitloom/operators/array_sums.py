@@ -10,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.execution import share
+
 Model = TypeVar("Model")
 
 FAN_IN = 16
@@ -37,7 +39,7 @@ def sum_over_batches(
     batches. Their sums are merged in a tree, so that no task, and not the caller either,
     receives more than `fan_in` arrays.
     """
-    size, shared = math.prod(shape), df.sparkSession.sparkContext.broadcast(model)
+    size, shared = math.prod(shape), share(df.sparkSession, model)
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = (term(batch, shared.value) for batch in batches if batch.num_rows)

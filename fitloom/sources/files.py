@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from fitloom.execution import scratch_folder
+
 
 class Entry(NamedTuple):
     """One item of a folder listing."""
@@ -40,3 +42,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a new folder in the shared folder, to be removed when the process ends."""
+    path = scratch_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()

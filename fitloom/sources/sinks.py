@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.execution import collect_at_most, materialize, scratch_folder, small_table
 from fitloom.functions.columns import column
-from fitloom.sources.files import create_marker, exists, list_entries
+from fitloom.sources.files import create_marker, exists, list_entries, session_folder
 
 MAX_TOUCHED_PARTITIONS = 100_000
 
@@ -38,6 +38,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once, into a Parquet table in the shared folder that ends with the process.
+
+    Unlike a checkpoint it is compressed and can be read by column, which suits rows with text.
+    """
+    path = session_folder(df.sparkSession, purpose)
+    df.write.parquet(path, mode="append", compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_predictions(
     df: DataFrame, path: str, header: Mapping[str, str], order_by: str | None = None
 ) -> None:
