@@ -76,7 +76,7 @@ def _member(record: bytes) -> bytes:
     return gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
 
 
-def _write_shard(
+def write_shard(
     folder: str, shard: int, pages: Iterator[dict], max_file_bytes: int, date: str
 ) -> Iterator[dict]:
     """Write the files of one shard, and yield their lines of the manifest."""
@@ -203,7 +203,7 @@ def write_warc(
         runs = (batch[run] for batch in batches for run in text_runs(batch["payload"]))
         ordered = (page for run in runs for page in run.to_pylist())
         for shard, own in groupby(ordered, itemgetter("shard")):
-            files = list(_write_shard(folder, shard, own, max_file_bytes, date))
+            files = list(write_shard(folder, shard, own, max_file_bytes, date))
             yield pa.RecordBatch.from_pylist(files, schema)
 
     copies = _copies(sizes, min_revisit_bytes)
