@@ -113,13 +113,13 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
         )
     )
     fixed = F.greatest("link_chars", "constant_chars")
+    constant_share = F.coalesce("constant_chars", F.lit(0)) / F.col("chars")
     rule = F.struct(
         ((F.col("chars") - fixed) / F.col("pages")).alias("varying"),
         (F.col("link_chars") > MAX_LINK_SHARE * F.col("chars")).alias("is_menu"),
         # A slot that varies, yet is mostly constant, holds near copies of one article.
-        F.when(
-            (fixed == F.col("chars")) | (2 * fixed < F.col("chars")), F.col("constants")
-        ).alias("constants"),
+        ((constant_share >= 0.5) & (constant_share < 1)).alias("is_copied"),
+        "constants",
     )
     return materialize(
         slots.join(constants, ["host", "slot"], "left")
@@ -128,8 +128,8 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     )
 
 
-def _main_text() -> Column:
-    """The article of a row with `blocks`, `uses` and its host's `wrapper`, which may be null."""
+def apply_wrappers(wrapped: DataFrame) -> DataFrame:
+    """Add the `text` of pages with `blocks`, `uses` and their `wrapper`, which may be null."""
 
     def rule(item: Column) -> Column:
         return F.try_element_at("wrapper", item["slot"])
@@ -139,13 +139,16 @@ def _main_text() -> Column:
         weight = varying * F.when(use["in_article"], ARTICLE_WEIGHT).otherwise(1)
         return F.struct(weight, -use["first_block"], use.alias("use"))
 
+    main = F.col("main")
+
     def is_content(block: Column) -> Column:
         is_constant = F.array_contains(rule(block)["constants"], _text_key(block))
-        return ~(rule(block)["is_menu"] | is_constant).eqNullSafe(True)
+        is_template = rule(block)["is_menu"] | (is_constant & ~rule(main)["is_copied"])
+        return ~is_template.eqNullSafe(True)
 
-    main = F.array_max(F.transform("uses", rated))["use"]
     article = F.slice("blocks", main["first_block"] + 1, main["end_block"] - main["first_block"])
-    return F.concat_ws(" ", F.filter(article, is_content)["text"])
+    located = wrapped.withColumn("main", F.array_max(F.transform("uses", rated))["use"])
+    return located.withColumn("text", F.concat_ws(" ", F.filter(article, is_content)["text"]))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -168,4 +171,4 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     aligned = with_fields(paired, align("html", F.col("pivot"))).drop("html", "pivot")
     aligned = stage_table(aligned, "aligned-pages")
     wrapped = attach_columns(aligned, induce_wrappers(aligned), ["host"])
-    return wrapped.select("page.*", _main_text().alias("text"))
+    return apply_wrappers(wrapped).select("page.*", "text")
