@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize
+from fitloom.sources.sinks import stage_table
 
 EDGES_PER_GROUP = 1_000_000
 STARS = "node long, root long"
@@ -48,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     group = F.pmod(F.xxhash64("node"), F.lit(groups)).cast("int")
     while True:
         dealt = links.withColumn("group", group).repartitionById(groups, "group")
-        stars = materialize(dealt.groupBy("group").applyInArrow(_contract_group, STARS))
+        # A checkpoint would inherit the estimate of its size, which each join here squares.
+        stars = stage_table(dealt.groupBy("group").applyInArrow(_contract_group, STARS), "stars")
         parents = stars.groupBy(F.col("node").alias("child")).agg(
             F.min("root").alias("parent"), F.count("*").alias("parents")
         )
