@@ -20,13 +20,26 @@ from fitloom.sources.layouts import schema_of
 
 # Leaves room for a hundred billion lines in a file, and for file numbers as large as 20991231.
 LINES_PER_FILE = 10**11
+LARGEST_FILE_NUMBER = 2**63 // LINES_PER_FILE - 1
 
 
-def numbered_files(spark: SparkSession, path: str, suffix: str = ".csv") -> dict[int, str]:
+def _file_number(name: str) -> int | None:
+    """All numbers in a name as one: 12 for `trip_data_12.csv`, and 202101 for `2021_1.csv`."""
+    first, *later = re.findall(r"(?:^-)?[0-9]+", name) or [None]
+    if first is None:
+        return None
+    number = int("".join([first, *(digits.zfill(2) for digits in later)]))
+    return None if later and abs(number) > LARGEST_FILE_NUMBER else number
+
+
+def numbered_files(
+    spark: SparkSession, path: str, suffix: str = ".csv", paired: bool = False
+) -> dict[int, str]:
     """The top-level files of a folder that end in `suffix`, or one such file, by number.
 
-    A file's number is the last one in its name, as in `trip_data_12.csv`. Where the names hold
-    no distinct numbers, files are counted from 1 in name order.
+    A file's number comes from its name alone. Where the names give no distinct numbers, files are
+    counted from 1 in name order. That is refused for several files that are to be `paired` with
+    those of another folder, since one missing file would shift all later ones.
     """
     files = [
         entry
@@ -35,13 +48,11 @@ def numbered_files(spark: SparkSession, path: str, suffix: str = ".csv") -> dict
     ]
     if not files:
         raise FileNotFoundError(f"No {suffix} files at {path}")
-    named = {
-        int(number): entry.path
-        for entry in files
-        for number in re.findall(r"(?:^-)?[0-9]+", entry.name)[-1:]
-    }
-    if len(named) == len(files):
+    named = {_file_number(entry.name): entry.path for entry in files}
+    if len(named) == len(files) and None not in named:
         return dict(sorted(named.items()))
+    if paired and len(files) > 1:
+        raise ValueError(f"To be paired, the files in {path} need distinct numbers in their names.")
     return {number: entry.path for number, entry in enumerate(files, start=1)}
 
 
@@ -90,13 +101,14 @@ def read_csv_folder(
     column_types: Mapping[str, str],
     max_files: int | None = None,
     max_lines: int | None = None,
+    paired: bool = False,
 ) -> DataFrame:
     """Read the top-level `.csv` files of a folder, with `file_no` and `line_no`.
 
     Columns are matched to `column_types` by name, ignoring white space around header names;
     others are not parsed. The caps take the first files, and the first lines of each.
     """
-    files = dict(list(numbered_files(spark, folder).items())[:max_files])
+    files = dict(list(numbered_files(spark, folder, paired=paired).items())[:max_files])
     paths = list(files.values())
     header = read_header(spark, paths[0])
     if absent := sorted(set(column_types) - {name.strip() for name in header}):

@@ -73,10 +73,16 @@ REVIEW_COLUMNS = {"line_id": "bigint", "id": "string", "sentiment": "int", "revi
 PRETRAINED_VECTOR_SIZE = 100
 
 
+def _plain(name: str) -> str:
+    return name.strip().lower().replace("_", "")
+
+
 def schema_of(column_types: Mapping[str, str], header: Iterable[str] | None = None) -> str:
     """The schema of a file with the given header, by default one that names all the columns.
 
-    White space around a header name is ignored for its type, and an unknown column is text.
+    Case, underscores and the white space around a header name are ignored for its type. An unknown
+    column is text.
     """
+    kinds = {_plain(name): kind for name, kind in column_types.items()}
     names = column_types if header is None else header
-    return ", ".join(f"{quoted(name)} {column_types.get(name.strip(), 'string')}" for name in names)
+    return ", ".join(f"{quoted(name)} {kinds.get(_plain(name), 'string')}" for name in names)

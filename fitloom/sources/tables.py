@@ -12,6 +12,11 @@ A data folder holds each table as `NAME.parquet`, or else in its raw form:
     stop_words.txt                                  a word on each line
 
 A `.csv` or `.tsv` path may also be a folder of such files. Both forms give the same columns.
+Two session settings, both false by default, tell every job how its raw files are written:
+
+    spark.fitloom.quotedReviews                     review fields are quoted, as in CSV
+    spark.fitloom.singleLinePassengers              no passenger field holds a line break, so
+                                                    that many tasks can share one file
 """
 
 from collections.abc import Callable
@@ -37,6 +42,12 @@ from fitloom.sources.folders import (
 from fitloom.sources.word_vectors import parse_word_vectors
 
 MAX_STOP_WORDS = 20_000
+QUOTED_REVIEWS = "spark.fitloom.quotedReviews"
+SINGLE_LINE_PASSENGERS = "spark.fitloom.singleLinePassengers"
+
+
+def _is_set(spark: SparkSession, setting: str) -> bool:
+    return spark.conf.get(setting, "false").lower() == "true"
 
 
 def _ordered_lines(
@@ -57,12 +68,12 @@ def _with_passenger_names(df: DataFrame) -> DataFrame:
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of trip files as the table `taxi_trips`."""
-    return with_line_id(read_csv_folder(spark, folder, layouts.TRIP_COLUMNS))
+    return with_line_id(read_csv_folder(spark, folder, layouts.TRIP_COLUMNS, paired=True))
 
 
 def read_fares(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of fare files as the table `taxi_fares`; a fare gets the `line_id` of its trip."""
-    return with_line_id(read_csv_folder(spark, folder, layouts.FARE_COLUMNS))
+    return with_line_id(read_csv_folder(spark, folder, layouts.FARE_COLUMNS, paired=True))
 
 
 def read_paired_taxi_folders(
@@ -84,7 +95,7 @@ def read_paired_taxi_folders(
     fare_columns = {name: layouts.FARE_COLUMNS[name] for name in layouts.PAYMENT_COLUMNS}
     trips, fares = run_concurrently(
         spark,
-        lambda source: read_csv_folder(spark, *source, max_files, max_lines),
+        lambda source: read_csv_folder(spark, *source, max_files, max_lines, paired=True),
         [(trip_folder, trip_columns), (fare_folder, fare_columns)],
     )
     return pair_lines(trips, fares, layouts.PAYMENT_COLUMNS)
@@ -93,7 +104,8 @@ def read_paired_taxi_folders(
 def read_passengers(spark: SparkSession, path: str) -> DataFrame:
     """A passenger CSV file, labelled or not. A field that does not fit its type fails the job."""
     schema = layouts.schema_of(layouts.PASSENGER_COLUMNS, read_header(spark, path))
-    return _with_passenger_names(read_csv(spark, path, schema, multi_line=True))
+    multi_line = not _is_set(spark, SINGLE_LINE_PASSENGERS)
+    return _with_passenger_names(read_csv(spark, path, schema, multi_line))
 
 
 def screen_passengers(spark: SparkSession, path: str, quarantine_dir: str) -> DataFrame:
@@ -103,9 +115,10 @@ def screen_passengers(spark: SparkSession, path: str, quarantine_dir: str) -> Da
     their id here.
     """
     schema = layouts.schema_of(layouts.PASSENGER_COLUMNS, read_header(spark, path))
+    multi_line = not _is_set(spark, SINGLE_LINE_PASSENGERS)
     accepted, rejected = map(
         _with_passenger_names,
-        read_csv_with_quarantine(spark, path, schema, quarantine_dir, multi_line=True),
+        read_csv_with_quarantine(spark, path, schema, quarantine_dir, multi_line),
     )
     return rejected.select("passenger_id", F.lit(False).alias("accepted")).unionByName(
         accepted.withColumn("accepted", F.lit(True)), allowMissingColumns=True
@@ -139,8 +152,12 @@ def read_digits(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*others, pixels.alias("pixels"))
 
 
-def read_reviews(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
-    """A tab-separated review file, labelled or not; by default quotes are part of the data."""
+def read_reviews(spark: SparkSession, path: str, quoted: bool | None = None) -> DataFrame:
+    """A tab-separated review file, labelled or not; unless `quoted`, quotes are part of the data.
+
+    By default, the session's setting says whether it is quoted.
+    """
+    quoted = _is_set(spark, QUOTED_REVIEWS) if quoted is None else quoted
 
     def read(paths: list[str], header: list[str]) -> DataFrame:
         return read_tsv(spark, paths, layouts.schema_of(layouts.REVIEW_COLUMNS, header), quoted)

@@ -73,7 +73,7 @@ def test_line_numbers_come_from_files_read_in_many_splits(spark, tmp_path, setti
     settings(
         {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "100"}
     )
-    for name, size in (("trip data_2.csv", 1500), ("10%+_10.csv", 700), ("11.csv", 0)):
+    for name, size in (("trip data_2.csv", 1500), ("ten%+_10.csv", 700), ("11.csv", 0)):
         write(tmp_path / name, "line, note", *(f"{line},x" for line in range(1, size + 1)))
     for ignored in ("3.txt", "old/4.csv", "5.csv/6.csv", "year=1/7.csv", "_8.csv"):
         write(tmp_path / ignored, "line, note", "1,ignored")
@@ -123,6 +123,34 @@ def test_taxi_lines_are_paired_by_position(spark, tmp_path):
     )
 
 
+def test_a_missing_fare_file_never_shifts_the_fares_of_other_months(spark, tmp_path):
+    for month, name in enumerate(["2020_01", "2020_02", "2021_01", "2021_2"]):
+        trip = f"M,H,V,1,,,,1,{month},1.5,0,0,0,0"
+        write(tmp_path / f"trips/trip_{name}.csv", ",".join(layouts.TRIP_COLUMNS), trip)
+        if month != 1:
+            fare = f",,,,CRD,{month},0,0,1,0,6"
+            write(tmp_path / f"fares/fare_{name}.csv", ",".join(layouts.FARE_COLUMNS), fare)
+    both = f"{tmp_path}/trips", f"{tmp_path}/fares"
+    paired = tables.read_paired_taxi_folders(spark, *both)
+    assert_rows(
+        paired.select("file_no", "trip_time_in_secs", "fare_amount"),
+        [(202001, 0, 0.0), (202002, 1, None), (202101, 2, 2.0), (202102, 3, 3.0)],
+    )
+    write(tmp_path / "fares/extra.csv", ",".join(layouts.FARE_COLUMNS))
+    with pytest.raises(ValueError, match="distinct numbers"):
+        tables.read_paired_taxi_folders(spark, *both)
+
+
+def test_a_passenger_file_without_line_breaks_can_be_split(spark, tmp_path, settings):
+    write(tmp_path / "passengers.csv", "PassengerId,Name", *(f'{n},"A, B"' for n in range(900)))
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert tables.load_table(spark, str(tmp_path), "passengers").rdd.getNumPartitions() == 1
+    settings({tables.SINGLE_LINE_PASSENGERS: "true"})
+    passengers = tables.load_table(spark, str(tmp_path), "passengers")
+    assert passengers.rdd.getNumPartitions() > 3
+    assert_rows(passengers, [(n, "A, B") for n in range(900)])
+
+
 def test_car_and_digit_files_become_their_tables(spark, tmp_path):
     write(tmp_path / "cars.csv", ",".join(layouts.CAR_COLUMNS), "18,8,307,?,3504,12.5,70,1")
     write(tmp_path / "digits.csv", "label,pixel0,pixel1", "7,0,255", ",3,")
