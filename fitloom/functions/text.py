@@ -11,7 +11,6 @@ from collections.abc import Callable, Collection
 from html.entities import html5
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,6 +19,8 @@ from fitloom.functions.columns import ColumnOrName, column
 
 # A comment, a script or style element with its content, or any other tag.
 MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*>|[a-z/!][^>]*+>)"
+# What follows the `<` of the markup that has content, and what closes that content.
+CLOSERS = {"!--": "-->", "script": r"</script\s*+>", "style": r"</style\s*+>"}
 # A decimal, hexadecimal or named HTML entity.
 ENTITY = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 # Words after which a period does not end a sentence. Nor does it after a single capital.
@@ -30,25 +31,28 @@ NON_ASCII = r"[^\x00-\x7f]+"
 TERM = r"[\p{L}\p{N}_]{2,}"
 
 
-def _substitute(text: Column, pattern: str, replacement: Callable[[re.Match], str]) -> Column:
-    """`regexp_replace` with a computed replacement. Only matching texts become Python strings."""
+def _substitute(
+    text: Column, pattern: str, replacement: Callable[[re.Match], str], may_match: Column
+) -> Column:
+    """`regexp_replace` with a computed replacement. Only texts that `may_match` leave the JVM."""
     compiled = re.compile(pattern)
 
     @F.arrow_udf(StringType())
     def substitute(texts: pa.Array) -> pa.Array:
-        matching = pc.match_substring_regex(texts, pattern).fill_null(False)
-        changed = [compiled.sub(replacement, item) for item in texts.filter(matching).to_pylist()]
-        return pc.replace_with_mask(texts, matching, pa.array(changed, texts.type))
+        changed = [item and compiled.sub(replacement, item) for item in texts.to_pylist()]
+        return pa.array(changed, texts.type)
 
-    return substitute(text)
+    return F.coalesce(substitute(F.when(may_match, text)), text)
 
 
 def _decode_entity(match: re.Match) -> str:
     entity = match.group()
     if not entity.startswith("&#"):
         return html5.get(entity[1:], entity)
+    digits, base = (entity[3:-1], 16) if entity[2] in "xX" else (entity[2:-1], 10)
     try:
-        return html.unescape(entity)
+        # Python deletes control characters and noncharacters, which HTML keeps.
+        return html.unescape(entity) or chr(int(digits, base))
     except ValueError:
         # Python refuses to read numbers with thousands of digits; none of them is a character.
         return "\N{REPLACEMENT CHARACTER}"
@@ -68,18 +72,35 @@ def strip_quotes(text: ColumnOrName) -> Column:
     return F.replace(column(text), F.lit('"'))
 
 
+def _unclosed_as_tags(text: Column) -> Column:
+    """Rename each comment, script or style that opens after its last closer into a plain tag.
+
+    The last closer is looked for once. Else each of them would search the rest of the text.
+    """
+    for opener, closer in CLOSERS.items():
+        text = F.regexp_replace(text, rf"(?is)\G(?:\A.*{closer})?+.*?<(?={opener})", "$0x")
+    return text
+
+
 def strip_html(text: ColumnOrName, separator: str = "") -> Column:
     """Replace tags, comments, scripts and styles by `separator`, then decode entities once.
 
     A `<` that opens no tag stays, and so does an unknown entity or one without its semicolon.
+    An unclosed comment, script or style counts as a tag. The time is linear in the text's length.
     """
-    literal = re.sub(r"[\\$]", r"\\\g<0>", separator)
-    return _substitute(F.regexp_replace(column(text), MARKUP, literal), ENTITY, _decode_entity)
+    raw, literal = column(text), re.sub(r"[\\$]", r"\\\g<0>", separator)
+    after_markup = F.substring_index(raw, ">", -1)
+    marked_up = F.left(raw, F.length(raw) - F.length(after_markup))
+    has_content = raw.rlike(f"<(?i:{'|'.join(CLOSERS)})")
+    closed = F.when(has_content, _unclosed_as_tags(marked_up)).otherwise(marked_up)
+    plain = F.concat(F.regexp_replace(closed, MARKUP, literal), after_markup)
+    return _substitute(plain, ENTITY, _decode_entity, raw.contains("&"))
 
 
 def strip_accents(text: ColumnOrName) -> Column:
     """The compatibility decomposition (NFKD) of the text, without combining marks."""
-    return _substitute(column(text), NON_ASCII, _drop_marks)
+    raw = column(text)
+    return _substitute(raw, NON_ASCII, _drop_marks, F.octet_length(raw) > F.length(raw))
 
 
 def split_sentences(text: ColumnOrName, abbreviations: Collection[str] = ABBREVIATIONS) -> Column:

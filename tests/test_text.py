@@ -1,6 +1,9 @@
 """Cleaning, splitting and stemming text. All texts, broken markup included, are made up."""
 
+import random
+import re
 import sys
+import time
 import unicodedata
 from html.entities import html5
 
@@ -34,6 +37,22 @@ def test_markup_leaves_no_gap(spark):
     check(spark, text.strip_html("x", separator="$"), {"good<br>film": "good$film"})
 
 
+def test_markup_is_removed_as_by_one_plain_pattern(spark):
+    parts = ["<!--", "-->", "<!-->", "<script>", "</script >", "<STYLE", "</style>", *"<>a-é\n"]
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(3000)]
+    plain = re.compile(text.MARKUP.replace("*+", "*"))
+    check(spark, text.strip_html("x"), {item: plain.sub("", item) for item in texts})
+
+
+def test_a_megabyte_of_unclosed_markup_is_cleaned_whole_in_seconds(spark):
+    units = {"<!-- >a": "a", "<script>b": "b", "<style>c": "c", "<a ": "<a ", "<!--": "<!--"}
+    started = time.monotonic()
+    cases = {unit * 200_000: left * 200_000 for unit, left in units.items()}
+    check(spark, text.strip_html("x"), cases)
+    assert time.monotonic() - started < 60
+
+
 def test_entities_are_decoded_once(spark):
     cases = {
         "&amp;lt;": "&lt;",
@@ -41,6 +60,7 @@ def test_entities_are_decoded_once(spark):
         "&#39;&#xEF;&#X41;&#127916;&#150;": "'ïA🎬–",
         "&zzq; &amp &notit; &; Q&A": "&zzq; &amp &notit; &; Q&A",
         "&am<b>p;": "&",
+        "a&#1;b&#127;c&#xFFFF;d": "a\x01b\x7fc\uffffd",
         "&#0;&#xD800;&#" + "9" * 5000 + ";": "\N{REPLACEMENT CHARACTER}" * 3,
     }
     named = {f"&{name}": letters for name, letters in html5.items() if name.endswith(";")}
