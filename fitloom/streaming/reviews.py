@@ -9,8 +9,8 @@ from fitloom.functions.text import extract_terms, strip_quotes
 from fitloom.operators.bayes import NaiveBayes
 from fitloom.operators.cleaning import binary_labelled
 from fitloom.operators.terms import count_terms
-from fitloom.sources.sinks import read_upserted, upsert
 from fitloom.streaming.batches import append_batch, read_batches, start_batches
+from fitloom.streaming.state import RunningSums
 
 PREDICTION_SCHEMA = "line_id long, id string, log_odds double, predicted int"
 COUNT_SCHEMA = "sentiment int, term string, occurrences long, n_reviews long"
@@ -38,26 +38,30 @@ def read_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/predictions", PREDICTION_SCHEMA)
 
 
+def _term_counts(spark: SparkSession, folder: str) -> RunningSums:
+    return RunningSums(spark, f"{folder}/term_counts", COUNT_SCHEMA, ["sentiment", "term"])
+
+
 def start_term_counts(
     reviews: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the counts behind naive Bayes and TF-IDF current, without reading old reviews again."""
     terms = F.array_append(extract_terms("review"), EVERY_REVIEW)
-    totals = (
-        count_terms(binary_labelled(reviews, "sentiment"), terms, ["sentiment"])
-        .groupBy("sentiment", "term")
-        .agg(F.sum("n").alias("occurrences"), F.count("*").alias("n_reviews"))
-    )
 
-    def store(changed: DataFrame, _: int) -> None:
-        upsert(changed, f"{folder}/term_counts", ["sentiment", "term"], "sentiment")
+    def add(arrived: DataFrame, batch_no: int) -> None:
+        increments = (
+            count_terms(spread(arrived), terms, ["sentiment"])
+            .groupBy("sentiment", "term")
+            .agg(F.sum("n").alias("occurrences"), F.count("*").alias("n_reviews"))
+        )
+        _term_counts(arrived.sparkSession, folder).add(increments, batch_no)
 
-    return start_batches(totals, store, folder, interval, "update")
+    return start_batches(binary_labelled(reviews, "sentiment"), add, folder, interval)
 
 
 def read_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per sentiment and term: its `occurrences`, `n_reviews` with it, and all `class_reviews`."""
-    counts = read_upserted(spark, f"{folder}/term_counts", COUNT_SCHEMA)
+    counts = _term_counts(spark, folder).read()
     is_total = F.col("term") == EVERY_REVIEW
     one_row_per_sentiment = counts.where(is_total).select(
         "sentiment", F.col("n_reviews").alias("class_reviews")

@@ -9,8 +9,9 @@ from fitloom.functions.dates import parse_timestamp
 from fitloom.operators.density import density_grid
 from fitloom.plans.taxi.profiles import map_cells
 from fitloom.plans.taxi.rides import FEATURES, TRIP_MEASURES, feature_table, label_rides
-from fitloom.sources.sinks import read_upserted, upsert, write_table
+from fitloom.sources.sinks import read_upserted, upsert
 from fitloom.streaming.batches import append_batch, read_batches, start_batches
+from fitloom.streaming.state import WaitingRows
 
 FARE_MEASURES = ("payment_type", "fare_amount", "tip_amount")
 FEATURE_SCHEMA = "line_id long, tipped int, " + ", ".join(
@@ -27,24 +28,20 @@ def start_ride_features(
 
     Either may come first, by any length of time. A stream-to-stream join would have to keep all
     rows for ever to allow that. A line has only one partner, though, so here only the lines that
-    still wait for theirs are kept.
+    still wait for theirs are kept, and a batch touches only those whose ids lie near its own.
     """
     halves = trips.select("line_id", F.struct(*TRIP_MEASURES).alias("trip")).unionByName(
         fares.select("line_id", F.struct(*FARE_MEASURES).alias("fare")), allowMissingColumns=True
     )
 
     def pair_up(arrived: DataFrame, batch_no: int) -> None:
-        # Batches take turns between two waiting lists, so a repeated batch finds its input intact.
-        before, after = (f"{folder}/waiting_{turn % 2}" for turn in (batch_no - 1, batch_no))
-        if batch_no > 0:
-            waiting = arrived.sparkSession.read.schema(arrived.schema).parquet(before)
-            arrived = arrived.union(waiting)
+        waiting = WaitingRows(f"{folder}/waiting", arrived, "line_id", batch_no)
         either = [F.any_value(half, ignoreNulls=True).alias(half) for half in ("trip", "fare")]
-        lines = materialize(arrived.groupBy("line_id").agg(*either))
+        lines = materialize(arrived.union(waiting.rows).groupBy("line_id").agg(*either))
         paired = F.col("trip").isNotNull() & F.col("fare").isNotNull()
         rides = label_rides(lines.where(paired).select("line_id", "trip.*", "fare.*"))
         append_batch(feature_table(rides), f"{folder}/features", batch_no)
-        write_table(lines.where(~paired), after)
+        waiting.replace(lines.where(~paired))
 
     return start_batches(halves, pair_up, folder, interval)
 
