@@ -3,14 +3,20 @@
 Vectors must all have the same length and hold no missing value.
 
 `search` is the interface and chooses the method. `blocks` compares queries with corpus rows
-inside tasks. `cells` and `pivots` decide which queries meet which rows: the first by centres that
-are broadcast, the second by a table of them for a corpus of any size.
+inside tasks. `cells` and `pivots` decide which queries meet which rows: the first for the exact
+search of a large corpus, the second for the approximate search.
 """
 
 from fitloom.operators.neighbours.search import (
     NeighbourClassifier,
     approximate_neighbours,
+    leave_one_out_votes,
     nearest_neighbours,
 )
 
-__all__ = ["NeighbourClassifier", "approximate_neighbours", "nearest_neighbours"]
+__all__ = [
+    "NeighbourClassifier",
+    "approximate_neighbours",
+    "leave_one_out_votes",
+    "nearest_neighbours",
+]

@@ -80,13 +80,20 @@ def broadcast_search(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame
     return queries.mapInArrow(search, _match_schema(queries, corpus))
 
 
+def best_matches(matches: DataFrame, k: int) -> DataFrame:
+    """The k best of each query's matches from several blocks, with their `place` among all."""
+    nearest_first = Window.partitionBy("_query").orderBy("distance", "neighbour_id")
+    placed = matches.withColumn("place", F.row_number().over(nearest_first))
+    return placed.where(F.col("place") <= k)
+
+
 def search_cells(routed: DataFrame, corpus: DataFrame, k: int, rows_per_block: int) -> DataFrame:
     """The k best per query, among the corpus rows whose `_cell` is in the query's `_cells`.
 
     The queries and the rows of a crowded cell are each dealt into blocks, and a task gets one
-    block of both. The corpus is read twice, so it should be materialized.
+    block of both. Both sides are read twice, so they should be materialized.
     """
-    visits = materialize(routed).select("_query", "_vector", F.explode("_cells").alias("_cell"))
+    visits = routed.select("_query", "_vector", F.explode("_cells").alias("_cell"))
 
     def blocks_needed(df: DataFrame, name: str) -> DataFrame:
         needed = df.groupBy("_cell").agg(F.ceil(F.count("*") / rows_per_block).alias(name))
@@ -108,11 +115,9 @@ def search_cells(routed: DataFrame, corpus: DataFrame, k: int, rows_per_block: i
     def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
         return _match(query_block, corpus_block.drop_columns(BLOCK).sort_by("neighbour_id"), k)
 
-    nearest_first = Window.partitionBy("_query").orderBy("distance", "neighbour_id")
-    return (
+    matches = (
         deal(visits, "_query", "_query_block", "_corpus_block")
         .cogroup(deal(corpus, "neighbour_id", "_corpus_block", "_query_block"))
         .applyInArrow(search, _match_schema(routed, corpus))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
     )
+    return best_matches(matches, k)

@@ -1,8 +1,8 @@
-"""Searching a corpus that is divided into cells around k-means centres.
+"""Exact search in a corpus that is divided into cells around k-means centres.
 
-A query first visits the cells nearest to it, which is all that the approximate search does. That
-bounds its k-th distance. The exact search then visits every cell that the triangle inequality
-cannot rule out (Lu, Shen, Chen and Ooi, 2012).
+Cells that lie near each other are stored and searched together, as a bundle. A query first visits
+the bundle of its own cell, which bounds its k-th distance. It then visits those other bundles
+that the triangle inequality cannot rule out (Lu, Shen, Chen and Ooi, 2012).
 """
 
 import math
@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 from fitloom.execution import materialize
 from fitloom.functions.columns import long_array
 from fitloom.functions.matrices import as_matrix, in_chunks, lists_where, squared_distances
-from fitloom.operators.neighbours.blocks import DISTANCES_AT_ONCE, closest, search_cells
+from fitloom.operators.neighbours.blocks import (
+    DISTANCES_AT_ONCE,
+    best_matches,
+    closest,
+    search_cells,
+)
 from fitloom.operators.splits import random_sample
 
 MAX_CELLS = 2048
 SAMPLED_ROWS_PER_CELL = 12
 MIN_SAMPLE = 2000
 KMEANS_PASSES = 5
-TRIAL_QUERIES = 256
-ROWS_PER_BUNDLE = 5000
-# The exact search needs no more than a fair bound from its first visits.
-RECALL_FOR_BOUND = 0.5
+# Sending a query to a small cell costs more than searching it, so such cells go in bundles.
+ROWS_PER_BUNDLE = 20_000
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,16 +51,15 @@ def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres[tour]
 
 
-def _visits_for_recall(sample: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of its nearest cells hold the wanted share of a sampled row's own neighbours."""
-    if len(sample) <= k:
-        return len(centres)
-    trials = sample[-TRIAL_QUERIES:]
-    neighbours = closest(trials, sample, k + 1)[0][:, 1:]
-    cells = _nearest_centre(sample[neighbours.ravel()], centres)[0].reshape(neighbours.shape)
-    cell_ranks = squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
-    needed = np.take_along_axis(cell_ranks, cells, axis=1) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+def _bundles(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """The first cells of bundles, in which consecutive cells hold up to `capacity` rows."""
+    firsts, filled = [0], 0
+    for cell, size in enumerate(sizes):
+        if filled and filled + size > capacity:
+            firsts.append(cell)
+            filled = 0
+        filled += size
+    return np.array(firsts)
 
 
 @dataclass(frozen=True)
@@ -67,22 +69,22 @@ class _Cells:
     centres: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
-    first_visits: int
+    bundle_starts: np.ndarray
     k: int
 
+    def _in_bundles(self, chosen: np.ndarray) -> np.ndarray:
+        return np.logical_or.reduceat(chosen & (self.sizes > 0), self.bundle_starts, axis=1)
+
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """The cells to visit first: the nearest ones, and enough of them to hold k rows."""
+        """The bundles to visit first: those of the nearest cells that together hold k rows."""
         order = squared_distances(vectors, self.centres).argsort(axis=1, kind="stable")
         sizes = self.sizes[order]
-        wanted = (np.arange(len(self.centres)) < self.first_visits) | (
-            sizes.cumsum(axis=1) - sizes < self.k
-        )
-        chosen = np.zeros_like(wanted)
-        np.put_along_axis(chosen, order, wanted, axis=1)
-        return chosen & (self.sizes > 0)
+        chosen = np.zeros(order.shape, bool)
+        np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < self.k, axis=1)
+        return self._in_bundles(chosen)
 
     def within(self, queries: np.ndarray) -> np.ndarray:
-        """The cells that may hold a row within the bound that follows each query's vector.
+        """The bundles that may hold a row within the bound that follows each query's vector.
 
         No row of a cell is nearer than the cell's enclosing ball, nor than the plane that
         separates the cell from the query's own.
@@ -94,11 +96,11 @@ class _Cells:
         excess = squares - squares.min(axis=1, keepdims=True)
         to_plane = excess / (2 * apart + noise + np.finfo(float).tiny)
         least = np.maximum(np.sqrt(squares) - self.radii, to_plane)
-        return (least <= bounds + noise) & (self.sizes > 0)
+        return self._in_bundles(least <= bounds + noise)
 
 
-def _divide(corpus: DataFrame, k: int, recall: float) -> tuple[DataFrame, _Cells]:
-    """The corpus with each row's `_cell`, and the description of the cells."""
+def _divide(corpus: DataFrame, k: int, bundle_rows: int) -> tuple[DataFrame, _Cells]:
+    """The corpus with each row's bundle as its `_cell`, and the description of the cells."""
     context = corpus.sparkSession.sparkContext
     wanted = min(MAX_CELLS, math.isqrt(corpus.count()))
     drawn = random_sample(corpus, "neighbour_id", max(MIN_SAMPLE, wanted * SAMPLED_ROWS_PER_CELL))
@@ -115,15 +117,15 @@ def _divide(corpus: DataFrame, k: int, recall: float) -> tuple[DataFrame, _Cells
     extents = located.groupBy("_at.cell").agg(F.count("*"), F.max("_at.distance"))
     for cell, size, radius in extents.collect():
         sizes[cell], radii[cell] = size, radius
-    first_visits = _visits_for_recall(sample, centres.value, k, recall)
-    cells = _Cells(centres.value, sizes, radii, first_visits, k)
-    return located.withColumn("_cell", F.col("_at.cell")).drop("_at"), cells
+    cells = _Cells(centres.value, sizes, radii, _bundles(sizes, bundle_rows), k)
+    bundle_of = long_array(np.searchsorted(cells.bundle_starts, range(len(sizes)), "right") - 1)
+    return located.withColumn("_cell", bundle_of[F.col("_at.cell")].cast("int")).drop("_at"), cells
 
 
 def _cell_lists(
     spark: SparkSession, cells: _Cells, choose: Callable[..., np.ndarray], inputs: Column
 ) -> Column:
-    """Per row of `inputs`, the cells that `choose`, a method of `_Cells`, marks for it."""
+    """Per row of `inputs`, the bundles that `choose`, a method of `_Cells`, marks for it."""
     shared = spark.sparkContext.broadcast(vars(cells))
 
     @F.arrow_udf("array<int>")
@@ -135,43 +137,18 @@ def _cell_lists(
     return chosen(inputs)
 
 
-def _search_nearest(
-    queries: DataFrame, corpus: DataFrame, cells: _Cells, rows_per_block: int
-) -> DataFrame:
-    nearest = _cell_lists(queries.sparkSession, cells, _Cells.nearest, F.col("_vector"))
-    return search_cells(queries.withColumn("_cells", nearest), corpus, cells.k, rows_per_block)
-
-
-def _bundles(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Number the cells so that consecutive small ones share a bundle of up to `capacity` rows."""
-    numbers, bundle, filled = [], 0, 0
-    for size in sizes:
-        if filled and filled + size > capacity:
-            bundle, filled = bundle + 1, 0
-        numbers.append(bundle)
-        filled += size
-    return np.array(numbers)
-
-
-def approximate_cell_search(
-    queries: DataFrame, corpus: DataFrame, k: int, recall: float, rows_per_block: int
-) -> DataFrame:
-    """The k best per query in as many of its nearest cells as `recall` needs on a sample."""
-    return _search_nearest(queries, *_divide(corpus, k, recall), rows_per_block)
-
-
 def exact_cell_search(
     queries: DataFrame, corpus: DataFrame, k: int, rows_per_block: int
 ) -> DataFrame:
-    """The true k best per query in a corpus of any size."""
-    corpus, cells = _divide(corpus, k, RECALL_FOR_BOUND)
-    found = _search_nearest(queries, corpus, cells, rows_per_block)
-    bounded = queries.join(found.groupBy("_query").agg(F.max("distance").alias("_bound")), "_query")
+    """The true k best per query in a corpus of any size. No query meets any row twice."""
+    spark = queries.sparkSession
+    corpus, cells = _divide(corpus, k, min(rows_per_block, ROWS_PER_BUNDLE))
+    nearest = _cell_lists(spark, cells, _Cells.nearest, F.col("_vector"))
+    routed = materialize(queries.withColumn("_cells", nearest))
+    first = materialize(search_cells(routed, corpus, k, rows_per_block))
+
+    bounded = routed.join(first.groupBy("_query").agg(F.max("distance").alias("_bound")), "_query")
     with_bound = F.array_append(F.col("_vector").cast("array<double>"), F.col("_bound"))
-    open_cells = _cell_lists(queries.sparkSession, cells, _Cells.within, with_bound)
-
-    # Sending a query to a small cell costs more than searching it, so such cells go in bundles.
-    bundle_of = long_array(_bundles(cells.sizes, min(rows_per_block, ROWS_PER_BUNDLE)))
-    open_bundles = F.array_distinct(F.transform(open_cells, lambda cell: bundle_of[cell]))
-    bundled = corpus.withColumn("_cell", bundle_of[F.col("_cell")])
-    return search_cells(bounded.withColumn("_cells", open_bundles), bundled, k, rows_per_block)
+    unvisited = F.array_except(_cell_lists(spark, cells, _Cells.within, with_bound), "_cells")
+    rerouted = materialize(bounded.withColumn("_cells", unvisited))
+    return best_matches(first.unionByName(search_cells(rerouted, corpus, k, rows_per_block)), k)

@@ -1,72 +1,62 @@
-"""Approximate search whose cost per query stays about level however large the corpus grows.
+"""Approximate search in the cells around randomly drawn corpus rows, the pivots.
 
-Broadcast centres are limited in number, so their cells would grow with the corpus. Beyond a
-certain size, a fixed share of the corpus rows serve as centres instead. These pivots are a
-table, and finding the nearest of them is the same search again on a far smaller corpus.
+A corpus of n rows has about the root of n pivots. Every row is at home with its nearest pivot,
+and a query visits the cells of its nearest few. The pivots are a table, and are found by exact
+search, so the method is the same at every size.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize
-from fitloom.functions.columns import seeded_hash
 from fitloom.operators.neighbours.blocks import search_cells
-from fitloom.operators.neighbours.cells import MAX_CELLS, TRIAL_QUERIES, approximate_cell_search
 from fitloom.operators.splits import random_sample
 
-MAX_ROWS_WITHOUT_PIVOTS = MAX_CELLS**2
-ROWS_PER_PIVOT = 1024
+TRIAL_QUERIES = 256
 FIRST_TRIAL_VISITS = 64
 
-
-def _search_everything(
-    trials: DataFrame, corpus: DataFrame, k: int, rows_per_block: int
-) -> DataFrame:
-    """The true k best for a few queries, in one pass over the corpus."""
-    one_cell = corpus.withColumn("_cell", F.lit(0))
-    return search_cells(trials.withColumn("_cells", F.array(F.lit(0))), one_cell, k, rows_per_block)
+ExactSearch = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
 def _visits_for_recall(
-    trials: DataFrame, true_homes: DataFrame, pivots: DataFrame, recall: float, rows_per_block: int
+    trials: DataFrame, true_homes: DataFrame, pivots: DataFrame, recall: float, exact: ExactSearch
 ) -> int:
     """How many nearest pivots are home to the wanted share of the trials' true neighbours."""
     looked_at = FIRST_TRIAL_VISITS
     while True:
-        ranked = _search_everything(trials, pivots, looked_at, rows_per_block)
-        places = true_homes.join(ranked, ["_query", "neighbour_id"], "left")
+        places = true_homes.join(exact(trials, pivots, looked_at), true_homes.columns, "left")
         place = F.coalesce("place", F.lit(looked_at + 1))
-        needed = places.agg(F.percentile_approx(place, recall)).first()[0] or 1
+        needed = math.ceil(places.agg(F.percentile(place, recall)).first()[0] or 1)
         if needed <= looked_at:
             return needed
         looked_at *= 4
 
 
 def approximate_search(
-    queries: DataFrame, corpus: DataFrame, k: int, recall: float, rows_per_block: int
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    recall: float,
+    rows_per_block: int,
+    exact: ExactSearch,
 ) -> DataFrame:
-    """About the k best per query in a materialized, non-empty corpus."""
-    n = corpus.count()
-    if n <= MAX_ROWS_WITHOUT_PIVOTS:
-        return approximate_cell_search(queries, corpus, k, recall, rows_per_block)
-
-    # Seeding by size makes each level of pivots draw afresh.
-    is_pivot = seeded_hash("neighbour_id", n) % ROWS_PER_PIVOT == 0
-    pivots = materialize(corpus.where(is_pivot).select("neighbour_id", "_vector"))
-
-    def nearest_pivots(rows: DataFrame, count: int) -> DataFrame:
-        found = approximate_search(rows, pivots, count, recall, rows_per_block)
-        return found.groupBy("_query").agg(F.collect_list("neighbour_id").alias("_cells"))
-
-    stored = corpus.withColumn("_query", F.col("neighbour_id"))
-    homed = stored.join(nearest_pivots(stored.select("_query", "_vector"), 1), "_query")
-    # A pivot is at home with itself, so any k cells hold at least k rows.
-    home = F.when(is_pivot, F.col("neighbour_id")).otherwise(F.col("_cells")[0])
-    homed = materialize(homed.select(*corpus.columns, home.alias("_cell")))
+    """About the k best per query in a materialized corpus."""
+    rows = corpus.select("neighbour_id", "_vector")
+    pivots = materialize(random_sample(rows, "neighbour_id", math.isqrt(corpus.count())))
+    homes = exact(rows.toDF("_query", "_vector"), pivots, 1).select("_query", "neighbour_id")
+    homed = corpus.join(homes.toDF("neighbour_id", "_cell"), "neighbour_id")
+    homed = materialize(homed.select(*corpus.columns, "_cell"))
+    # Of pivots that are alike, only the first has any rows. Without the rest, k cells hold k rows.
+    inhabited = homed.select(F.col("_cell").alias("neighbour_id")).distinct()
+    pivots = materialize(pivots.join(inhabited, "neighbour_id"))
 
     trials = materialize(random_sample(queries, "_query", TRIAL_QUERIES))
-    truth = _search_everything(trials, homed.withColumnRenamed("_cell", "_home"), k, rows_per_block)
+    truth = exact(trials, homed.withColumnRenamed("_cell", "_home"), k)
     true_homes = materialize(truth.select("_query", F.col("_home").alias("neighbour_id")))
-    visits = max(k, _visits_for_recall(trials, true_homes, pivots, recall, rows_per_block))
-    routed = queries.join(nearest_pivots(queries, visits), "_query")
+    visits = max(k, _visits_for_recall(trials, true_homes, pivots, recall, exact))
+    cells = exact(queries, pivots, visits).groupBy("_query").agg(F.collect_list("neighbour_id"))
+    routed = materialize(queries.join(cells.toDF("_query", "_cells"), "_query"))
     return search_cells(routed, homed, k, rows_per_block)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def _finish(matches: DataFrame, key: str) -> DataFrame:
     return matches.select(F.col("_query").alias(key), "place", "neighbour_id", *others)
 
 
+def _exact_search(
+    queries: DataFrame, corpus: DataFrame, k: int, broadcast_bytes: int, rows_per_block: int
+) -> DataFrame:
+    if measured_bytes(corpus) <= broadcast_bytes:
+        return broadcast_search(queries, corpus, k)
+    return exact_cell_search(queries, corpus, k, rows_per_block)
+
+
 def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
@@ -50,9 +59,7 @@ def nearest_neighbours(
     is measured to be small is broadcast; a larger one is searched cell by cell.
     """
     queries, corpus = _prepare(queries, corpus, k, key, vector)
-    if measured_bytes(corpus) <= broadcast_bytes:
-        return _finish(broadcast_search(queries, corpus, k), key)
-    return _finish(exact_cell_search(queries, corpus, k, rows_per_block), key)
+    return _finish(_exact_search(queries, corpus, k, broadcast_bytes, rows_per_block), key)
 
 
 def approximate_neighbours(
@@ -62,6 +69,7 @@ def approximate_neighbours(
     key: str,
     vector: str = "features",
     recall: float = 0.99,
+    broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Like `nearest_neighbours`, but searching only the cells nearest to each query.
@@ -70,9 +78,32 @@ def approximate_neighbours(
     queries finds a share of `recall` of its true neighbours.
     """
     queries, corpus = _prepare(queries, corpus, k, key, vector)
-    if corpus.isEmpty():
-        return _finish(broadcast_search(queries, corpus, k), key)
-    return _finish(approximate_search(queries, corpus, k, recall, rows_per_block), key)
+    exact = partial(_exact_search, broadcast_bytes=broadcast_bytes, rows_per_block=rows_per_block)
+    return _finish(approximate_search(queries, corpus, k, recall, rows_per_block, exact), key)
+
+
+def leave_one_out_votes(
+    labelled: DataFrame, label: str, key: str, max_k: int, vector: str = "features"
+) -> DataFrame:
+    """Per row and `k` up to `max_k`, its label and the one `predicted` by its k nearest others.
+
+    One search serves every k. A row never votes for itself, but its copies do. A row that has no
+    other row gets no votes, and so does not appear.
+    """
+    rows = labelled.select(key, vector, label)
+    matches = nearest_neighbours(rows, rows, max_k + 1, key, vector)
+    voters = (
+        matches.where(F.col("neighbour_id") != column(key))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("place", label)))[label].alias("_voters"))
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
+    )
+    votes = (
+        voters.select(key, "k", F.explode(F.slice("_voters", 1, F.col("k"))).alias("_vote"))
+        .groupBy(key, "k")
+        .agg(F.mode("_vote", deterministic=True).alias("predicted"))
+    )
+    return rows.drop(vector).join(votes, key)
 
 
 @dataclass(frozen=True)

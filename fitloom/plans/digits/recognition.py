@@ -9,17 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.execution import materialize, spread
+from fitloom.execution import materialize, small_table, spread
 from fitloom.functions.numeric import is_complete_vector
 from fitloom.operators.encoding import binarize_labels
 from fitloom.operators.metrics import accuracy, multiclass_auc, with_measures
 from fitloom.operators.neighbours import (
     NeighbourClassifier,
     approximate_neighbours,
+    leave_one_out_votes,
     nearest_neighbours,
 )
 from fitloom.operators.ordering import with_row_number
 from fitloom.operators.splits import ordered_parts, train_and_test
+from fitloom.operators.tuning import mark_best
 from fitloom.plans.submissions import rows_to_score, submission_rows
 from fitloom.sources.sinks import output_folder, write_predictions
 from fitloom.sources.tables import load_table
@@ -112,6 +114,23 @@ def digit_multiclass_auc(spark: SparkSession, data_dir: str, n_pixels: int = PIX
     return multiclass_auc(_holdout_predictions(spark, data_dir, n_pixels), "label")
 
 
+def digit_neighbour_count_search(
+    spark: SparkSession, data_dir: str, max_k: int = 10, n_pixels: int = PIXELS
+) -> DataFrame:
+    """Choose how many neighbours should vote, by leave-one-out accuracy on all labelled images.
+
+    An image without neighbours counts as wrong. Of equally accurate counts, the lowest is `best`.
+    """
+    images = spread(_labelled_images(spark, data_dir, n_pixels))
+    votes = leave_one_out_votes(images, "label", "line_id", max_k, "pixels")
+    is_right = F.col("predicted") == F.col("label")
+    correct, n = dict(votes.groupBy("k").agg(F.count_if(is_right)).collect()), images.count()
+    tallies = [(k, n, correct.get(k, 0)) for k in range(1, max_k + 1)]
+    results = small_table(spark, tallies, "param_id int, n long, n_correct long")
+    measured = results.withColumn("accuracy", F.try_divide("n_correct", "n"))
+    return mark_best(measured, "accuracy").withColumnRenamed("param_id", "k")
+
+
 def digit_label_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each image and each digit that occurs, whether the image is labelled as that digit."""
     labels = load_table(spark, data_dir, "digits").select("line_id", "label")

@@ -50,6 +50,24 @@ UNION ALL SELECT 'macro', sum(support)::BIGINT, avg(auc) FROM areas WHERE class
 UNION ALL SELECT 'weighted', sum(support)::BIGINT, sum(auc * support) / sum(support)
           FROM areas WHERE class IS NOT NULL"""
 
+DIGIT_NEIGHBOUR_COUNT_SEARCH = f"""
+WITH images AS (SELECT * FROM digits WHERE {_VALID} AND label IS NOT NULL),
+others AS (
+    SELECT line_id, label, row_number() OVER (PARTITION BY line_id ORDER BY place) AS place
+    FROM ({_neighbours("images", "images", 11)}) WHERE neighbour_id <> line_id),
+votes AS (
+    SELECT line_id, k, label FROM (SELECT *, unnest(generate_series(place, 10)) AS k FROM others)
+    GROUP BY line_id, k, label
+    QUALIFY row_number() OVER (PARTITION BY line_id, k ORDER BY count(*) DESC, label) = 1),
+tallies AS (
+    SELECT k::INT AS k, (SELECT count(*) FROM images) AS n, count(line_id) AS n_correct
+    FROM generate_series(1, 10) counts(k)
+    LEFT JOIN (FROM votes SEMI JOIN images USING (line_id, label)) USING (k)
+    GROUP BY k)
+SELECT *, n_correct / nullif(n, 0) AS accuracy,
+       n > 0 AND row_number() OVER (ORDER BY n_correct DESC, k) = 1 AS best
+FROM tallies"""
+
 DIGIT_LABEL_INDICATORS = """
 SELECT line_id, class_label, (label IS NOT DISTINCT FROM class_label)::INT AS indicator
 FROM (SELECT *, unnest((SELECT list_distinct(list(label)) FROM digits)) AS class_label

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from fitloom.operators.neighbours import (
     NeighbourClassifier,
     approximate_neighbours,
+    cells,
+    leave_one_out_votes,
     nearest_neighbours,
-    pivots,
 )
+from fitloom.operators.neighbours.blocks import search_cells
 from tests import brute_force
-from tests.support import assert_rows, values
+from tests.support import assert_rows, run_sql, values
 
 BOTH_WAYS = pytest.mark.parametrize(
     "options", [{}, {"broadcast_bytes": 0, "rows_per_block": 25}], ids=["broadcast", "cells"]
@@ -61,12 +63,42 @@ def test_fewer_rows_than_neighbours(spark, options, n_queries, n_stored):
     assert_rows(found, brute_force.nearest(queries, corpus, 5))
 
 
-@pytest.mark.parametrize("method", ["cells", "pivots"])
+def test_no_image_searches_a_cell_twice(spark, sample_dir, monkeypatch):
+    visits = []
+
+    def recording(routed, *arguments):
+        visits.extend(routed.select("_query", F.explode("_cells")).collect())
+        return search_cells(routed, *arguments)
+
+    monkeypatch.setattr(cells, "search_cells", recording)
+    valid_images = "SELECT pixels FROM {} WHERE list_count(pixels) = 196"
+    queries, corpus = (
+        np.array(run_sql(sample_dir, valid_images.format(name))[0].to_pylist(), float)
+        for name in ("digits_to_score", "digits")
+    )
+    options = {"broadcast_bytes": 0, "rows_per_block": 50}
+    found = nearest_neighbours(vectors(spark, queries), vectors(spark, corpus), 5, "id", **options)
+    assert_rows(found, brute_force.nearest(queries, corpus, 5))
+    assert len(queries) < len(visits) == len(set(visits))
+
+
+def test_a_row_never_votes_for_itself_but_its_copies_do(spark):
+    points = vectors(spark, np.array([[0.0], [0.0], [0.0], [0.0], [9.0]]))
+    labelled = points.withColumn("label", F.array(*map(F.lit, [3, 2, 1, 1, 0]))[F.col("id")])
+    votes = leave_one_out_votes(labelled, "label", "id", max_k=2)
+    assert values(votes.where("k = 1"), "predicted") == [2, 3, 3, 3, 3]
+    assert values(votes.where("k = 2"), "predicted") == [1, 1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("n_stored", [3, 0])
+def test_approximate_search_gives_all_rows_of_a_tiny_corpus(spark, n_stored):
+    corpus, queries = clustered(5, n_stored), clustered(6, 4)
+    found = approximate_neighbours(vectors(spark, queries), vectors(spark, corpus), 5, "id")
+    assert_rows(found, brute_force.nearest(queries, corpus, 5))
+
+
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])
-def test_approximate_search_finds_nearly_all_true_neighbours(spark, monkeypatch, shape, method):
-    if method == "pivots":
-        monkeypatch.setattr(pivots, "MAX_ROWS_WITHOUT_PIVOTS", 1000)
-        monkeypatch.setattr(pivots, "ROWS_PER_PIVOT", 16)
+def test_approximate_search_finds_nearly_all_true_neighbours(spark, shape):
     rows = clustered(7, 3200) if shape == "clustered" else np.random.default_rng(8).random(
         (3200, 40)
     )
