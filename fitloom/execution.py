@@ -1,6 +1,7 @@
 """Habits shared by all jobs: durable intermediates, checked collects and concurrent fits."""
 
 import atexit
+import math
 import pickle
 import tempfile
 import threading
@@ -81,6 +82,14 @@ def task_count(df: DataFrame, work: int, work_per_task: int) -> int:
     return min(max(cores, df.rdd.getNumPartitions()), max(2, work // work_per_task))
 
 
+def fixed_task_count(work: int, work_per_task: int) -> int:
+    """How many partitions a fit should use if its result depends on them.
+
+    The count follows from the work alone. With more work, tasks grow in number and size alike.
+    """
+    return max(2, math.isqrt(work // work_per_task))
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized table, and fail rather than truncate if it exceeds `limit` rows."""
     rows = df.limit(limit + 1).collect()

@@ -26,6 +26,23 @@ def _added(partial_sums: pa.Table, size: int) -> np.ndarray:
     return sum((np.frombuffer(part.as_buffer()) for part in partial_sums["total"]), np.zeros(size))
 
 
+def add_partial_sums(sums: DataFrame, sources: int, size: int, fan_in: int = FAN_IN) -> np.ndarray:
+    """Add up the `total`s, each the bytes of `size` doubles, of `source`s numbered from 0.
+
+    They are merged in a tree, so that no task, and not the caller either, receives more than
+    `fan_in` arrays.
+    """
+
+    def merge(key: tuple, partial_sums: pa.Table) -> pa.Table:
+        merged = _added(partial_sums.sort_by("source"), size)
+        return pa.Table.from_batches([_partial_sum(key[0].as_py(), merged)])
+
+    while sources > fan_in:
+        sums = sums.groupBy(F.floor(F.col("source") / fan_in)).applyInArrow(merge, PARTIAL_SUMS)
+        sources = math.ceil(sources / fan_in)
+    return _added(sums.toArrow().sort_by("source"), size)
+
+
 def sum_over_batches(
     df: DataFrame,
     term: Callable[[pa.RecordBatch, Model], np.ndarray],
@@ -36,24 +53,16 @@ def sum_over_batches(
     """The sum of `term(batch, model)` over all Arrow batches of the materialized `df`.
 
     The model is broadcast, so its size must not grow with the rows. Each task adds up its own
-    batches. Their sums are merged in a tree, so that no task, and not the caller either,
-    receives more than `fan_in` arrays.
+    batches, and `add_partial_sums` the tasks.
     """
-    size, shared = math.prod(shape), share(df.sparkSession, model)
+    shared = share(df.sparkSession, model)
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = (term(batch, shared.value) for batch in batches if batch.num_rows)
         yield _partial_sum(TaskContext.get().partitionId(), sum(terms, np.zeros(shape)))
 
-    def merge(key: tuple, partial_sums: pa.Table) -> pa.Table:
-        merged = _added(partial_sums.sort_by("source"), size)
-        return pa.Table.from_batches([_partial_sum(key[0].as_py(), merged)])
-
     sums, sources = df.mapInArrow(sum_task, PARTIAL_SUMS), df.rdd.getNumPartitions()
-    while sources > fan_in:
-        sums = sums.groupBy(F.floor(F.col("source") / fan_in)).applyInArrow(merge, PARTIAL_SUMS)
-        sources = math.ceil(sources / fan_in)
     try:
-        return _added(sums.toArrow().sort_by("source"), size).reshape(shape)
+        return add_partial_sums(sums, sources, math.prod(shape), fan_in).reshape(shape)
     finally:
         shared.destroy()

@@ -8,10 +8,8 @@ with the commonest terms salted otherwise.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fitloom.execution import materialize
 from fitloom.functions.columns import ColumnOrName, column
@@ -22,11 +20,15 @@ from fitloom.operators.ordering import first_rows, with_row_number
 TOP_TERMS_IN_MEMORY = 1000
 
 
-def count_terms(documents: DataFrame, terms: ColumnOrName, keep: Sequence[str]) -> DataFrame:
+def count_terms(
+    documents: DataFrame, terms: ColumnOrName, keep: Sequence[str], keep_empty: bool = False
+) -> DataFrame:
     """One row per document and distinct `term` with its count `n`, beside the columns in `keep`.
 
-    Counts are the lengths of runs in the document's sorted terms, so nothing is shuffled.
+    Counts are the lengths of runs in the document's sorted terms, so nothing is shuffled. With
+    `keep_empty`, a document without terms gets one row, in which the term is null.
     """
+    unpack = F.inline_outer if keep_empty else F.inline
     ordered, ends = F.col("_terms"), F.col("_run_ends")
 
     def run_end(term: Column, place: Column) -> Column:
@@ -39,7 +41,7 @@ def count_terms(documents: DataFrame, terms: ColumnOrName, keep: Sequence[str])
     return (
         documents.select(*keep, F.sort_array(column(terms)).alias("_terms"))
         .withColumn("_run_ends", F.array_remove(F.transform(ordered, run_end), 0))
-        .select(*keep, F.inline(F.transform(ends, run)))
+        .select(*keep, unpack(F.transform(ends, run)))
     )
 
 
@@ -93,26 +95,3 @@ def fit_vocabulary(
         else:
             terms = first_rows(terms, max_features, commonest_first).drop("row_no")
     return Vocabulary(materialize(terms))
-
-
-def with_sparse_features(
-    documents: DataFrame, weights: DataFrame, keys: Sequence[str], vocabulary: Vocabulary
-) -> DataFrame:
-    """Add `features`, an MLlib sparse vector of each document's `weight` per vocabulary term."""
-    numbers = vocabulary.indexed().table.select("term", F.col("term_index").cast("int"))
-    entries = (
-        attach_columns(weights.select(*keys, "term", "weight"), numbers, ["term"], "inner")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("_entries"))
-    )
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(max(1, vocabulary.table.count())).alias("size"),
-        F.coalesce("_entries.term_index", F.array()).alias("indices"),
-        F.coalesce("_entries.weight", F.array()).alias("values"),
-    )
-    # No SQL function builds a sparse vector, but the JSON reader does, and stays in the JVM.
-    holder = T.StructType([T.StructField("vector", VectorUDT())])
-    vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), holder).vector
-    joined = documents.join(entries, list(keys), "left")
-    return joined.withColumn("features", vector).drop("_entries")

@@ -19,6 +19,7 @@ from fitloom.plans.digits import sql as digit_sql
 from fitloom.plans.passengers import features, survival
 from fitloom.plans.passengers import sql as passenger_sql
 from fitloom.plans.reviews import bayes, cleaning, forests, vectors
+from fitloom.plans.reviews import scoring as review_scoring
 from fitloom.plans.reviews import sql as review_sql
 from fitloom.plans.taxi import baselines, clusters, profiles, rides, scoring, tips
 from fitloom.plans.taxi import sql as taxi_sql
@@ -50,6 +51,11 @@ def all_rides(query):
     return query(taxi_sql.RIDE_FEATURES)
 
 
+@pytest.fixture(scope="module")
+def raw_rides(query):
+    return query(f"FROM taxi_trips SEMI JOIN ({taxi_sql.RIDE_FEATURES}) USING (line_id)")
+
+
 def assert_report(folder, labels, scores, least_auc: float) -> float:
     """The written metrics and ROC points both give the true area, and it is good enough."""
     auc = pairwise_auc(labels, scores)
@@ -80,12 +86,11 @@ def test_ride_roc_approximate(run, all_rides):
     assert curve.positives[0] == all_rides.tipped.sum() and len(curve) == 101
 
 
-def test_ride_clusters(spark, sample_dir, run, query):
-    raw = query(f"FROM taxi_trips SEMI JOIN ({taxi_sql.RIDE_FEATURES}) USING (line_id)")
+def test_ride_clusters(spark, sample_dir, run, raw_rides):
     labels, summary = run(clusters.ride_cluster_labels), run(clusters.ride_cluster_summary)
     draws = run(clusters.ride_bandwidth_estimate)
     for side in rides.SIDES:
-        points = raw[list(rides.coordinates(side))].dropna()
+        points = raw_rides[list(rides.coordinates(side))].dropna()
         modes = brute_force.mean_shift_modes(points.to_numpy(), clusters.DEFAULT_BANDWIDTH)
         nearest = [m[2] for m in brute_force.nearest(points.to_numpy(), np.array(modes)[:, 1:3], 1)]
         assert labels[f"{side}_cluster"].dropna().to_dict() == dict(zip(points.index, nearest))
@@ -95,28 +100,39 @@ def test_ride_clusters(spark, sample_dir, run, query):
         assert set(own.n_clusters) == {len(own)}
         drawn = draws[draws.side == side]
         assert drawn.line_id.nunique() == 250
-        assert set(drawn.line_id) <= set(raw.line_id[points.index])
+        assert set(drawn.line_id) <= set(raw_rides.line_id[points.index])
         if side == "pickup":
             assert_rows(clusters.pickup_mean_shift_modes(spark, sample_dir), modes)
 
 
 def test_ride_cluster_indicators(spark, tiny_dir):
     result = clusters.ride_cluster_indicators(spark, tiny_dir).collect()
-    assert result[0].width == len({name for ride in result for name in ride.names})
+    places = {pair for ride in result for pair in zip(ride.names, ride.positions, strict=True)}
+    assert result[0].width == len(places) == len(dict(places))
+    assert {place for _, place in places} == set(range(len(places)))
     for ride in result:
         known = [name for name in clusters.CLUSTER_FEATURES if ride[name] is not None]
         assert ride.names == [f"{name}={ride[name]}" for name in known]
 
 
 @pytest.mark.slow
-def test_taxi_tip_prediction(run, all_rides, tmp_path):
+def test_taxi_tip_prediction(run, all_rides, raw_rides, tmp_path):
     result = run(tips.taxi_tip_prediction, tmp_path)
     assert result.line_id.equals(all_rides.line_id)
     assert result.fold.tolist() == [row >= len(result) / 2 for row in range(len(result))]
     for fold, part in result.groupby("fold"):
         auc = assert_report(tmp_path / f"fold_{fold}", part.tipped, part.probability, 0.70)
         assert part.fold_auc.unique() == pytest.approx([auc])
-    assert set(pd.read_parquet(tmp_path / "clusters").side) == set(rides.SIDES)
+    described, draws = pd.read_parquet(tmp_path / "clusters"), run(clusters.ride_bandwidth_estimate)
+    assert set(described.side) == set(rides.SIDES)
+    for side, own in described.groupby("side"):
+        bandwidth = draws.bandwidth[draws.side == side].unique()
+        assert result[f"{side}_bandwidth"].unique() == pytest.approx(bandwidth)
+        points = raw_rides[list(rides.coordinates(side))].dropna()
+        centres = own.sort_values("cluster_id")
+        nearest = brute_force.nearest(points.values, centres[["latitude", "longitude"]].values, 1)
+        expected = pd.Series(centres.cluster_id.values[[m[2] for m in nearest]], points.index)
+        assert (result[f"{side}_cluster"] == expected.reindex(result.index, fill_value=0)).all()
 
 
 @pytest.mark.slow
@@ -339,9 +355,7 @@ def test_review_submissions(run, query, tmp_path, job):
     assert_review_submission(run(job, tmp_path), query, tmp_path)
 
 
-@pytest.mark.slow
-def test_word_vectors_are_learned_once_and_then_reused(run, query, tmp_path, monkeypatch):
-    learned = run(vectors.word_vectors_train_or_reload, tmp_path).set_index("word")
+def assert_words_that_lean_alike_lie_closer(learned: pd.DataFrame, query) -> None:
     leaning = query(
         f"""SELECT word, avg(sentiment) > 0.5 AS liked
             FROM (SELECT unnest(tokens) AS word, sentiment
@@ -356,6 +370,52 @@ def test_word_vectors_are_learned_once_and_then_reused(run, query, tmp_path, mon
     assert cosines[alike].mean() > cosines[~alike].mean()
     assert matrix.shape[1] == 300 and learned.occurrences.min() >= 30
 
+
+@pytest.mark.slow
+def test_word_vectors_by_sentence(spark, run, query, tmp_path):
+    learned = run(vectors.word_vectors_by_sentence, tmp_path).set_index("word")
+    assert_words_that_lean_alike_lie_closer(learned, query)
+    expected = query(
+        f"""SELECT word, count(*) AS occurrences,
+                   sum(least(place - 1, 5) + least(size - place, 5))::BIGINT AS context_tokens
+            FROM (SELECT unnest(s) AS word, generate_subscripts(s, 1) AS place, len(s) AS size
+                  FROM (SELECT unnest(sentences) AS s FROM (
+                      WITH reviews AS MATERIALIZED (
+                          SELECT row_number() OVER () AS line_id, review
+                          FROM (FROM main.reviews UNION ALL BY NAME FROM reviews_unlabelled))
+                      FROM ({review_sql.REVIEW_SENTENCE_TOKENS}))))
+            GROUP BY word HAVING count(*) >= 30"""
+    )
+    assert learned.drop(columns="vector").equals(expected.set_index("word"))
+    assert vectors.load_learned_vectors(spark, "no data", str(tmp_path)).count() == len(learned)
+
+
+@pytest.mark.slow
+def test_stored_tfidf_models_score_without_the_training_reviews(spark, run, query, tmp_path):
+    result = run(review_scoring.review_tfidf_batch_scoring, tmp_path).sort_values("line_id")
+    test, new = (result[result.source == source] for source in ("test", "score"))
+    assert np.allclose(test.bayes_log_odds, query(review_sql.REVIEW_BAYES_TFIDF).log_odds)
+    assert pairwise_auc(test.sentiment, test.forest_probability) >= 0.80
+    assert new.sentiment.isna().all() and not new.id.dropna().str.contains('"').any()
+
+    odd = pd.DataFrame({"line_id": [-2, -1], "review": [None, "the unheardofword"]})
+    later = pd.concat([odd, query("FROM reviews_to_score")[:20]], ignore_index=True)
+    later.to_parquet(tmp_path / "reviews_to_score.parquet")
+    scores = review_scoring.review_tfidf_scoring(spark, str(tmp_path), str(tmp_path))
+    again = scores.toArrow().to_pandas().sort_values("line_id")
+    assert again.forest_probability[2:].tolist() == new.forest_probability[:20].tolist()
+    assert again.forest_terms[:2].tolist() == [0, 0] and again.forest_terms.median() > 5
+
+
+def test_tfidf_scoring_has_no_rows_if_training_lacks_a_class(spark, query, tmp_path):
+    query("FROM reviews WHERE sentiment = 1").to_parquet(tmp_path / "reviews.parquet")
+    assert review_scoring.review_tfidf_batch_scoring(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.slow
+def test_word_vectors_are_learned_once_and_then_reused(run, query, tmp_path, monkeypatch):
+    learned = run(vectors.word_vectors_train_or_reload, tmp_path).set_index("word")
+    assert_words_that_lean_alike_lie_closer(learned, query)
     monkeypatch.setattr(vectors, "train_word_vectors", None)
     assert_review_submission(
         run(forests.review_embedding_submission, tmp_path, reuse=True), query, tmp_path
@@ -370,3 +430,9 @@ def test_the_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path, cap
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "taxi_tip_prediction" in capsys.readouterr().out
+
+
+def test_the_command_line_wants_a_folder_for_a_job_that_writes(tiny_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["digit_submission", tiny_dir])
+    assert "--output-dir" in capsys.readouterr().err

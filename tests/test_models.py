@@ -104,6 +104,26 @@ def test_trees_find_the_signal_whatever_the_storage_and_survive_saving(spark, ri
     assert values(reloaded.predict(test), "probability") == pytest.approx(chances)
 
 
+def noisy_rows(spark, partitions: int):
+    return spark.range(4000, numPartitions=partitions).selectExpr(
+        "id", "id % 2 AS y", "transform(sequence(1, 9), axis -> hash(id, axis) / 1) AS features"
+    )
+
+
+def test_a_forest_on_many_rows_is_fully_grown_and_the_same_in_any_partitioning(spark):
+    first, second = (
+        trees.fit_random_forest(noisy_rows(spark, partitions), "y", "id", trees=1).model.trees[0]
+        for partitions in (2, 9)
+    )
+    assert first.toDebugString.splitlines()[1:] == second.toDebugString.splitlines()[1:]
+    assert first.getMinInstancesPerNode() == 1 and first.numNodes > 1000
+
+
+def test_a_forest_learns_from_at_most_the_stated_rows(spark):
+    forest = trees.fit_random_forest(noisy_rows(spark, 2), "y", "id", 1, max_training_rows=20)
+    assert 1 < forest.model.totalNumNodes < 2 * 20
+
+
 def test_training_on_one_class_or_on_nothing(rings):
     forest = trees.fit_random_forest(rings.where("y = 0"), "y", "id", trees=2)
     assert set(values(forest.predict(rings), "probability")) == {0.0}
@@ -114,8 +134,7 @@ def test_training_on_one_class_or_on_nothing(rings):
 def test_arrays_are_summed_in_a_tree(rings):
     total = sum_over_batches(
         materialize(rings.repartition(7)),
-        lambda batch,
-        _: as_matrix(batch["features"]).sum(0),
+        lambda batch, _: as_matrix(batch["features"]).sum(0),
         (3,),
         fan_in=2,
     )
@@ -130,6 +149,23 @@ def test_svm_agrees_with_the_exact_dual_solution(rings):
     assert np.abs(values(model.predict(test), "margin") - exact).mean() < 0.1
 
 
+def test_svm_stops_at_its_tolerance_and_fails_rather_than_stop_early(rings, monkeypatch):
+    train, _ = train_and_test(rings)
+
+    def objective(tolerance: float) -> float:
+        model = svm.fit_svm(train, "y", cost=3.0, gamma=1.0, landmarks=40, tolerance=tolerance)
+        marks, weights, corner = model.landmarks, model.coefficients[:-1], svm.CORNERS[-1]
+        penalty = weights @ np.exp(-((marks[:, None] - marks) ** 2).sum(axis=2)) @ weights / 2
+        shortfall = 1 - (2 * LABELS[TRAIN] - 1) * values(model.predict(train), "margin")
+        rounded = np.maximum(shortfall + corner / 2, 0) ** 2 / (2 * corner)
+        return penalty + 3.0 * np.where(shortfall > corner / 2, shortfall, rounded).sum()
+
+    assert 1 < objective(svm.TOLERANCE) / objective(svm.TOLERANCE / 20) <= 1 + svm.TOLERANCE
+    monkeypatch.setattr(svm, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        svm.fit_svm(train, "y")
+
+
 def test_svm_grid_search_agrees_with_separate_exact_fits(rings):
     results = svm.svm_grid_search(
         rings, "y", 3, gammas=[0.1, 1.0], costs=[0.01, 1.0, 5.0]

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from fitloom.operators import embeddings, terms
 from fitloom.operators.bayes import NaiveBayes, fit_naive_bayes
 from fitloom.operators.bayes_search import bayes_grid_search, held_out_log_odds
 from fitloom.operators.document_vectors import with_document_vectors
+from fitloom.operators.factorisation import factorise
+from fitloom.operators.tfidf import Tfidf, TfidfForest, fit_tfidf, fit_tfidf_forest
 from tests.support import assert_rows, physical_plan, table, values
 
 
@@ -40,14 +43,30 @@ def test_vocabulary_filters_then_caps_then_numbers(spark, monkeypatch, in_memory
 def test_tfidf_ignores_unknown_terms_and_becomes_sparse_vectors(spark):
     documents = table(spark, ["aa bb aa", "aa cc", "dd", "dd unseen", None], "string")
     vocabulary = terms.fit_vocabulary(bags(documents.where("id < 3")))
-    weights = vocabulary.tfidf(bags(documents), ["id"], n_documents=3)
-    features = values(
-        terms.with_sparse_features(documents, weights, ["id"], vocabulary), "features"
-    )
+    vectors = Tfidf(vocabulary.indexed(), 3).vectors(documents, extract_terms("x"), ["id"])
+    features = values(vectors, "features")
     assert features[0].toArray() == pytest.approx([0.835592, 0.549351, 0, 0], abs=1e-6)
     assert [vector.toArray().tolist() for vector in features[3:]] == [[0, 0, 0, 1], [0, 0, 0, 0]]
 
 
+def test_every_training_term_is_a_feature_and_the_forest_survives_saving(spark, tmp_path):
+    text = "concat('both ', if(y = 1, 'fine', 'dull'), ' once', id)"
+    train = spark.range(2500, numPartitions=2).selectExpr("id", "id % 2 AS y", f"{text} AS x")
+    words = extract_terms("x")
+    model = fit_tfidf_forest(train, words, "y", "id", fit_tfidf(train, words), trees=20, depth=3)
+    vectors = values(model.tfidf.vectors(train, words, ["id"]), "features")
+    assert len({index for vector in vectors for index in vector.indices}) == 2503
+    assert [vector.norm(2) for vector in vectors] == pytest.approx([1] * 2500)
+
+    model.save(str(tmp_path))
+    new = table(spark, ["both fine once1", "both dull once2 unseen", "unseen", None], "string")
+    before, after = (
+        values(own.predict(new, words, ["id"]), "probability")
+        for own in (model, TfidfForest.load(spark, str(tmp_path)))
+    )
+    assert before == after and before[0] > before[1] and before[2] == before[3]
+
+
 def test_naive_bayes_by_hand_and_after_saving(spark, tmp_path):
     train = spark.createDataFrame(
         [("aa aa", 0), ("bb", 0), (None, 0), ("bb bb", 1)], "x string, y int"
@@ -148,19 +167,44 @@ def test_nearer_pairs_weigh_more_and_none_crosses_documents(spark):
     assert_rows(embeddings.count_nearby_pairs(documents, window=2), weights + mirrored)
 
 
-def test_a_word_that_always_stands_alone_still_gets_a_vector(spark):
-    documents = table(spark, [["alone"]] * 3, "array<string>").toDF("id", "tokens")
-    learned = embeddings.train_word_vectors(documents, size=4, min_count=3, passes=1)
-    assert_rows(learned, [("alone", 3, [0.5] * 4)])
+def test_words_that_always_stand_alone_get_unit_vectors_of_their_own(spark):
+    documents = table(spark, [["alone"], ["apart"]] * 3, "array<string>").toDF("id", "tokens")
+    learned = embeddings.train_word_vectors(documents, size=64, min_count=3, passes=1)
+    matrix = np.array(values(learned, "vector", "word"))
+    assert values(learned, "occurrences", "word") == [3, 3]
+    assert np.linalg.norm(matrix, axis=1) == pytest.approx([1, 1]) and matrix[0] @ matrix[1] < 0.5
+
+
+def test_the_blocked_factorisation_equals_a_dense_one(spark):
+    generator = np.random.default_rng(0)
+    tall = generator.normal(size=(601, 3)) * (generator.random((601, 3)) < 0.2)
+    matrix = (tall * [3, -2, 1]) @ tall.T
+    rows, columns = np.nonzero(matrix)
+    entries = pd.DataFrame({"row": rows, "column": columns, "value": matrix[rows, columns]})
+    vectors = factorise(spark.createDataFrame(entries), 601, size=8, passes=3, seed=0)
+    found = np.array(values(vectors, "vector", "row"))
+    strengths, directions = np.linalg.eigh(matrix)
+    filled = matrix.any(axis=1)
+    exact = (directions * np.abs(strengths) ** 0.5)[filled]
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    assert np.allclose(found[filled] @ found[filled].T, exact @ exact.T, atol=1e-3)
+
+
+def test_words_without_a_common_context_stay_apart_in_a_large_vocabulary(spark):
+    tokens = "array(concat('hub', id % 3), concat('word', id)) AS tokens"
+    documents = spark.range(40_000, numPartitions=2).selectExpr(tokens)
+    learned = embeddings.train_word_vectors(documents, size=16, min_count=1, passes=2)
+    hubs = np.array(values(learned.where("word LIKE 'hub%'"), "vector", "word"))
+    assert learned.count() == 40_003 and np.allclose(hubs @ hubs.T, np.eye(3), atol=1e-3)
 
 
 @pytest.mark.parametrize(
-    ("skip_gram", "columns"),
-    [(False, 1000), (False, 20), (True, 0)],
-    ids=["factorised", "folded", "skip-gram"],
+    ("skip_gram", "broadcast_bytes"),
+    [(False, 10**6), (False, 0), (True, 0)],
+    ids=["factorised", "summed first", "skip-gram"],
 )
-def test_words_of_one_topic_get_similar_vectors(topics, monkeypatch, skip_gram, columns):
-    monkeypatch.setattr(embeddings, "MAX_COLUMNS", columns)
+def test_words_of_one_topic_get_similar_vectors(topics, monkeypatch, skip_gram, broadcast_bytes):
+    monkeypatch.setattr(embeddings, "BROADCAST_BYTES", broadcast_bytes)
     documents = topics.select(extract_terms("x").alias("tokens"))
     learned = embeddings.train_word_vectors(
         documents, size=16, min_count=5, passes=10, skip_gram=skip_gram
