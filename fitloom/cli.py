@@ -4,6 +4,7 @@ import argparse
 import ast
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,26 +14,35 @@ from fitloom.plans.digits import recognition
 from fitloom.plans.passengers import features, survival
 from fitloom.plans.passengers import profiles as passenger_profiles
 from fitloom.plans.reviews import bags, bayes, cleaning, corpus, forests, vectors
+from fitloom.plans.reviews import scoring as review_scoring
 from fitloom.plans.taxi import baselines, clusters, lines, rides, scoring, tips
 from fitloom.plans.taxi import profiles as taxi_profiles
 from fitloom.session import get_session
 from fitloom.sources.sinks import write_table
+from fitloom.sources.tables import QUOTED_REVIEWS, SINGLE_LINE_PASSENGERS
 from fitloom.streaming import jobs as streams
 
 JOB_MODULES = (
     ingest,
     *(lines, taxi_profiles, rides, baselines, clusters, tips, scoring),
     *(features, passenger_profiles, survival, fuel_economy, recognition),
-    *(corpus, cleaning, bags, bayes, vectors, forests),
+    *(corpus, cleaning, bags, bayes, vectors, forests, review_scoring),
     streams,
 )
+# The flags that describe raw files, each with its session setting and its help.
+FILE_FLAGS = {
+    "--quoted-reviews": (QUOTED_REVIEWS, "the fields of review files are quoted"),
+    "--single-line-passengers": (SINGLE_LINE_PASSENGERS, "passenger files may be split by line"),
+}
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(
+    modules: Sequence[ModuleType] = JOB_MODULES,
+) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of a session and a data folder, other than the `load_*` helpers."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -41,6 +51,10 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _writes(job: Callable[..., DataFrame]) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _keeps_own_tables(job: Callable[..., DataFrame]) -> bool:
     """Whether the point of a job is what it stores, so that its result need not be stored again."""
     parameter = inspect.signature(job).parameters.get("output_dir")
@@ -65,6 +79,8 @@ def _option(text: str) -> tuple[str, object]:
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description=__doc__)
+    for flag, (setting, meaning) in FILE_FLAGS.items():
+        parser.add_argument(flag, dest="flags", action="append_const", const=setting, help=meaning)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
@@ -72,7 +88,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command.add_argument("data_dir", help="the folder with the input tables or files")
         command.add_argument(
             "--output-dir",
-            required=_keeps_own_tables(job),
+            required=_writes(job),
             help="the folder for the job's tables, models and reports",
         )
         command.add_argument(
@@ -87,14 +103,17 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    jobs = available_jobs()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    """Run the job of `modules` that the arguments name."""
+    jobs = available_jobs(modules)
     request = _parser(jobs).parse_args(arguments)
     job, options = jobs[request.job], dict(request.options)
-    if request.output_dir and "output_dir" in inspect.signature(job).parameters:
+    if _writes(job):
         options["output_dir"] = request.output_dir
-    result = job(get_session(), request.data_dir, **options)
+    spark = get_session(settings=dict.fromkeys(request.flags or (), "true"))
+    result = job(spark, request.data_dir, **options)
     if request.output_dir and not _keeps_own_tables(job):
         write_table(result, f"{request.output_dir}/result")
     else:
