@@ -31,8 +31,8 @@ STEM_LENGTHS = (4, 5)
 # The Dirichlet prior: pseudo-occurrences of each term, shared out by the sizes of the classes.
 PRIOR_COUNT = 4.0
 # Terms with lower log-odds are unremarkable, and each such word costs a segment `GAP_COST`.
-MIN_LOG_ODDS = 1.8
-GAP_COST = 0.05
+MIN_LOG_ODDS = 1.5
+GAP_COST = 0.02
 SIGNIFICANCE = 0.05
 MAX_LEXICON_TERMS = 1_000_000
 
