@@ -69,6 +69,7 @@ class Encoder:
         if self._by_word:
             is_gap = (content == ord(" ")) | (content == ord("\n"))
             is_cut[:-2] = is_gap[:-1] & _STARTS_NO_SPACE[content[1:]]
+            is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 

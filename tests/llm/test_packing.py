@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +36,7 @@ def encoders(request):
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1))
+@example(["a\n\n", "b  ", "c"])
 @settings(max_examples=200, deadline=None, database=None)
 def test_encoding_by_distinct_words_equals_encoding_whole_texts(encoders, texts):
     encoder, encode = encoders
