@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from fitloom.execution import collect_at_most, materialize, task_count
 from fitloom.functions.columns import column
 from fitloom.llm.segmentation import BYTE_VALUES, PieceTrie
-from fitloom.llm.texts import as_bytes, as_texts, batch_function, text_runs, whole_text, with_fields
+from fitloom.llm.texts import (
+    as_bytes,
+    as_texts,
+    batch_function,
+    release_memory,
+    text_runs,
+    whole_text,
+    with_fields,
+)
 from fitloom.operators.array_sums import sum_over_batches
 
 UNDETERMINED = "und"
@@ -25,8 +33,8 @@ MAX_LANGUAGES = 500
 EM_ITERATIONS = 4
 # This share of each language's probability is spread evenly, so that no piece is impossible.
 SMOOTHING = 0.01
-# Bytes of words times languages that one sweep holds in memory.
-SWEEP_CELLS = 1 << 19
+# One sweep takes at most so many bytes of words, and so many bytes times languages.
+SWEEP_BYTES, SWEEP_CELLS = 1 << 16, 1 << 20
 WORDS_PER_TASK = 20_000
 
 _ASCII_LETTERS_ONLY = np.array(
@@ -64,7 +72,7 @@ class LanguageIdentifier:
         coded, count = words.dictionary_encode(), len(self.languages)
         distinct, codes = _word_initial(coded.dictionary), coded.indices.to_numpy()
         by_word = np.zeros((count, len(distinct)))
-        for run in text_runs(distinct, SWEEP_CELLS // count):
+        for run in text_runs(distinct, min(SWEEP_BYTES, SWEEP_CELLS // count)):
             lattice = self.vocabulary.lattice(distinct[run])
             by_word[:, run] = lattice.log_likelihoods(self.log_probabilities).T
         return np.column_stack(
@@ -102,6 +110,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = pa.table({"language": languages, "word": words.cast(pa.string())})
             counts = pairs.group_by(pairs.column_names, use_threads=False)
             yield from counts.aggregate([([], "count_all")]).to_batches()
+        release_memory()
 
 
 def _expected_counts(batch: pa.RecordBatch, model: tuple[PieceTrie, np.ndarray]) -> np.ndarray:
@@ -109,7 +118,7 @@ def _expected_counts(batch: pa.RecordBatch, model: tuple[PieceTrie, np.ndarray])
     words = _word_initial(batch["word"])
     languages, occurrences = batch["language"].to_numpy(), batch["occurrences"].to_numpy()
     counts = np.zeros(log_probabilities.shape)
-    for run in text_runs(words, SWEEP_CELLS):
+    for run in text_runs(words, SWEEP_BYTES):
         lattice = vocabulary.lattice(words[run])
         counts += lattice.expected_counts(log_probabilities, languages[run], occurrences[run])
     return counts

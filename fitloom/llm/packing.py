@@ -6,6 +6,7 @@ token is dropped, and batches drawn from one bucket need no padding.
 """
 
 import json
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
@@ -13,22 +14,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fitloom.execution import share, small_table
 from fitloom.functions.columns import column, seeded_hash
-from fitloom.llm.texts import as_bytes, as_texts, text_runs, whole_text
+from fitloom.llm.texts import as_bytes, as_texts, release_memory, text_runs, whole_text
 from fitloom.sources.sinks import stage_table
 
 MAX_LENGTH = 2048
 END_OF_DOCUMENT = 1
 TOKENS_PER_BATCH = 1 << 19
 # A Python worker remembers the ids of this many bytes of distinct words.
-MEMO_BYTES = 16 << 20
+MEMO_BYTES = 4 << 20
 ENCODE_BYTES = 64 << 10
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Each bucket is numbered in about this many stretches per shuffle partition.
 STRETCHES_PER_PARTITION = 16
 
@@ -38,10 +41,16 @@ PIECE = "start long, length long, doc_tokens long, ids_crc32 long, token_ids arr
 _STARTS_NO_SPACE = np.array(
     [byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)]
 )
+_IS_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(range(256), list(string.punctuation.encode()))
+# A run of Latin letters, which a byte-level tokenizer hands to its model in one piece.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# How the alphabet of byte-level tokenizers spells a line feed.
+SPELT_NEWLINE = "Ċ"
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether a tokenizer always starts afresh at the last white space before a word."""
+    """Whether a tokenizer starts afresh at the last space before a word, and at a mark after it."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -70,17 +79,24 @@ class Encoder:
             is_gap = (content == ord(" ")) | (content == ord("\n"))
             is_cut[:-2] = is_gap[:-1] & _STARTS_NO_SPACE[content[1:]]
             is_cut[offsets[1:] - 1] = False
+            is_cut[1:-1] |= _IS_LETTER[content[:-1]] & _IS_MARK[content[1:]]
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Plain words skip the splitter, which costs more than the model."""
         self._tokenizer.encode_special_tokens = True
-        for run in text_runs(words, ENCODE_BYTES):
-            ids = [
-                self._tokenizer.encode(word, add_special_tokens=False).ids
-                for word in words[run].to_numpy(zero_copy_only=False)
-            ]
-            yield pa.array(ids, self._ids.type)
+        is_plain = pc.and_(pc.match_substring_regex(words, PLAIN_WORD), self._by_word)
+        lines = "\n".join([*np.asarray(words.filter(is_plain)), "."])
+        ((spelt, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(lines)
+        plain = map(self._tokenizer.model.tokenize, spelt.split(SPELT_NEWLINE))
+        ids = [
+            [token.id for token in next(plain)]
+            if skips
+            else self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word, skips in zip(np.asarray(words), np.asarray(is_plain))
+        ]
+        return pa.array(ids, self._ids.type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit the texts."""
@@ -88,7 +104,9 @@ class Encoder:
         cuts = self._cuts(content, offsets)
         coded = pa.concat_arrays([self._words, as_texts(content, cuts)]).dictionary_encode()
         known = len(self._words)
-        ids = pa.concat_arrays([self._ids, *self._encode_new(coded.dictionary[known:])])
+        new = coded.dictionary[known:]
+        new_ids = (self._encode_new(new[run]) for run in text_runs(new, ENCODE_BYTES))
+        ids = pa.concat_arrays([self._ids, *new_ids])
         # The words that were met first are remembered, and those include all the frequent ones.
         kept = np.searchsorted(as_bytes(coded.dictionary)[1], MEMO_BYTES, side="right") - 1
         self._words, self._ids = coded.dictionary[:kept], ids[:kept]
@@ -150,6 +168,7 @@ def cut_into_pieces(
         for batch in batches:
             for run in text_runs(batch["text"], SLICE_BYTES):
                 yield pieces(batch["key"][run], batch["text"][run])
+            release_memory()
 
     rows = documents.select(column(key).alias("key"), whole_text(text).alias("text"))
     returns = f"key {rows.schema['key'].dataType.simpleString()}, {PIECE}"

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from fitloom.execution import share
 from fitloom.functions.columns import ColumnOrName, column
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -62,6 +62,11 @@ def as_texts(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed, as a Python worker outlives its task and may then idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array | Sequence], returns: str
 ) -> Callable[..., Column]:
@@ -77,6 +82,7 @@ def batch_function(
             pa.array(shared.value(*(values[run] for values in columns)), result_type)
             for run in text_runs(columns[0])
         ]
+        release_memory()
         return pa.chunked_array(parts, result_type).combine_chunks()
 
     return lambda text, *others: over_texts(whole_text(text), *others)
