@@ -55,6 +55,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -135,7 +137,7 @@ class _TreeBuilder:
             if raw.isspace():
                 return
             content.append(Block())
-        content[-1].parts.append(html.unescape(raw))
+        content[-1].parts.append(html.unescape(_ENDLESS_NUMBER.sub("&#0", raw)))
         if self._in_link and not self._open_tags["h1"]:
             content[-1].link_chars += len(raw.strip())
 

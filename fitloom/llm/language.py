@@ -36,6 +36,8 @@ SMOOTHING = 0.01
 # One sweep takes at most so many bytes of words, and so many bytes times languages.
 SWEEP_BYTES, SWEEP_CELLS = 1 << 16, 1 << 20
 WORDS_PER_TASK = 20_000
+# A longer run without any gap counts as several words, so that no lattice outgrows a sweep.
+MAX_WORD_LETTERS = 250
 
 _ASCII_LETTERS_ONLY = np.array(
     [byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(BYTE_VALUES)],
@@ -47,9 +49,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-case words of all texts, and for each word the number of its text."""
     content, offsets = as_bytes(texts)
     lists = pc.utf8_split_whitespace(pc.utf8_lower(as_texts(_ASCII_LETTERS_ONLY[content], offsets)))
-    words = lists.flatten()
+    words, owners = lists.flatten(), pc.list_parent_indices(lists)
+    if pc.any(pc.greater(pc.binary_length(words), MAX_WORD_LETTERS)).as_py():
+        spaced = pc.replace_substring_regex(words, f".{{{MAX_WORD_LETTERS}}}", r"\0 ")
+        lists = pc.split_pattern(spaced, " ")
+        words, owners = lists.flatten(), owners.take(pc.list_parent_indices(lists))
     present = pc.not_equal(words, "")
-    return words.filter(present), pc.list_parent_indices(lists).filter(present).to_numpy()
+    return words.filter(present), owners.filter(present).to_numpy()
 
 
 def _word_initial(words: pa.Array) -> pa.Array:

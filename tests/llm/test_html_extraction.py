@@ -28,6 +28,7 @@ def blocks(page: str, pivot: str = "") -> list[tuple[int, str]]:
         ("<p>a <span class=ad>b<span>c</span>d</span><svg/><button>e</button>f", ["a f"]),
         ("<pre>x <span class=comment># why</span></pre>", ["x # why"]),
         ("<p>x<!-- never closed <p>y", ["x"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"], id="endless number"),
     ],
 )
 def test_blocks_of_a_page(page, expected):

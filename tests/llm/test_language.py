@@ -62,7 +62,7 @@ def test_held_out_and_odd_texts(spark):
     expected |= dict.fromkeys([None, "", " 12 ?! ", "٣ — 🎬"], "und")
     expected[prose(1, 20, "east").upper().replace(" ", "!!")] = "east"
     expected[f"{prose(2, 50_000, 'north')} {prose(3, 150_000, 'south')}"] = "south"
-    expected[prose(4, 3000, "north").replace(" ", "")] = "north"
+    expected[prose(4, 200_000, "north").replace(" ", "")] = "north"
     new = documents(spark, [*expected] * 2).withColumn("score", F.lit("old"))
     predicted = by_id(identifier.predict(new))
     assert [row.lang_pred for row in predicted] == [*expected.values()] * 2
