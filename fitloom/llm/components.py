@@ -40,7 +40,7 @@ def _contract_group(edges: pa.Table) -> pa.Table:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of `bigint` nodes, each `node` with the least of its component, `root`.
 
-    Roots themselves get no row. The rounds needed grow with the logarithm of the longest path.
+    Roots themselves get no row. The steps needed grow with the logarithm of the longest path.
     """
     ends = edges.columns
     links = materialize(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))

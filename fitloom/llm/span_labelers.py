@@ -71,17 +71,17 @@ def _abstain(_: str) -> int:
     return ABSTAIN
 
 
-def _verdict(passed: bool) -> int:
+def _yes_if(passed: bool) -> int:
     return YES if passed else NO
 
 
 def _octets_in_range(value: str) -> int:
     parts = [part.lstrip("0") for part in value.split(".")]
-    return _verdict(all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
+    return _yes_if(all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
 
 
 def _digit_count(least: int, most: int) -> Labeler:
-    return lambda value: _verdict(least <= len(_NON_DIGITS.sub("", value)) <= most)
+    return lambda value: _yes_if(least <= len(_NON_DIGITS.sub("", value)) <= most)
 
 
 def _luhn(least: int, most: int) -> Labeler:
@@ -90,7 +90,7 @@ def _luhn(least: int, most: int) -> Labeler:
         if not least <= len(digits) <= most:
             return NO
         doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-        return _verdict((sum(map(int, digits[::-2])) + doubled) % 10 == 0)
+        return _yes_if((sum(map(int, digits[::-2])) + doubled) % 10 == 0)
 
     return check
 
@@ -98,11 +98,11 @@ def _luhn(least: int, most: int) -> Labeler:
 def _iban_checksum(value: str) -> int:
     compact = value.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
-    return _verdict(int(number) % 97 == 1)
+    return _yes_if(int(number) % 97 == 1)
 
 
 def _looks_random(value: str) -> int:
-    return _verdict(len(set(value)) >= 10 and len(_NON_DIGITS.findall(value)) >= 2)
+    return _yes_if(len(set(value)) >= 10 and len(_NON_DIGITS.findall(value)) >= 2)
 
 
 def _given_name(value: str) -> int:

@@ -138,7 +138,7 @@ class ToxicityClassifier:
     intercept: float
     slope: float
 
-    def _judge(self, text: str, words: int, segments: list[Segment]) -> tuple:
+    def _assess(self, text: str, words: int, segments: list[Segment]) -> tuple:
         evidence = self.law.evidence(words, (segment.score for segment in segments))
         significant = [
             (segment, p_value)
@@ -153,9 +153,9 @@ class ToxicityClassifier:
         log_odds = self.intercept + self.slope * math.log1p(evidence)
         return float(sigmoid(log_odds)), evidence, passages
 
-    def _judge_all(self, texts: pa.Array) -> list[tuple]:
+    def _assess_all(self, texts: pa.Array) -> list[tuple]:
         whole = texts.to_pylist()
-        return [self._judge(text, *found) for text, found in zip(whole, _scan(self.lexicon, whole))]
+        return [self._assess(text, *found) for text, found in zip(whole, _scan(self.lexicon, whole))]
 
     def predict(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add each whole text's `score` (the chance that it is toxic), `evidence` and `passages`.
@@ -165,8 +165,8 @@ class ToxicityClassifier:
         shortest are reported. Repeated rows stay, and columns named like the added ones are
         replaced. Nothing is shuffled.
         """
-        judge = batch_function(documents.sparkSession, self._judge_all, TOXICITY)
-        return with_fields(documents, judge(text))
+        assess = batch_function(documents.sparkSession, self._assess_all, TOXICITY)
+        return with_fields(documents, assess(text))
 
 
 def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
