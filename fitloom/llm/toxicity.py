@@ -155,7 +155,8 @@ class ToxicityClassifier:
 
     def _assess_all(self, texts: pa.Array) -> list[tuple]:
         whole = texts.to_pylist()
-        return [self._assess(text, *found) for text, found in zip(whole, _scan(self.lexicon, whole))]
+        scans = _scan(self.lexicon, whole)
+        return [self._assess(text, *found) for text, found in zip(whole, scans)]
 
     def predict(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add each whole text's `score` (the chance that it is toxic), `evidence` and `passages`.

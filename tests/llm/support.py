@@ -25,6 +25,12 @@ def documents(spark: SparkSession, texts: list[str | None], partitions: int = 2)
     return small_table(spark, enumerate(texts), "doc_id long, text string").coalesce(partitions)
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle files, as when the executors that hold them are lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def by_id(df: DataFrame, key: str = "doc_id") -> list:
     """The rows in order of their key, null keys last."""
     return sorted(df.collect(), key=lambda row: (row[key] is None, row[key] or 0))

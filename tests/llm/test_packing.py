@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from fitloom.execution import small_table
 from fitloom.llm import packing
 from fitloom.llm.vocabularies import tokenizer_file
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, lose_shuffle_output, prose
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　.'9éあ—🎬", " ", "'s", "the", "<|endoftext|>"]
 
@@ -79,7 +79,10 @@ def test_numbers_ignore_the_partitioning_and_batches_are_full(spark, settings):
     rows = [(key, 0, 4, 4, 7) for key in [*range(300), None, None, 5]] + [(1, 4, 1, 5, 7)]
     schema = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long"
     pieces = small_table(spark, rows, schema).withColumn("offset", F.lit("old"))
-    first = packing.bucket_by_length(pieces, tokens_per_batch=400).collect()
+    sequences = packing.bucket_by_length(pieces, tokens_per_batch=400)
+    first = sequences.collect()
+    lose_shuffle_output(spark)
+    assert set(sequences.collect()) == set(first)
     settings({"spark.sql.shuffle.partitions": "1"})
     second = packing.bucket_by_length(pieces.repartition(3), tokens_per_batch=400).collect()
     assert set(first) == set(second) and len(set(first)) == 304

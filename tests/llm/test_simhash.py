@@ -10,7 +10,7 @@ from fitloom.execution import materialize, small_table
 from fitloom.llm import hamming, pigeonhole
 from fitloom.llm.components import connected_components, contract
 from fitloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, lose_shuffle_output, prose
 
 
 def least_reachable(prints: list[int], distance: int) -> list[int]:
@@ -98,7 +98,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     originals = [prose(seed, 600) for seed in range(30)]
     texts = [*originals, *(f"{text} extra" for text in originals), *[originals[7].upper()] * 30]
     texts += [None, "", " "]
-    rows = by_id(near_duplicate_groups(documents(spark, texts).selectExpr("*", "1 AS fingerprint")))
+    groups = near_duplicate_groups(documents(spark, texts).selectExpr("*", "1 AS fingerprint"))
+    rows = by_id(groups)
+    lose_shuffle_output(spark)
+    assert by_id(groups) == rows
     prints = [simhash(text or "") for text in texts]
     assert [row.fingerprint for row in rows] == prints
     assert [row.component_id for row in rows] == least_reachable(prints, 3)
