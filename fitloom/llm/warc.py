@@ -250,12 +250,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     `payload`; its `refers_to` is the `record_id` of the response that has it.
     """
     folder, schema = full_uri(spark, path), to_arrow_schema(StructType.fromDDL(RECORDS))
-    files = spark.read.schema(FILES).json(f"{path}/{MANIFEST}").select("name", "records")
+    manifest = spark.read.schema(FILES).json(f"{path}/{MANIFEST}").select("name", "records")
+    counts = dict(collect_at_most(manifest, MAX_FILES, "files in an archive"))
+    shared_counts = share(spark, counts)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for record in _read_file(folder, file["name"], file["records"]):
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            for record in _read_file(folder, name, shared_counts.value[name]):
                 records.append(record)
                 size += HEADER_BYTES + len(record["payload"] or b"")
                 if size >= SLICE_BYTES:
@@ -263,4 +265,6 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    return files.repartition(max(1, files.count())).mapInArrow(read, RECORDS)
+    # Scanning the files, if only for their names, tells the planner how large the records are.
+    files = spark.read.format("binaryFile").load([f"{path}/{name}" for name in counts])
+    return files.select(F.substring_index("path", "/", -1).alias("name")).mapInArrow(read, RECORDS)
