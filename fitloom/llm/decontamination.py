@@ -1,30 +1,36 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
-Questions and answers are normalised to lower-case words between single spaces, and all their
-windows of consecutive words go into one automaton. A document is normalised alike and scanned
-once, however many windows there are. Matches are then mapped back to places in the original text.
+Questions and answers are normalised to lower-case words between single spaces, and cut into
+stretches of half a window, so that every window holds a whole one. All stretches go into one
+automaton, which thus has a state for each letter of the benchmark, not one for each window around
+that letter. A document is normalised alike and scanned once. Each match is extended along its item
+to see whether it fills a window, and is then mapped back to places in the original text.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, repeat
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column
-from fitloom.llm.texts import text_function, whole_text, with_fields
+from fitloom.llm.texts import bounded_runs, text_function, whole_text, with_fields
 from fitloom.operators.ordering import sort_into_ranges, with_running_totals
 from fitloom.sources.sinks import stage_table
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in this many of its words is hit.
 WORDS_PER_HIT = 20
-# An automaton takes some 500 bytes of memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 1 << 20
+# An automaton takes some 40 bytes of memory for each byte of benchmark text.
+AUTOMATON_TEXT_BYTES = 10 << 20
+MATCHES_AT_ONCE = 1 << 16
+# Word numbers that stop a match: the one between items, and that of words no item has.
+ITEM_END, FOREIGN = -1, -2
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTE = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -42,18 +48,81 @@ def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode()
 
 
-def build_automaton(items: Iterable[tuple[str, str]], window: int) -> ahocorasick.Automaton:
-    """An automaton that maps each window of `(id, text)` pairs to its length and its items."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text):
-            for start in range(max(1, len(words) - window + 1)):
-                owners[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids)))
-    automaton.make_automaton()
-    return automaton
+def _stretches(words: int, window: int) -> list[tuple[int, int]]:
+    """Ranges of an item's words such that each of its windows holds at least one of them."""
+    if words < window:
+        return [(0, words)]
+    length = (window + 1) // 2
+    return [(end - length, end) for end in range(length, words + 1, window - length + 1)]
+
+
+class BenchmarkAutomaton:
+    """Finds the runs of a text's words that it shares with `(id, text)` items, a window or more."""
+
+    def __init__(self, items: Iterable[tuple[str, str]], window: int) -> None:
+        self._window = window
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._numbers: dict[bytes, int] = {}
+        self._item_ids: list[str] = []
+        numbered, sources = [ITEM_END], []
+        for item_id, text in sorted(set(map(tuple, items))):
+            if not (words := _words(text)):
+                continue
+            needed = min(window, len(words))
+            for start, end in _stretches(len(words), window):
+                pattern = _spaced(words[start:end])
+                if (stretch := self._automaton.get(pattern, len(sources))) == len(sources):
+                    self._automaton.add_word(pattern, stretch)
+                    sources.append([])
+                sources[stretch].append((len(self._item_ids), len(numbered) + end, needed))
+            numbered += [self._numbers.setdefault(word, len(self._numbers)) for word in words]
+            numbered.append(ITEM_END)
+            self._item_ids.append(item_id)
+        self._automaton.make_automaton()
+        self._numbered = np.array(numbered, np.int32)
+        # For each use of each stretch: the item, its end in `_numbered`, and the item's window.
+        self._sources = np.array(list(chain.from_iterable(sources)), np.int32)
+        self._first_source = np.cumsum([0, *map(len, sources)])
+
+    def __len__(self) -> int:
+        """The number of states."""
+        return self._automaton.get_stats()["nodes_count"]
+
+    def _scan(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+        """Each occurrence of a stretch: the number of words up to its end, and which it is."""
+        line, end_word, counted = _spaced(words), 0, 1
+        for last, stretch in self._automaton.iter(line) if self._item_ids else ():
+            end_word += line.count(" ", counted, last + 1)
+            counted = last + 1
+            yield end_word, stretch
+
+    def _agreeing(
+        self, numbered: np.ndarray, here: np.ndarray, there: np.ndarray, steps: np.ndarray
+    ) -> np.ndarray:
+        """For how many of the `steps` from places in a text and in the items their words agree."""
+        own = numbered.take(here[:, None] + steps, mode="clip")
+        same = own == self._numbered.take(there[:, None] + steps, mode="clip")
+        return np.logical_and.accumulate(same, axis=1).sum(axis=1)
+
+    def find(self, words: Sequence[bytes]) -> tuple[set[tuple[int, int]], set[str]]:
+        """Ranges of words that cover just the occurrences of windows, and their items' ids."""
+        ranges, items = set(), set()
+        if not (matches := list(self._scan(words))):
+            return ranges, items
+        ends, stretches = np.transpose(matches)
+        numbered = np.array([FOREIGN, *map(self._numbers.get, words, repeat(FOREIGN)), FOREIGN])
+        firsts, steps = self._first_source[stretches], np.arange(self._window)
+        counts = self._first_source[stretches + 1] - firsts
+        for run in bounded_runs(counts, MATCHES_AT_ONCE):
+            end = np.repeat(ends[run], counts[run])
+            skipped = np.repeat(firsts[run] + counts[run] - counts[run].cumsum(), counts[run])
+            item, item_end, needed = self._sources[np.arange(len(end)) + skipped].T
+            low = end - self._agreeing(numbered, end + 1, item_end, -1 - steps)
+            high = end + self._agreeing(numbered, end + 1, item_end, steps)
+            fills = high - low >= needed
+            ranges.update(zip(low[fills].tolist(), high[fills].tolist()))
+            items.update(self._item_ids[number] for number in np.unique(item[fills]))
+        return ranges, items
 
 
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -67,24 +136,16 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 def _overlap(
-    automaton: ahocorasick.Automaton, text: str, known_items: list[str], known_passages: list[dict]
+    automaton: BenchmarkAutomaton, text: str, known_items: list[str], known_passages: list[dict]
 ) -> tuple:
     """The fields of `OVERLAP` for one text, including what other automata have found in it."""
     words = _words(text)
-    line = _spaced(words)
-    hits = [(passage["first_word"], passage["end_word"]) for passage in known_passages]
-    owners = {frozenset(known_items)}
-    end_word, counted = 0, 1
-    for last, (length, item_ids) in automaton.iter(line) if len(automaton) else ():
-        end_word += line.count(" ", counted, last + 1)
-        counted = last + 1
-        hits.append((end_word - length, end_word))
-        owners.add(item_ids)
-
+    hits, item_ids = automaton.find(words)
+    hits.update((passage["first_word"], passage["end_word"]) for passage in known_passages)
     places = [word.span() for word in WORD.finditer(text)] if hits else []
     passages = [(first, end, places[first][0], places[end - 1][1]) for first, end in _merged(hits)]
     n_hit = sum(end - first for first, end, *_ in passages)
-    return len(words), n_hit, sorted(frozenset().union(*owners)), passages
+    return len(words), n_hit, sorted(item_ids.union(known_items)), passages
 
 
 def _in_portions(items: DataFrame, portion_bytes: int) -> list[DataFrame]:
@@ -137,7 +198,7 @@ def mark_contamination(
     for number, portion in enumerate(_in_portions(items, automaton_text_bytes)):
         if number:
             marked = stage_table(marked, "contamination")
-        automaton = build_automaton(portion.collect(), window)
+        automaton = BenchmarkAutomaton(portion.collect(), window)
         scan = text_function(spark, partial(_overlap, automaton), OVERLAP)
         marked = with_fields(marked, scan(text, *known))
         known = column("item_ids"), column("passages")
