@@ -3,6 +3,9 @@
 Each language has its own probability for every piece. The likelihood of a text is summed over all
 ways to cut it into pieces, so no language is held to another's segmentation. Pieces never span
 words, which lets both training and scoring work on distinct words instead of on running text.
+
+One more model, to which all pieces are alike, stands for every language that was not learned.
+Without it the least unlikely of the known languages would claim any foreign text with certainty.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,6 +36,8 @@ MAX_LANGUAGES = 500
 EM_ITERATIONS = 4
 # This share of each language's probability is spread evenly, so that no piece is impossible.
 SMOOTHING = 0.01
+# The prior probability that a text is in none of the learned languages.
+UNKNOWN_SHARE = 0.001
 # One sweep takes at most so many bytes of words, and so many bytes times languages.
 SWEEP_BYTES, SWEEP_CELLS = 1 << 16, 1 << 20
 WORDS_PER_TASK = 20_000
@@ -65,7 +70,7 @@ def _word_initial(words: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Per language, its log prior and a column of log probabilities of the pieces."""
+    """Per language, and lastly for all unknown ones, a log prior and a column for the pieces."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -73,9 +78,9 @@ class LanguageIdentifier:
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The log probability of each text in each language, summed over all segmentations."""
+        """The log probability of each text under each model, summed over all segmentations."""
         words, text_of_word = _words(texts)
-        coded, count = words.dictionary_encode(), len(self.languages)
+        coded, count = words.dictionary_encode(), len(self.log_priors)
         distinct, codes = _word_initial(coded.dictionary), coded.indices.to_numpy()
         by_word = np.zeros((count, len(distinct)))
         for run in text_runs(distinct, min(SWEEP_BYTES, SWEEP_CELLS // count)):
@@ -89,19 +94,22 @@ class LanguageIdentifier:
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
         joint = self.log_likelihoods(texts) + self.log_priors
-        posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        weights = np.exp(joint - joint.max(axis=1, keepdims=True))
+        likeliest = joint[:, :-1].argmax(axis=1)
+        posteriors = weights[:, :-1].max(axis=1) / weights.sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
         return [
             (self.languages[best], posterior) if lettered else (UNDETERMINED, 0.0)
-            for best, posterior, lettered in zip(joint.argmax(axis=1), posteriors, has_letter)
+            for best, posterior, lettered in zip(likeliest, posteriors, has_letter)
         ]
 
     def predict(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add the likeliest language of each whole text, `lang_pred`, and its posterior, `score`.
 
-        A text that is null or has no letter is `und` with score 0, as is every text if no
-        language was learned. Ties go to the first language in alphabetical order. Repeated rows
-        stay, and columns named like the added ones are replaced. Nothing is shuffled.
+        A text that resembles no learned language gets the nearest one, with a score near 0. A
+        text that is null or has no letter is `und` with score 0, as is every text if no language
+        was learned. Ties go to the first language in alphabetical order. Repeated rows stay, and
+        columns named like the added ones are replaced. Nothing is shuffled.
         """
         returns = "lang_pred string, score double"
         identify = batch_function(documents.sparkSession, self._identify, returns)
@@ -149,11 +157,12 @@ def fit_language_identifier(
     ).dropna()
     sizes = dict(collect_at_most(labelled.groupBy("language").count(), MAX_LANGUAGES, "languages"))
     languages, vocabulary = sorted(sizes), PieceTrie(pieces)
-    log_priors = np.log([sizes[name] / sum(sizes.values()) for name in languages])
+    share_per_text = (1 - UNKNOWN_SHARE) / max(1, sum(sizes.values()))
+    log_priors = np.log([*(sizes[name] * share_per_text for name in languages), UNKNOWN_SHARE])
     even = np.full((len(vocabulary.pieces), len(languages)), 1 / len(vocabulary.pieces))
-    log_probabilities = np.log(even)
+    log_probabilities, unknown = np.log(even), np.full((len(even), 1), -np.log(len(even)))
     if not languages:
-        return LanguageIdentifier(languages, log_priors, vocabulary, log_probabilities)
+        return LanguageIdentifier(languages, log_priors, vocabulary, unknown)
 
     number = F.array_position(F.lit(languages), F.col("language")) - 1
     words = materialize(
@@ -168,4 +177,5 @@ def fit_language_identifier(
         counts = sum_over_batches(words, _expected_counts, even.shape, model)
         shares = counts / np.maximum(counts.sum(axis=0), 1)
         log_probabilities = np.log((1 - SMOOTHING) * shares + SMOOTHING * even)
-    return LanguageIdentifier(languages, log_priors, vocabulary, log_probabilities)
+    models = np.hstack([log_probabilities, unknown])
+    return LanguageIdentifier(languages, log_priors, vocabulary, models)

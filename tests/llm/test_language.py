@@ -71,6 +71,17 @@ def test_held_out_and_odd_texts(spark):
     assert identifier.predict(new.limit(0)).collect() == []
 
 
+def test_texts_unlike_every_learned_language_score_near_zero(spark):
+    rows = [(prose(seed, 40, name), name) for name in ("north", "south") for seed in range(10)]
+    pieces = read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    identifier = fit_language_identifier(small_table(spark, rows, EXAMPLES), pieces, iterations=2)
+
+    foreign = [prose(50, 10, "east"), "Which of these three witches would switch watches?"]
+    known, *others = by_id(identifier.predict(documents(spark, [prose(50, 10), *foreign])))
+    assert (known.lang_pred, known.score) == ("north", pytest.approx(1))
+    assert all(row.lang_pred in ("north", "south") and row.score < 0.01 for row in others)
+
+
 def test_ties_go_to_the_first_language_and_no_examples_give_none(spark):
     twins = small_table(spark, [("ab", "y"), ("ab", "x")], EXAMPLES)
     tied = fit_language_identifier(twins, [b"ab"], iterations=1).predict(twins).first()
