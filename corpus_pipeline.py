@@ -34,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents for which no language is likelier than all others together.
 
     The languages are learned from the documents that state their `lang`; the others are judged
-    alike. Texts that are null or have no letter go, and so do all if none states a language.
+    alike. Texts go that resemble none of these languages, are null or have no letter, and so do
+    all if none states a language.
     """
     identifier = fit_language_identifier(docs, read_pieces(tokenizer_file(LANGUAGE_VOCABULARY)))
     identified = identifier.predict(_beside_text(docs))
