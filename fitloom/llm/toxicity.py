@@ -31,7 +31,7 @@ STEM_LENGTHS = (4, 5)
 # The Dirichlet prior: pseudo-occurrences of each term, shared out by the sizes of the classes.
 PRIOR_COUNT = 4.0
 # Terms with lower log-odds are unremarkable, and each such word costs a segment `GAP_COST`.
-MIN_LOG_ODDS = 1.5
+MIN_LOG_ODDS = 1.7
 GAP_COST = 0.02
 SIGNIFICANCE = 0.05
 MAX_LEXICON_TERMS = 1_000_000
@@ -88,8 +88,9 @@ def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if len(word) > length)]
 
 
-def _distinct_terms(text: str) -> list[str]:
-    return list({term for word in set(WORD.findall(text)) for term in _terms(word)})
+def counted_terms(text: str) -> list[str]:
+    """The terms of a text's distinct words: a stem counts once for each of its forms."""
+    return [term for word in set(map(str.lower, WORD.findall(text))) for term in _terms(word)]
 
 
 def _scan(lexicon: Mapping[str, float], texts: list[str]) -> Iterator[tuple[int, list[Segment]]]:
@@ -172,7 +173,7 @@ class ToxicityClassifier:
 
 def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
     """The remarkable terms as learned without each fold in turn, and lastly from all folds."""
-    terms = text_function(examples.sparkSession, _distinct_terms, "array<string>")
+    terms = text_function(examples.sparkSession, counted_terms, "array<string>")
     cells = {
         f"n_{fold}_{label}": (F.col("fold") == fold) & (F.col("label") == label)
         for fold in range(FOLDS)
@@ -214,7 +215,7 @@ def fit_toxicity_classifier(
 ) -> ToxicityClassifier:
     """Fit on at most `max_examples` documents that `labels` marks as toxic (1) or clean (0).
 
-    A term counts once per text. The Gumbel law and the calibration are fitted on texts scanned
+    A word counts once per text. The Gumbel law and the calibration are fitted on texts scanned
     with the log-odds of the other folds. Null keys and labels are ignored, and copies count once.
     With a single class all texts get one score on its side; without examples, one half.
     """

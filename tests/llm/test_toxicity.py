@@ -54,6 +54,11 @@ def test_the_gumbel_law_gives_honest_p_values_on_random_text():
     assert law.surprise(10, 5.0) > law.surprise(10_000, 5.0) and law.surprise(9, 1e6) < math.inf
 
 
+def test_a_word_counts_once_and_a_stem_once_for_each_form():
+    terms = toxicity.counted_terms("Snurp snurp SNURP snurps ka")
+    assert sorted(terms) == ["ka", "snur-", "snur-", "snurp", "snurp-", "snurps"]
+
+
 def insulting(seed: int, words: int) -> str:
     chance, text = random.Random(seed), prose(seed, words).split()
     for _ in range(3):
