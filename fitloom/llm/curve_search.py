@@ -33,6 +33,7 @@ MIN_WINDOW = 64
 # A task compares one block of a curve with the queries whose windows reach into it.
 MIN_BLOCK, MAX_BLOCK = 512, 16_384
 SCORES_AT_ONCE = 1 << 21
+PRODUCTS_AT_ONCE = 1 << 16
 # Matrix products of different shapes may round the same cosine differently by this much.
 ROUNDING = 1e-12
 
@@ -50,7 +51,18 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _best_matches(
+def _cosines(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The cosines of pairs of unit rows, a few at a time, since all pairs of a block may tie."""
+    cosines, step = np.empty(len(rows)), max(1, PRODUCTS_AT_ONCE // left.shape[1])
+    for start in range(0, len(rows), step):
+        pairs = slice(start, start + step)
+        cosines[pairs] = (left[rows[pairs]] * right[columns[pairs]]).sum(axis=1)
+    return cosines
+
+
+def best_matches(
     queries: pa.Table, candidates: pa.Table, keep: int, window: int | None = None
 ) -> pa.Table:
     """For each query entry, its `keep` best candidate entries; within `window` places, if given."""
@@ -63,10 +75,11 @@ def _best_matches(
         for start in range(0, len(left), step):
             rough = left[start : start + step] @ right.T
             if window is not None:
-                places = queries["place"][start : start + step].to_numpy()
-                rough[np.abs(places[:, None] - candidates["place"].to_numpy()) > window] = -np.inf
+                here = queries["place"][start : start + step].to_numpy()[:, None]
+                there = candidates["place"].to_numpy()
+                np.putmask(rough, (there < here - window) | (there > here + window), -np.inf)
             row, found = np.nonzero(rough > np.partition(rough, last)[:, [last]] - ROUNDING)
-            exact = (left[start + row] * right[found]).sum(axis=1)
+            exact = _cosines(left, start + row, right, found)
             order = np.lexsort((-exact, row))
             best = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
             rows.append(start + row[best])
@@ -140,7 +153,7 @@ def _neighbour_gaps(
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(shared.value, pa.table(batch), keep).to_batches()
+            yield from best_matches(shared.value, pa.table(batch), keep).to_batches()
 
     truth = _merged(entries.mapInArrow(brute_force, _match_schema(entries)), keep)
     pairs = truth.where(F.col("query") != F.col("entry")).select("query", "entry")
@@ -169,7 +182,7 @@ def _search_windows(placed: DataFrame, count: int, window: int, keep: int) -> Da
                 rows = pa.table(batch[start:end])
                 own.append(rows.filter(pc.invert(rows["visiting"])))
                 asking = rows.filter(rows["visiting"])
-                yield from _best_matches(asking, pa.concat_tables(own), keep, window).to_batches()
+                yield from best_matches(asking, pa.concat_tables(own), keep, window).to_batches()
 
     place = F.col("place")
     home = F.array(block_of(place))

@@ -2,12 +2,14 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitloom.execution import small_table
-from fitloom.llm.curve_search import search_curves
+from fitloom.llm.curve_search import best_matches, search_curves
 from fitloom.llm.hilbert import hilbert_keys
 from tests.support import assert_rows
 
@@ -45,6 +47,18 @@ def test_recall_with_narrow_windows_and_a_third_of_the_rows_alike(spark):
     )
 
 
+def test_a_block_of_vectors_that_differ_only_in_length_takes_bounded_memory():
+    vectors = np.outer(np.arange(1, 1001), np.random.default_rng(0).normal(size=64))
+    ids = [[entry] for entry in range(1000)]
+    block = pa.table({"entry": range(1000), "ids": ids, "vector": vectors.tolist()})
+    tracemalloc.start()
+    matches = best_matches(block, block, keep=6)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matches["score"].to_pylist() == pytest.approx([1.0] * 6000)
+    assert peak_bytes < 150 << 20
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_wanted(spark):
     usable = [(0, [1.0, 0.0]), (7, [0.0, 2.0]), (3, [0.0, -1e200]), (5, [-1.0, 0.0])]
     unusable = [None, [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [], [1.0]]
