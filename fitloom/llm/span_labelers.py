@@ -4,6 +4,7 @@ Patterns propose generously and in linear time. Each labeler then looks at one a
 candidate and votes `YES`, `NO` or `ABSTAIN`. None of them is trusted on its own.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -16,19 +17,24 @@ CONTEXT_CHARS = 32
 # Gazetteers: common given names, mail providers and top-level domains, kinds of street, the
 # prefixes of card issuers and of access keys, calling codes, and countries that issue IBANs.
 GIVEN_NAMES = frozenset(
-    """ahmed alice ana andrew anna antonio barbara carlos carmen charles daniel david elena
-    elizabeth emily emma fatima hans james jane jean jennifer jessica john jose joseph juan julia
-    karen laura linda luis maria marie mary matthew michael mohammed olivia patricia paul peter
-    pierre richard robert sarah sophie stefan susan thomas william""".split()
+    """ahmed alice ana andré andrew anna antonio barbara carlos carmen charles daniel david elena
+    elizabeth emily emma fatima françois françoise günter hans hélène james jane jean jennifer
+    jessica jesús john jose josé joseph juan julia jürgen karen laura linda lucía luis maria maría
+    marie mary matthew michael mohammed olivia patricia paul peter pierre richard robert sarah
+    sophie stefan susan thomas william""".split()
 )
 MAIL_DOMAIN = r".*\b(?:gmail|hotmail|outlook|yahoo|com|org|net|edu|gov|io|de|es|fr|uk)\b"
 STREET_KIND = r".* (?:Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Road|Rd|Square|Street|St|Way)$"
+FRENCH_STREET = r"allée|avenue|boulevard|chemin|impasse|quai|rue"
+GERMAN_STREET = r"allee|gasse|platz|straße|strasse|str\.|weg"
+SPANISH_STREET = r"Avenida|Calle|Paseo|Plaza"
 CARD_ISSUER = r"4|5[1-5]|2[2-7]|3[04-8]|6[0245]"
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsu]_|glpat-|[rs]k[-_]|xox[abp]-"
 CALLING_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
 IBAN_COUNTRY = r"AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|NL|NO|PL|PT|SE"
 # Addresses that name no machine of a person: this host, private networks and masks.
 RESERVED_IP = r"(?:0|10|127|169\.254|192\.168|255)\."
+RESERVED_IPV6 = r"(?i)::|f[c-f][0-9a-f]{2}:"
 # Words that announce a number or a name that is not personal.
 IMPERSONAL_CUES = frozenset(
     "build checksum commit digest doi example hash invoice isbn md5 order sha sha1 sha256 sku "
@@ -40,6 +46,9 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NON_DIGITS = re.compile(r"[^0-9]+")
 _DIGIT = re.compile(r"[0-9]")
 _CONTEXT_WORD = re.compile(r"[^\W_]+")
+_CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
+_CAPITALISED_PAIR = re.compile(rf"{_CAPITALISED}(?=( {_CAPITALISED}(?:-{_CAPITALISED})?))")
+_PLACE_NAME = rf"(?: (?:de|del|des|du|la|las|los)){{0,2}}(?: {_CAPITALISED}){{1,3}}"
 
 Finder = Callable[[str], Iterator[tuple[int, int]]]
 Labeler = Callable[[str], int]
@@ -80,6 +89,14 @@ def _octets_in_range(value: str) -> int:
     return _yes_if(all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
 
 
+def _parses_as_ipv6(value: str) -> int:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return NO
+    return YES
+
+
 def _digit_count(least: int, most: int) -> Labeler:
     return lambda value: _yes_if(least <= len(_NON_DIGITS.sub("", value)) <= most)
 
@@ -111,7 +128,7 @@ def _given_name(value: str) -> int:
 
 def _capitalised_pairs(text: str) -> Iterator[tuple[int, int]]:
     """Every two capitalised words in a row, also where such pairs overlap."""
-    for match in re.finditer(r"[A-Z][a-z]+(?=( [A-Z][a-z]+))", text):
+    for match in _CAPITALISED_PAIR.finditer(text):
         yield match.start(), match.end(1)
 
 
@@ -136,6 +153,8 @@ class Kind:
 
 _MAIL_CUES = "contact correo courriel email mail mailto reach write"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
+_HOST_CUES = "address client host ip ipv6 login server"
+_STREET_CUES = "address adresse anschrift deliver dirección habite lives resides ship vive wohnt"
 _CARD_CUES = "amex card carte credit debit karte mastercard tarjeta visa"
 
 KINDS = (
@@ -152,7 +171,7 @@ KINDS = (
     Kind(
         "ip",
         _matches(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"),
-        "address client host ip login server",
+        _HOST_CUES,
         layout=_votes(r"[1-9][0-9]{1,2}(?:\.(?:0|[1-9][0-9]{0,2})){3}$"),
         checksum=_octets_in_range,
         gazetteer=_votes(RESERVED_IP, if_found=NO),
@@ -192,6 +211,14 @@ KINDS = (
         layout=_votes(r"\(|[0-9]{3}([.-])[0-9]{3}\1", otherwise=NO),
         checksum=_votes(r"\(?[2-9][0-9]{2}[^0-9]+[2-9]", otherwise=NO),
     ),
+    Kind(
+        "ipv6",
+        _matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}", containing=r":\w{0,4}:"),
+        _HOST_CUES,
+        layout=_votes(r"[23][0-9A-Fa-f]{3}:", otherwise=NO),
+        checksum=_parses_as_ipv6,
+        gazetteer=_votes(RESERVED_IPV6, if_found=NO),
+    ),
     Kind(
         "social_security",
         _matches(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
@@ -215,9 +242,15 @@ KINDS = (
     ),
     Kind(
         "street_address",
-        _matches(r"[0-9][0-9]{0,4}(?: [A-Z][a-z]+){2,4}"),
-        "address deliver lives resides ship",
-        gazetteer=_votes(STREET_KIND, otherwise=NO),
+        _matches(
+            rf"[0-9][0-9]{{0,4}}(?:(?: {_CAPITALISED}){{2,4}}|,? (?:{FRENCH_STREET}){_PLACE_NAME})"
+            rf"|(?:{_CAPITALISED}(?:{GERMAN_STREET})|(?:{SPANISH_STREET}){_PLACE_NAME},?) [0-9]+"
+        ),
+        _STREET_CUES,
+        gazetteer=_votes(
+            rf"{STREET_KIND}|.*(?: (?:{FRENCH_STREET})|{GERMAN_STREET}|{SPANISH_STREET}) ",
+            otherwise=NO,
+        ),
     ),
     Kind(
         "spelled_email",
