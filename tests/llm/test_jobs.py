@@ -66,7 +66,7 @@ def test_document_languages(run, tables):
 
 @pytest.mark.parametrize(
     ("job", "label", "threshold", "least_auc"),
-    [(jobs.document_quality, "quality", 0.3, 0.9), (jobs.document_toxicity, "toxic", 0.5, 0.8)],
+    [(jobs.document_quality, "quality", 0.3, 0.9), (jobs.document_toxicity, "toxic", 0.5, 0.95)],
 )
 def test_classifiers_on_held_out_labels(run, tables, job, label, threshold, least_auc):
     result = run(job)
@@ -149,6 +149,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [row.n_chars for row in by_id(stored[3])] == list(map(len, final))
 
 
+def test_the_language_stage_drops_only_texts_in_unknown_languages(spark):
+    rows = [(seed, prose(seed, 200), "north", None, 0) for seed in range(5)]
+    rows += [(5, prose(5, 20), None, None, 0), (6, prose(6, 20, "east"), None, None, 0)]
+    kept = corpus_pipeline.keep_known_languages(spark, small_table(spark, rows, DOCUMENTS), "")
+    assert [row.doc_id for row in by_id(kept)] == [0, 1, 2, 3, 4, 5]
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, small_table(spark, [], DOCUMENTS), data_dir).collect() == []
