@@ -26,8 +26,8 @@ from fitloom.sources.sinks import stage_table
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in this many of its words is hit.
 WORDS_PER_HIT = 20
-# An automaton takes some 40 bytes of memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 10 << 20
+# An automaton takes some 40 bytes for each byte of benchmark text, and twice that while it loads.
+AUTOMATON_TEXT_BYTES = 4 << 20
 MATCHES_AT_ONCE = 1 << 16
 # Word numbers that stop a match: the one between items, and that of words no item has.
 ITEM_END, FOREIGN = -1, -2
