@@ -1,10 +1,12 @@
 """Regression, classifiers and tuning on planted signals and against exact solutions."""
 
+import pickle
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize
@@ -184,6 +186,23 @@ def test_svm_grid_search_agrees_with_separate_exact_fits(rings):
     assert results.best.tolist() == (results.index == results.auc.idxmax()).tolist()
 
 
+def test_what_an_svm_collects_does_not_grow_with_its_passes(rings, monkeypatch):
+    collected = []
+
+    def recording(collect):
+        def collect_and_measure(table):
+            collected.append(len(pickle.dumps(result := collect(table))))
+            return result
+
+        return collect_and_measure
+
+    for owner, name in ((type(rings), "toArrow"), (type(rings), "collect"), (RDD, "collect")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    svm.svm_grid_search(rings, "y", 3, [0.1, 1.0], np.linspace(0.01, 0.1, 30), landmarks=20)
+    bytes_of_all_models = 2 * 30 * 3 * 21 * 8
+    assert bytes_of_all_models < sum(collected) < 4 * bytes_of_all_models
+
+
 def test_grids_vary_their_last_axis_fastest():
     grid = tuning.param_grid(a=[1, 2], b="xy")
     assert grid[:3] == [{"a": 1, "b": "x"}, {"a": 1, "b": "y"}, {"a": 2, "b": "x"}]
