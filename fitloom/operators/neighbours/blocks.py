@@ -2,6 +2,7 @@
 
 Queries have the columns `_query` and `_vector`. Corpus rows have `neighbour_id`, `_vector` and any
 others, which are carried into the matches. Only the k best of a query ever leave a task.
+A query may have a `_bound`, and then gets no match that is farther away.
 """
 
 from collections.abc import Iterator
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.execution import materialize
-from fitloom.functions.matrices import as_matrix, in_chunks
+from fitloom.functions.matrices import as_stored_matrix, in_chunks
 from fitloom.operators.joins import attach_columns
+from fitloom.operators.neighbours.sketches import Sketches
 
 DISTANCES_AT_ONCE = 2_000_000
+# Sketches are compared in tiles of this many queries and rows, which fit the processor's cache.
+TILE_QUERIES = 256
+TILE_ROWS = 1024
+PAIRS_AT_ONCE = 256
+# Where sketches leave more than this share of a tile's pairs, one matrix product is cheaper.
+MAX_SURVIVING_SHARE = 0.04
 BLOCK = ["_cell", "_query_block", "_corpus_block"]
 
 
@@ -47,19 +55,93 @@ def closest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray
     return np.concatenate(indexes), np.concatenate(distances)
 
 
+def _candidates(
+    queries: np.ndarray, rows: np.ndarray, in_reach: tuple[np.ndarray, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of query and row for those pairs of a tile that are worth measuring."""
+    if len(in_reach[0]) <= len(queries) * max(MAX_SURVIVING_SHARE * len(rows), k):
+        return in_reach
+    found, _ = closest(queries, rows.astype(np.float64), k)
+    return np.arange(len(queries)).repeat(k), found.ravel()
+
+
+def _measure(
+    queries: np.ndarray, corpus: np.ndarray, query: np.ndarray, row: np.ndarray
+) -> np.ndarray:
+    """The squared distances of the pairs with these indexes."""
+    pairs = zip(in_chunks(query, PAIRS_AT_ONCE), in_chunks(row, PAIRS_AT_ONCE))
+    squares = [((queries[asked] - corpus[stored]) ** 2).sum(axis=1) for asked, stored in pairs]
+    return np.concatenate([np.empty(0), *squares])
+
+
+def _sifted_matches(
+    queries: np.ndarray, corpus: np.ndarray, k: int, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """`closest_within`, for one chunk of queries after another.
+
+    Only pairs whose sketches are within a query's limit are measured. Without bounds, the corpus
+    is taken in stretches that double, and after each the limit drops to the k-th distance so far.
+    """
+    sketches = Sketches(queries, corpus)
+    tiles = np.arange(0, len(corpus), TILE_ROWS)
+    doublings = 0 if np.isfinite(bounds).all() else (len(tiles) - 1).bit_length()
+    stretches = np.split(tiles, 2 ** np.arange(doublings))
+    for first in range(0, len(queries), TILE_QUERIES):
+        own = slice(first, first + TILE_QUERIES)
+        chunk, limits = queries[own].astype(np.float64), bounds[own] ** 2 * (1 + 1e-12)
+        query, row, squares = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
+        for stretch in stretches:
+            probes, found = sketches.probes(chunk, limits), [(query, row, squares)]
+            for start in stretch:
+                tile = slice(start, start + TILE_ROWS)
+                asked, stored = _candidates(chunk, corpus[tile], sketches.in_reach(probes, tile), k)
+                measured = _measure(chunk, corpus[tile], asked, stored)
+                near = measured <= limits[asked]
+                found.append((asked[near], start + stored[near], measured[near]))
+            query, row, squares = map(np.concatenate, zip(*found))
+            order = np.lexsort((row, squares, query))
+            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            best, place = order[place < k], place[place < k]
+            query, row, squares = query[best], row[best], squares[best]
+            limits[query[place == k - 1]] = squares[place == k - 1]
+        yield first + query, place, row, np.sqrt(squares)
+
+
+def closest_within(
+    queries: np.ndarray, corpus: np.ndarray, k: int, bounds: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Those of each query's k nearest rows that lie within its bound; ties go to the lower index.
+
+    Gives the index of the query, the place from 0, the index of the row and the distance.
+    """
+    is_large = len(corpus) > 2 * TILE_ROWS and len(queries) * len(corpus) > DISTANCES_AT_ONCE
+    if is_large and np.isfinite(corpus).all() and np.isfinite(queries).all():
+        chunks = _sifted_matches(queries, corpus, k, bounds)
+        query, place, row, distances = map(np.concatenate, zip(*chunks))
+    else:
+        found = closest(queries.astype(np.float64), corpus.astype(np.float64), k)
+        row, distances = map(np.ravel, found)
+        query, place = np.divmod(np.arange(len(row)), k)
+    within = distances <= bounds[query]
+    return query[within], place[within], row[within], distances[within]
+
+
 def _match(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     """The k nearest of a corpus block, which is sorted by id, for every query of a query block."""
     k = min(k, corpus.num_rows)
-    found, distances = np.empty(0, dtype=int), np.empty(0)
+    query = place = found = np.empty(0, dtype=int)
+    distances = np.empty(0)
     if k and queries.num_rows:
-        found, distances = closest(as_matrix(queries["_vector"]), as_matrix(corpus["_vector"]), k)
-    query, place = np.divmod(np.arange(queries.num_rows * k), max(k, 1))
+        is_bounded = "_bound" in queries.column_names
+        bounds = queries["_bound"].to_numpy() if is_bounded else np.full(queries.num_rows, np.inf)
+        vectors = as_stored_matrix(queries["_vector"]), as_stored_matrix(corpus["_vector"])
+        query, place, found, distances = closest_within(*vectors, k, bounds)
     return (
         corpus.drop_columns("_vector")
-        .take(found.ravel())
+        .take(found)
         .append_column("_query", queries["_query"].take(query))
         .append_column("place", pa.array(place + 1, pa.int32()))
-        .append_column("distance", pa.array(distances.ravel()))
+        .append_column("distance", pa.array(distances))
     )
 
 
