@@ -175,7 +175,7 @@ def search_cells(routed: DataFrame, corpus: DataFrame, k: int, rows_per_block: i
     The queries and the rows of a crowded cell are each dealt into blocks, and a task gets one
     block of both. Both sides are read twice, so they should be materialized.
     """
-    visits = routed.select("_query", "_vector", F.explode("_cells").alias("_cell"))
+    visits = routed.withColumn("_cell", F.explode("_cells")).drop("_cells")
 
     def blocks_needed(df: DataFrame, name: str) -> DataFrame:
         needed = df.groupBy("_cell").agg(F.ceil(F.count("*") / rows_per_block).alias(name))

@@ -31,6 +31,9 @@ MIN_SAMPLE = 2000
 KMEANS_PASSES = 5
 # Sending a query to a small cell costs more than searching it, so such cells go in bundles.
 ROWS_PER_BUNDLE = 20_000
+# A query is shuffled once per bundle it visits, so bundles grow with the corpus up to a full block.
+WANTED_BUNDLES = 8
+VALUES_PER_BLOCK = 30_000_000
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +102,7 @@ class _Cells:
         return self._in_bundles(least <= bounds + noise)
 
 
-def _divide(corpus: DataFrame, k: int, bundle_rows: int) -> tuple[DataFrame, _Cells]:
+def _divide(corpus: DataFrame, k: int, rows_per_block: int) -> tuple[DataFrame, _Cells]:
     """The corpus with each row's bundle as its `_cell`, and the description of the cells."""
     context = corpus.sparkSession.sparkContext
     wanted = min(MAX_CELLS, math.isqrt(corpus.count()))
@@ -117,6 +120,7 @@ def _divide(corpus: DataFrame, k: int, bundle_rows: int) -> tuple[DataFrame, _Ce
     extents = located.groupBy("_at.cell").agg(F.count("*"), F.max("_at.distance"))
     for cell, size, radius in extents.collect():
         sizes[cell], radii[cell] = size, radius
+    bundle_rows = min(rows_per_block, max(ROWS_PER_BUNDLE, sizes.sum() // WANTED_BUNDLES))
     cells = _Cells(centres.value, sizes, radii, _bundles(sizes, bundle_rows), k)
     bundle_of = long_array(np.searchsorted(cells.bundle_starts, range(len(sizes)), "right") - 1)
     return located.withColumn("_cell", bundle_of[F.col("_at.cell")].cast("int")).drop("_at"), cells
@@ -142,7 +146,9 @@ def exact_cell_search(
 ) -> DataFrame:
     """The true k best per query in a corpus of any size. No query meets any row twice."""
     spark = queries.sparkSession
-    corpus, cells = _divide(corpus, k, min(rows_per_block, ROWS_PER_BUNDLE))
+    [width] = corpus.select(F.array_size("_vector")).first()
+    rows_per_block = min(rows_per_block, math.ceil(VALUES_PER_BLOCK / width))
+    corpus, cells = _divide(corpus, k, rows_per_block)
     nearest = _cell_lists(spark, cells, _Cells.nearest, F.col("_vector"))
     routed = materialize(queries.withColumn("_cells", nearest))
     first = materialize(search_cells(routed, corpus, k, rows_per_block))

@@ -15,6 +15,8 @@ from fitloom.operators.neighbours.cells import exact_cell_search
 from fitloom.operators.neighbours.pivots import approximate_search
 
 ROWS_PER_BLOCK = 20_000
+# In an exact search most blocks meet each other, so the shuffle shrinks as they grow.
+ROWS_PER_EXACT_BLOCK = 200_000
 
 
 def _prepare(
@@ -50,7 +52,7 @@ def nearest_neighbours(
     key: str,
     vector: str = "features",
     broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    rows_per_block: int = ROWS_PER_EXACT_BLOCK,
 ) -> DataFrame:
     """The exact k nearest corpus rows of each query, or all if there are fewer.
 

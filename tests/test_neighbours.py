@@ -82,6 +82,24 @@ def test_no_image_searches_a_cell_twice(spark, sample_dir, monkeypatch):
     assert len(queries) < len(visits) == len(set(visits))
 
 
+def test_a_query_is_sent_to_few_bundles_and_gets_only_matches_within_its_bound(spark, monkeypatch):
+    visits, matches = [], []
+
+    def recording(routed, *arguments):
+        visits.append(routed.select(F.explode("_cells")).count())
+        found = search_cells(routed, *arguments)
+        matches.append(found.count())
+        return found
+
+    monkeypatch.setattr(cells, "search_cells", recording)
+    monkeypatch.setattr(cells, "ROWS_PER_BUNDLE", 10)
+    queries, corpus = np.split(np.random.default_rng(8).random((2050, 40)), [50])
+    tables = vectors(spark, queries), vectors(spark, corpus)
+    found = nearest_neighbours(*tables, 5, "id", broadcast_bytes=0)
+    assert_rows(found, brute_force.nearest(queries, corpus, 5))
+    assert sum(visits) <= 12 * len(queries) and matches[1] < 5 * len(queries)
+
+
 def test_a_row_never_votes_for_itself_but_its_copies_do(spark):
     points = vectors(spark, np.array([[0.0], [0.0], [0.0], [0.0], [9.0]]))
     labelled = points.withColumn("label", F.array(*map(F.lit, [3, 2, 1, 1, 0]))[F.col("id")])
