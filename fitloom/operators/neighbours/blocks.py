@@ -25,6 +25,8 @@ TILE_ROWS = 1024
 PAIRS_AT_ONCE = 256
 # Where sketches leave more than this share of a tile's pairs, one matrix product is cheaper.
 MAX_SURVIVING_SHARE = 0.04
+# This share of a block, nearest first, is searched to give unbounded queries their limits.
+NEAREST_SHARE = 0.08
 BLOCK = ["_cell", "_query_block", "_corpus_block"]
 
 
@@ -56,13 +58,18 @@ def closest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray
 
 
 def _candidates(
-    queries: np.ndarray, rows: np.ndarray, in_reach: tuple[np.ndarray, np.ndarray], k: int
+    queries: np.ndarray,
+    corpus: np.ndarray,
+    tile: np.ndarray,
+    in_reach: tuple[np.ndarray, np.ndarray],
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of query and row for those pairs of a tile that are worth measuring."""
-    if len(in_reach[0]) <= len(queries) * max(MAX_SURVIVING_SHARE * len(rows), k):
-        return in_reach
-    found, _ = closest(queries, rows.astype(np.float64), k)
-    return np.arange(len(queries)).repeat(k), found.ravel()
+    """The indexes of query and corpus row for those pairs of a tile that are worth measuring."""
+    query, place = in_reach
+    if len(query) <= len(queries) * max(MAX_SURVIVING_SHARE * len(tile), k):
+        return query, tile[place]
+    found, _ = closest(queries, corpus[tile].astype(np.float64), k)
+    return np.arange(len(queries)).repeat(k), tile[found.ravel()]
 
 
 def _measure(
@@ -74,37 +81,48 @@ def _measure(
     return np.concatenate([np.empty(0), *squares])
 
 
+def _stretches(sketches: Sketches, queries: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows that some queries may reach, each once, in stretches of ascending indexes.
+
+    The caller lowers the `limits` in place after each stretch. Queries that start without one
+    get the nearest rows first, in stretches that double, before the rest is ruled out.
+    """
+    nearest = np.empty(0, dtype=int)
+    if not np.isfinite(limits).all():
+        nearest = sketches.nearest_rows(queries, NEAREST_SHARE)
+        doublings = np.arange(((len(nearest) - 1) // TILE_ROWS).bit_length())
+        yield from map(np.sort, np.split(nearest, TILE_ROWS * 2**doublings))
+    wanted = sketches.reachable(queries, limits)
+    wanted[nearest] = False
+    yield np.flatnonzero(wanted)
+
+
 def _sifted_matches(
     queries: np.ndarray, corpus: np.ndarray, k: int, bounds: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """`closest_within`, for one chunk of queries after another.
+    """`closest_within`, for one chunk of neighbouring queries after another.
 
-    Only pairs whose sketches are within a query's limit are measured. Without bounds, the corpus
-    is taken in stretches that double, and after each the limit drops to the k-th distance so far.
+    Only pairs whose sketches are within a query's limit are measured. After each stretch of the
+    corpus, the limit drops to the k-th distance so far.
     """
     sketches = Sketches(queries, corpus)
-    tiles = np.arange(0, len(corpus), TILE_ROWS)
-    doublings = 0 if np.isfinite(bounds).all() else (len(tiles) - 1).bit_length()
-    stretches = np.split(tiles, 2 ** np.arange(doublings))
-    for first in range(0, len(queries), TILE_QUERIES):
-        own = slice(first, first + TILE_QUERIES)
+    for own in sketches.query_chunks(TILE_QUERIES):
         chunk, limits = queries[own].astype(np.float64), bounds[own] ** 2 * (1 + 1e-12)
         query, row, squares = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-        for stretch in stretches:
-            probes, found = sketches.probes(chunk, limits), [(query, row, squares)]
-            for start in stretch:
-                tile = slice(start, start + TILE_ROWS)
-                asked, stored = _candidates(chunk, corpus[tile], sketches.in_reach(probes, tile), k)
-                measured = _measure(chunk, corpus[tile], asked, stored)
+        for stretch in _stretches(sketches, own, limits):
+            probes, found = sketches.probes(own, limits), [(query, row, squares)]
+            for tile in in_chunks(stretch, TILE_ROWS):
+                asked, stored = _candidates(chunk, corpus, tile, sketches.in_reach(probes, tile), k)
+                measured = _measure(chunk, corpus, asked, stored)
                 near = measured <= limits[asked]
-                found.append((asked[near], start + stored[near], measured[near]))
+                found.append((asked[near], stored[near], measured[near]))
             query, row, squares = map(np.concatenate, zip(*found))
             order = np.lexsort((row, squares, query))
             place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             best, place = order[place < k], place[place < k]
             query, row, squares = query[best], row[best], squares[best]
             limits[query[place == k - 1]] = squares[place == k - 1]
-        yield first + query, place, row, np.sqrt(squares)
+        yield own[query], place, row, np.sqrt(squares)
 
 
 def closest_within(
@@ -116,8 +134,9 @@ def closest_within(
     """
     is_large = len(corpus) > 2 * TILE_ROWS and len(queries) * len(corpus) > DISTANCES_AT_ONCE
     if is_large and np.isfinite(corpus).all() and np.isfinite(queries).all():
-        chunks = _sifted_matches(queries, corpus, k, bounds)
-        query, place, row, distances = map(np.concatenate, zip(*chunks))
+        matches = [*map(np.concatenate, zip(*_sifted_matches(queries, corpus, k, bounds)))]
+        by_query = matches[0].argsort(kind="stable")
+        query, place, row, distances = (values[by_query] for values in matches)
     else:
         found = closest(queries.astype(np.float64), corpus.astype(np.float64), k)
         row, distances = map(np.ravel, found)

@@ -1,8 +1,11 @@
 """Ruling out distant pairs at a fraction of the cost of measuring them.
 
 A vector's sketch holds its coordinates along a few principal axes, and the length of what they
-leave out. Two sketches are never farther apart than their vectors, whatever the axes are. All
-pairs are compared by a coarse sketch, and those that remain by a fine one.
+leave out. Two sketches are never farther apart than their vectors, whatever the axes are.
+
+Queries that lie near each other are searched together. A plane across the way from them to each
+group of rows cuts off the rows that none of them can reach, without looking at any pair. The
+other pairs are compared by a coarse sketch, and those that still remain by a fine one.
 """
 
 import numpy as np
@@ -13,6 +16,9 @@ COARSE_AXES = 21
 FINE_AXES = 93
 ROWS_FOR_AXES = 512
 VALUES_AT_ONCE = 200_000
+QUERIES_PER_GROUP = 128
+ROWS_PER_GROUP = 256
+GROUPING_PASSES = 3
 # If more than this share of pairs remains, comparing all is cheaper than picking them out.
 MAX_PICKED_SHARE = 0.03
 # Far more than single precision can lose in a product, as a share and at the least.
@@ -32,8 +38,21 @@ def _sketch(centred: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return completed(along[:, :COARSE_AXES]), completed(along)
 
 
+def _groups(points: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's group of about `size`, by a few passes of k-means, and the groups' centres."""
+    centres = points[::size]
+    for _ in range(GROUPING_PASSES):
+        halves = np.einsum("ij,ij->i", centres, centres) / 2
+        chunks = in_chunks(points, VALUES_AT_ONCE // len(centres))
+        nearest = np.concatenate([(chunk @ centres.T - halves).argmax(axis=1) for chunk in chunks])
+        _, groups, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+        means = [np.bincount(groups, values) / sizes for values in points.T]
+        centres = np.column_stack(means).astype(np.float32)
+    return groups, centres
+
+
 class Sketches:
-    """The sketches of a block of corpus rows, scaled so that the queries fit single precision."""
+    """The sketches of a block of queries and of corpus rows, scaled to fit single precision."""
 
     def __init__(self, queries: np.ndarray, corpus: np.ndarray):
         sample = corpus[:: max(1, len(corpus) // ROWS_FOR_AXES)].astype(np.float64)
@@ -41,27 +60,62 @@ class Sketches:
         self.axes = np.linalg.svd(sample - self.centre, full_matrices=False).Vh[:FINE_AXES]
         corners = [end(side, axis=0) for side in (queries, corpus) for end in (np.min, np.max)]
         self.scale = np.linalg.norm(np.abs(corners - self.centre).max(axis=0)) or 1.0
-        chunks = in_chunks(corpus, VALUES_AT_ONCE // len(self.centre))
-        self.coarse, self.fine = map(np.vstack, zip(*map(self._of, chunks)))
+        self.coarse, self.fine = self._of(corpus)
+        self.of_queries = self._of(queries)
+        self.groups, self.centres = _groups(self.coarse[:, :-2], ROWS_PER_GROUP)
+        self.along_centre = np.einsum("ij,ij->i", self.coarse[:, :-2], self.centres[self.groups])
+
+    def _of(self, vectors: np.ndarray) -> list[np.ndarray]:
+        chunks = in_chunks(vectors, VALUES_AT_ONCE // len(self.centre))
+        sketched = (_sketch((chunk - self.centre) / self.scale, self.axes) for chunk in chunks)
+        return [np.vstack(parts) for parts in zip(*sketched)]
+
+    def _scaled(self, limits: np.ndarray) -> np.ndarray:
+        # Scaled sketches are at most 2 apart, so a squared limit of 4 is as good as none.
+        return np.minimum(limits / self.scale**2, 4)
+
+    def query_chunks(self, size: int) -> list[np.ndarray]:
+        """The indexes of all queries, in chunks of at most `size` that lie near each other."""
+        groups, _ = _groups(self.of_queries[0][:, :-2], QUERIES_PER_GROUP)
+        members = np.split(groups.argsort(), np.bincount(groups).cumsum()[:-1])
+        return [chunk for own in members for chunk in in_chunks(own, size)]
+
+    def nearest_rows(self, queries: np.ndarray, share: float) -> np.ndarray:
+        """The indexes of a share of the rows, from the sketch nearest to the queries' mean."""
+        mean = self.of_queries[0][queries, :-2].mean(axis=0)
+        apart, last = self.coarse[:, -1] - self.coarse[:, :-2] @ mean, int(share * len(self.coarse))
+        nearest = apart.argpartition(last)[: last + 1]
+        return nearest[apart[nearest].argsort()]
+
+    def reachable(self, queries: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Per row, whether it may lie within the squared limit of any of these queries.
 
-    def _of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _sketch((vectors - self.centre) / self.scale, self.axes)
+        No row is nearer to a query than it is ahead of it in any one direction. Here that is the
+        direction from the queries' mean to the centre of the row's group.
+        """
+        points = self.of_queries[0][queries, :-2]
+        mean, radii = points.mean(axis=0), np.sqrt(self._scaled(limits)).astype(np.float32)
+        ways = self.centres - mean
+        with_lengths = np.column_stack([ways, np.linalg.norm(ways, axis=1)])
+        planes = (np.column_stack([points, radii]) @ with_lengths.T).max(axis=0) + SLACK
+        return self.along_centre - self.coarse[:, :-2] @ mean <= planes.take(self.groups)
 
     def probes(self, queries: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
         """Per query, what gives a positive product with sketches beyond its squared limit."""
-        # Scaled sketches are at most 2 apart, so a limit of 4 is as good as none.
-        reach = np.minimum(limits / self.scale**2, 4) * (1 + SLACK) / 2 + LEAST_SLACK
+        reach = self._scaled(limits) * (1 + SLACK) / 2 + LEAST_SLACK
         return [
             np.column_stack([-own[:, :-2], own[:, -1] - reach, own[:, -2]]).astype(np.float32)
-            for own in self._of(queries)
+            for own in (sketches[queries] for sketches in self.of_queries)
         ]
 
-    def in_reach(self, probes: list[np.ndarray], rows: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes of probe and row, for all pairs but those certainly beyond the limit."""
-        (coarse_probes, fine_probes), coarse, fine = probes, self.coarse[rows], self.fine[rows]
-        remaining = np.flatnonzero(coarse_probes @ coarse.T <= 0)
-        if len(remaining) > MAX_PICKED_SHARE * len(coarse_probes) * len(coarse):
-            return np.divmod(np.flatnonzero(fine_probes @ fine.T <= 0), len(fine))
-        probe, row = np.divmod(remaining, len(coarse))
-        near = np.einsum("ij,ij->i", fine_probes[probe], fine[row]) <= 0
+    def in_reach(self, probes: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of probe and row, for all pairs but those certainly beyond the limit."""
+        coarse_probes, fine_probes = probes
+        remaining = np.flatnonzero(coarse_probes @ self.coarse.take(rows, axis=0).T <= 0)
+        if len(remaining) > MAX_PICKED_SHARE * len(coarse_probes) * len(rows):
+            near = np.flatnonzero(fine_probes @ self.fine.take(rows, axis=0).T <= 0)
+            return np.divmod(near, len(rows))
+        probe, row = np.divmod(remaining, len(rows))
+        pairs = fine_probes.take(probe, axis=0), self.fine.take(rows[row], axis=0)
+        near = np.einsum("ij,ij->i", *pairs) <= 0
         return probe[near], row[near]

@@ -55,3 +55,24 @@ def test_few_pairs_of_a_large_block_are_compared_in_full(monkeypatch):
     queries, corpus = np.split(few_factors(20_200), [200])
     blocks.closest_within(queries, corpus, 5, np.full(200, np.inf))
     assert sum(compared) < 0.1 * len(queries) * len(corpus)
+
+
+@pytest.mark.parametrize("bound", [0, 7, np.inf])
+def test_distant_groups_of_rows_are_ruled_out_without_comparing_pairs(bound, monkeypatch):
+    compared, in_reach = [], blocks.Sketches.in_reach
+
+    def counted_in_reach(sketches, probes, rows):
+        compared.append(len(probes[0]) * len(sketches.coarse[rows]))
+        return in_reach(sketches, probes, rows)
+
+    monkeypatch.setattr(blocks.Sketches, "in_reach", counted_in_reach)
+    random = np.random.default_rng(3)
+    sheet = 20 * random.random((24_000, 2)) @ random.normal(size=(2, 30))
+    queries, corpus = np.split(sheet + random.normal(size=sheet.shape), [4000])
+    query, place, row, distances = blocks.closest_within(queries, corpus, 5, np.full(4000, bound))
+    assert sum(compared) < 0.2 * len(queries) * len(corpus)
+
+    expected_rows, apart = blocks.closest(queries, corpus, 5)
+    assert np.array_equal([query, place], np.nonzero(apart <= bound))
+    assert np.array_equal(row, expected_rows[query, place])
+    assert np.array_equal(distances, apart[query, place])
