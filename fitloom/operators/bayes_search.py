@@ -7,25 +7,29 @@ its terms, not its document counts and not its share of the priors.
 
 Columns are named by vectorizer `v`, held-out fold `f` and class `c`. `factor_v_f` is what a
 term's count is multiplied by, or null outside the vocabulary. `sum_v_c_f` is the term's summed
-training weight in the class.
+training weight in the class. TF-IDF weights are divided by the document's `length_v_f`.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.execution import materialize
 from fitloom.functions.columns import column
 from fitloom.operators.bayes import ranking_score
-from fitloom.operators.joins import attach_columns
+from fitloom.operators.joins import BROADCAST_BYTES, attach_columns, measured_bytes, null_safe_join
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.ordering import with_row_number
 from fitloom.operators.terms import inverse_document_frequency
 from fitloom.operators.tuning import grid_table, mark_best
 
+# An entry is common if it matches one in this many rows of the bags, so no more than this many are.
+MAX_COMMON_ENTRIES = 200_000
+
 
 @dataclass(frozen=True)
 class _Vectorizer:
@@ -39,12 +43,9 @@ class _Vectorizer:
         if self.weighting not in ("count", "tfidf"):
             raise ValueError(f"The weighting must be 'count' or 'tfidf', not {self.weighting!r}.")
 
-    def weight(self, factor: str) -> str:
-        """SQL for a term's weight in its document, given the column with its factor."""
-        product = f"n * {factor}"
-        if self.weighting == "count":
-            return product
-        return f"{product} / sqrt(sum({product} * {product}) OVER (PARTITION BY document))"
+    @property
+    def has_unit_length(self) -> bool:
+        return self.weighting == "tfidf"
 
 
 def _vectorizer(setting: dict) -> _Vectorizer:
@@ -61,11 +62,34 @@ def _log_ratio(numerator: float | None, denominator: float | None) -> str:
     return f"{math.log(numerator / denominator)!r}D" if numerator and denominator else "NULL"
 
 
+def _length(factor: str) -> str:
+    """Aggregate SQL: the length of a document's weights, given the column with their factors."""
+    return f"sqrt(sum((n * {factor}) * (n * {factor})))"
+
+
+def _look_up(bags: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the bags with a materialized table that counts each entry's `matches` among them.
+
+    Sums per document shrink before their shuffle only while a document's rows stay together. So
+    if the table is too large to broadcast, its common entries are attached on their own, and only
+    the rows of rare terms have to move.
+    """
+    if measured_bytes(table) <= BROADCAST_BYTES:
+        return attach_columns(bags, table, keys, "inner")
+    is_common = F.col("matches") >= table.agg(F.sum("matches")).first()[0] / MAX_COMMON_ENTRIES
+    common, rare = table.where(is_common), table.where(~is_common)
+    rest = null_safe_join(bags, F.broadcast(common.select(*keys)), keys, "left_anti")
+    return attach_columns(bags, common, keys, "inner").unionByName(
+        attach_columns(rest, rare, keys, "inner", BROADCAST_BYTES)
+    )
+
+
 def _term_factors(
     bags: DataFrame, vectorizers: Sequence[_Vectorizer], training_sizes: Sequence[int]
 ) -> DataFrame:
     folds = range(len(training_sizes))
     terms = bags.groupBy("term").agg(
+        F.count("*").alias("matches"),
         *(F.expr(f"count_if(fold <> {f}) AS documents_{f}") for f in folds),
         *(F.expr(f"sum(if(fold <> {f}, n, 0)) AS occurrences_{f}") for f in folds),
     )
@@ -81,7 +105,20 @@ def _term_factors(
                 known &= F.col(f"rank_{v}_{f}") < vectorizer.max_features
             factor = F.when(known, multipliers[vectorizer.weighting])
             factors.append(factor.alias(f"factor_{v}_{f}"))
-    return materialize(terms.select("term", *factors))
+    held_out = [F.expr(f"matches - documents_{f} AS matches_{f}") for f in folds]
+    return materialize(terms.select("term", "matches", *held_out, *factors))
+
+
+def _with_lengths(bags: DataFrame, factors: DataFrame, fits: Sequence[str]) -> DataFrame:
+    """The bags with their document's length under each of the fits, which are named `v_f`."""
+    needed = factors.select("term", "matches", *(f"factor_{fit}" for fit in fits))
+    lengths = (
+        _look_up(bags, needed, ["term"])
+        .groupBy("document")
+        .agg(*(F.expr(_length(f"factor_{fit}")).alias(f"length_{fit}") for fit in fits))
+    )
+    # Every row has a match. A left join keeps Spark from broadcasting bags that it underestimates.
+    return null_safe_join(bags, lengths, ["document"], "left")
 
 
 def _term_statistics(
@@ -90,50 +127,71 @@ def _term_statistics(
     """Per term, all its factors and sums."""
     factors = _term_factors(bags, vectorizers, training_sizes)
     fits = [(v, f) for v in range(len(vectorizers)) for f in range(len(training_sizes))]
-    weights = [vectorizers[v].weight(f"factor_{v}_{f}") + f" AS weight_{v}_{f}" for v, f in fits]
-    sums = [
-        F.expr(f"sum(if(fold <> {f} AND label = {c}, weight_{v}_{f}, 0)) AS sum_{v}_{c}_{f}")
-        for v, f in fits
-        for c in (0, 1)
-    ]
-    # Summing per fold and class first keeps the aggregation over all bags narrow.
-    return materialize(
-        attach_columns(bags, factors, ["term"], "inner")
-        .selectExpr("term", "fold", "label", *weights)
-        .groupBy("term", "fold", "label")
-        .agg(*(F.expr(f"sum(weight_{v}_{f}) AS weight_{v}_{f}") for v, f in fits))
-        .groupBy("term")
-        .agg(*sums)
-        .join(factors, "term")
-    )
-
-
-def _evidence(v: int, alpha: float, totals: Row, folds: range) -> Column:
-    """Aggregate: a document's weighted sum of ln(likelihood in class 1 / likelihood in class 0)."""
+    scaled = [f"{v}_{f}" for v, f in fits if vectorizers[v].has_unit_length]
+    if scaled:
+        bags = _with_lengths(bags, factors, scaled)
+    sums, weighted = [], {}
+    for (v, f), c in product(fits, (0, 1)):
+        name = f"sum_{v}_{c}_{f}"
+        share = f"n / length_{v}_{f}" if vectorizers[v].has_unit_length else "n"
+        sums.append(F.expr(f"sum(if(fold <> {f} AND label = {c}, {share}, 0)) AS {name}"))
+        weighted[name] = F.col(name) * F.col(f"factor_{v}_{f}")
+    # A factor is the same in all documents, so it is applied to the sum and travels with no bag.
+    return materialize(bags.groupBy("term").agg(*sums).join(factors, "term").withColumns(weighted))
+
+
+def _evidence(v: int, alpha: float, totals: Row, folds: range) -> str:
+    """SQL for a term's factor times ln(likelihood in class 1 / likelihood in class 0)."""
 
     def denominator(c: int, f: int) -> float:
         return (totals[f"sum_{v}_{c}_{f}"] or 0) + alpha * totals[f"factor_{v}_{f}"]
 
     shift = _of_own_fold(_log_ratio(denominator(0, f), denominator(1, f)) for f in folds)
     ratio = f"(sum_{v}_1 + {alpha!r}D) / (sum_{v}_0 + {alpha!r}D)"
-    return F.expr(f"sum(weight_{v} * (ln({ratio}) + {shift}))")
+    return f"factor_{v} * (ln({ratio}) + {shift})"
 
 
-def _held_out_weights(
-    bags: DataFrame, terms: DataFrame, vectorizers: Sequence[_Vectorizer], folds: range
+def _held_out_terms(
+    terms: DataFrame, vectorizers: Sequence[_Vectorizer], folds: range
 ) -> DataFrame:
-    """The held-out bags with `weight_v` and `sum_v_c` as fitted without their own fold."""
-    numbers = range(len(vectorizers))
-    sums = [f"sum_{v}_{c}" for v in numbers for c in (0, 1)]
+    """Per term and `fold`, `factor_v` and `sum_v_c` as fitted without that fold.
+
+    A term has a row only for those folds that contain it and whose fits know it.
+    """
+    factors = [f"factor_{v}" for v in range(len(vectorizers))]
+    sums = [f"sum_{v}_{c}" for v in range(len(vectorizers)) for c in (0, 1)]
     own = [
         _of_own_fold(f"{name}_{f}" for f in folds) + f" AS {name}"
-        for name in [*sums, *(f"factor_{v}" for v in numbers)]
+        for name in ["matches", *factors, *sums]
     ]
-    weights = [vectorizers[v].weight(f"factor_{v}") + f" AS weight_{v}" for v in numbers]
     return (
-        attach_columns(bags.where(F.col("fold").isin(*folds)), terms, ["term"], "inner")
-        .selectExpr("document", "fold", "n", *own)
-        .selectExpr("document", "fold", *sums, *weights)
+        terms.withColumn("fold", F.explode(F.lit(list(folds))))
+        .selectExpr("term", "fold", *own)
+        .where((F.col("matches") > 0) & F.coalesce(*factors).isNotNull())
+    )
+
+
+def _document_evidence(
+    bags: DataFrame,
+    terms: DataFrame,
+    totals: Row,
+    vectorizers: Sequence[_Vectorizer],
+    settings: Sequence[tuple[int, float]],
+    folds: range,
+) -> DataFrame:
+    """Per held-out document, the `_sums` of its terms' weighted evidence, one for each setting."""
+    evidence, sums = [], []
+    for s, (v, alpha) in enumerate(settings):
+        evidence.append(f"{_evidence(v, alpha, totals, folds)} AS evidence_{s}")
+        length = _length(f"factor_{v}") if vectorizers[v].has_unit_length else "1"
+        sums.append(F.expr(f"sum(n * evidence_{s}) / {length}"))
+    factors = [f"factor_{v}" for v, each in enumerate(vectorizers) if each.has_unit_length]
+    known = _held_out_terms(terms, vectorizers, folds)
+    known = materialize(known.selectExpr("term", "fold", "matches", *factors, *evidence))
+    return (
+        _look_up(bags.where(F.col("fold").isin(*folds)), known, ["term", "fold"])
+        .groupBy("document")
+        .agg(F.array(sums).alias("_sums"))
     )
 
 
@@ -169,16 +227,12 @@ def held_out_log_odds(
         *(f"sum({name}) AS {name}" for name in terms.columns if name.startswith("sum")),
     ).first()
 
-    evidence = (
-        _held_out_weights(bags, terms, vectorizers, held_out)
-        .groupBy(F.col("document").alias(key))
-        .agg(F.array([_evidence(*each, totals, held_out) for each in settings]).alias("_sums"))
-    )
+    evidence = _document_evidence(bags, terms, totals, vectorizers, settings, held_out)
     prior = F.expr(_of_own_fold(_log_ratio(one, zero) for zero, one in class_sizes))
     sizes = [_of_own_fold(f"{totals[f'factor_{v}_{f}']}L" for f in held_out) for v, _ in settings]
     return (
         documents.where(F.col("fold").isin(*held_out))
-        .join(evidence, key, "left")
+        .join(evidence.withColumnRenamed("document", key), key, "left")
         .selectExpr("*", f"posexplode(array({', '.join(sizes)})) AS (param_id, vocabulary_size)")
         .withColumn("log_odds", prior + F.coalesce(F.get("_sums", "param_id"), F.lit(0.0)))
         .drop("_sums")
