@@ -9,15 +9,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fitloom.execution import small_table
-from fitloom.sources.files import list_entries, stored_bytes
+from fitloom.functions.columns import long_array
+from fitloom.sources.files import exists, list_entries, stored_bytes
 from fitloom.sources.sinks import is_written
 from fitloom.streaming.batches import append_batch
 
 IDS_PER_BUCKET = 1 << 16
 BUCKETS = 1024
+NO_SLOT = -1
 MIN_BATCHES_PER_SNAPSHOT = 16
 
 
@@ -32,34 +34,48 @@ class WaitingRows:
 
     They are stored in buckets by ranges of their integer key, and a batch reads and rewrites only
     the buckets of its own keys. Each bucket alternates between two slots, so that its previous
-    content survives a batch that has to be repeated.
+    content survives a batch that has to be repeated. A batch leaves the next one a list of the
+    current slots, so no outdated slot is opened.
     """
 
     def __init__(self, folder: str, arrived: DataFrame, key: str, batch_no: int) -> None:
-        spark = arrived.sparkSession
-        self._folder, self._batch_no = folder, batch_no
+        self._spark, self._folder = arrived.sparkSession, folder
+        self._key, self._batch_no = key, batch_no
         self._bucket = F.pmod(F.floor(F.col(key) / IDS_PER_BUCKET), F.lit(BUCKETS)).cast("int")
-        touched = [row[0] for row in arrived.select(self._bucket).distinct().collect()]
-        names = {entry.name for entry in list_entries(spark, folder)}
-        paths = [f"{folder}/bucket={bucket}" for bucket in touched if f"bucket={bucket}" in names]
-        layout = StructType.fromDDL("batch_no long, bucket int, slot int")
-        stored = _read(spark, StructType([*arrived.schema, *layout]), folder, paths)
-
+        touched = arrived.agg(F.collect_set(self._bucket)).collect()[0][0]
+        current = self._current_slots(arrived.schema[key])
+        paths = [f"{folder}/bucket={b}/slot={current[b]}" for b in touched if b in current]
+        self.rows = _read(self._spark, arrived.schema, folder, paths).where(F.col(key).isNotNull())
+        self._rewritten = {bucket: 1 - current.get(bucket, 1) for bucket in touched}
+        self._slots = current | self._rewritten
+
+    def _current_slots(self, key: StructField) -> dict[int, int]:
+        """Per bucket, the slot that holds what the previous batch left there."""
+        listed = f"{self._folder}/_slots/batch_no={self._batch_no - 1}"
+        if is_written(self._spark, listed):
+            [row] = self._spark.read.schema("slots array<long>").parquet(listed).collect()
+            return {bucket: slot for bucket, slot in enumerate(row.slots) if slot != NO_SLOT}
+        if not exists(self._spark, self._folder):
+            return {}
         # Every slot holds a row without a key, which dates it even if nothing waits there.
-        dates = stored.where(F.col(key).isNull() & (F.col("batch_no") < batch_no))
-        current = dict(dates.groupBy("bucket").agg(F.max_by("slot", "batch_no")).collect())
-        slots = [(bucket, current.get(bucket, 1)) for bucket in touched]
-        self._slots = F.broadcast(small_table(spark, slots, "bucket int, slot int"))
-        waiting = stored.where(F.col(key).isNotNull()).join(self._slots, ["bucket", "slot"])
-        self.rows = waiting.select(arrived.columns)
+        layout = StructType([key, *StructType.fromDDL("batch_no long, bucket int, slot int")])
+        stored = _read(self._spark, layout, self._folder, [self._folder])
+        dates = stored.where(F.col(key.name).isNull() & (F.col("batch_no") < self._batch_no))
+        return dict(dates.groupBy("bucket").agg(F.max_by("slot", "batch_no")).dropna().collect())
 
     def replace(self, still_waiting: DataFrame) -> None:
-        """Store what is left of `rows` and of the batch."""
-        placed = still_waiting.withColumn("bucket", self._bucket).join(self._slots, "bucket")
-        stamp = {"slot": 1 - F.col("slot"), "batch_no": F.lit(self._batch_no).cast("long")}
-        dated = placed.unionByName(self._slots, allowMissingColumns=True).withColumns(stamp)
+        """Store what is left of `rows` and of the batch. A row without a key cannot wait."""
+        slot_of = long_array([self._slots.get(bucket, NO_SLOT) for bucket in range(BUCKETS)])
+        placed = still_waiting.where(F.col(self._key).isNotNull()).withColumns(
+            {"bucket": self._bucket, "slot": slot_of[self._bucket].cast("int")}
+        )
+        dates = small_table(self._spark, self._rewritten.items(), "bucket int, slot int")
+        dated = placed.unionByName(dates.coalesce(1), allowMissingColumns=True)
+        dated = dated.withColumn("batch_no", F.lit(self._batch_no).cast("long"))
         writer = dated.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder, mode="overwrite", partitionBy=["bucket", "slot"])
+        slots = self._spark.range(1, numPartitions=1).select(slot_of.alias("slots"))
+        append_batch(slots, f"{self._folder}/_slots", self._batch_no)
 
 
 @dataclass(frozen=True)

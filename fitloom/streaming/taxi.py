@@ -1,5 +1,6 @@
 """Ride features and pickup counts from streams of trips and fares."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,9 +36,14 @@ def start_ride_features(
     )
 
     def pair_up(arrived: DataFrame, batch_no: int) -> None:
-        waiting = WaitingRows(f"{folder}/waiting", arrived, "line_id", batch_no)
         either = [F.any_value(half, ignoreNulls=True).alias(half) for half in ("trip", "fare")]
-        lines = materialize(arrived.union(waiting.rows).groupBy("line_id").agg(*either))
+        # The batch is needed twice, and Spark would read its files again for each use.
+        arrived.persist(StorageLevel.DISK_ONLY)
+        try:
+            waiting = WaitingRows(f"{folder}/waiting", arrived, "line_id", batch_no)
+            lines = materialize(arrived.union(waiting.rows).groupBy("line_id").agg(*either))
+        finally:
+            arrived.unpersist()
         paired = F.col("trip").isNotNull() & F.col("fare").isNotNull()
         rides = label_rides(lines.where(paired).select("line_id", "trip.*", "fare.*"))
         append_batch(feature_table(rides), f"{folder}/features", batch_no)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fitloom.execution import materialize
 from fitloom.plans.reviews.bayes import train_sentiment_model
 from fitloom.streaming import batches, reviews, state, taxi
 from tests.support import assert_rows
@@ -97,6 +98,39 @@ def test_one_fare_after_many_waiting_trips_rewrites_only_its_bucket(spark, tmp_p
     assert taxi.read_ride_features(spark, f"{tmp_path}/job").count() == 3
 
 
+def test_a_batch_reads_its_arrivals_once(spark, tmp_path, land):
+    trips = land("trips", TRIPS, trip(1), trip(2))
+    fares = land("fares", FARES, (1, "CRD", 5.0, 1.0))
+    query = taxi.start_ride_features(trips, fares, str(tmp_path / "job"))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+@pytest.mark.parametrize("slots_are_listed", [True, False])
+def test_only_current_slots_are_read(spark, tmp_path, monkeypatch, slots_are_listed):
+    if not slots_are_listed:
+        monkeypatch.setattr(state, "is_written", lambda spark, path: False)
+    folder, far = str(tmp_path / "waiting"), state.IDS_PER_BUCKET
+    for batch_no, keys in enumerate([[1, far], [2], [3, far + 1]]):
+        arrived = spark.createDataFrame([(key,) for key in keys], "id long")
+        waiting = state.WaitingRows(folder, arrived, "id", batch_no)
+        waiting.replace(materialize(arrived.union(waiting.rows)))
+    repeated = state.WaitingRows(folder, arrived, "id", batch_no)
+    assert_rows(repeated.rows, [(1,), (2,), (far,)])
+    opened = {Path(file).parts[-3:-1] for file in repeated.rows.inputFiles()}
+    assert opened == {("bucket=0", "slot=1"), ("bucket=1", "slot=0")}
+
+
+def test_missing_repeated_and_negative_ids_and_empty_batches(spark, tmp_path, land):
+    folder, paid = str(tmp_path / "job"), ("CRD", 5.0, 1.0)
+    instalments = [([], []), ([None, 1, 1, -2], []), ([], [None, 1]), ([], [1, -2, -2])]
+    for trip_ids, fare_ids in instalments:
+        trips = land("trips", TRIPS, *map(trip, trip_ids))
+        fares = land("fares", FARES, *((line_id, *paid) for line_id in fare_ids))
+        taxi.start_ride_features(trips, fares, folder).awaitTermination()
+    assert_rows(taxi.read_ride_features(spark, folder).select("line_id"), [(1,), (-2,)])
+
+
 def test_one_review_after_a_long_history_writes_only_its_terms(spark, tmp_path, land, monkeypatch):
     monkeypatch.setattr(state, "MIN_BATCHES_PER_SNAPSHOT", 1)
     many_terms = (1, "a", 1, " ".join(f"term{number}" for number in range(3000)))
