@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fitloom.execution import materialize
 from fitloom.functions.columns import long_array
@@ -141,6 +142,23 @@ def _cell_lists(
     return chosen(inputs)
 
 
+def _narrowed(queries: DataFrame, corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides as `array<tinyint>` if all values are whole and from 0 to 255, as pixels are.
+
+    The search stores and shuffles every vector several times. Spark's bytes are signed, so the
+    values are lowered by 128, which changes no distance.
+    """
+    kinds = (df.schema["_vector"].dataType.elementType for df in (queries, corpus))
+    if not all(isinstance(kind, IntegralType) for kind in kinds):
+        return queries, corpus
+    queries = materialize(queries)
+    vectors = queries.select("_vector").union(corpus.select("_vector"))
+    if not vectors.where((F.array_min("_vector") < 0) | (F.array_max("_vector") > 255)).isEmpty():
+        return queries, corpus
+    as_bytes = F.transform("_vector", lambda value: (value - 128).cast("tinyint"))
+    return queries.withColumn("_vector", as_bytes), corpus.withColumn("_vector", as_bytes)
+
+
 def exact_cell_search(
     queries: DataFrame, corpus: DataFrame, k: int, rows_per_block: int
 ) -> DataFrame:
@@ -148,6 +166,7 @@ def exact_cell_search(
     spark = queries.sparkSession
     [width] = corpus.select(F.array_size("_vector")).first()
     rows_per_block = min(rows_per_block, math.ceil(VALUES_PER_BLOCK / width))
+    queries, corpus = _narrowed(queries, corpus)
     corpus, cells = _divide(corpus, k, rows_per_block)
     nearest = _cell_lists(spark, cells, _Cells.nearest, F.col("_vector"))
     routed = materialize(queries.withColumn("_cells", nearest))
